@@ -100,6 +100,7 @@ def absorb_effects(
     for name, expr in (extra_dummies or {}).items():
         base = base.withColumn(name, expr)
         cols.append(name)
+    base = materialize(base)
     levels = sorted(r[0] for r in base.select(time).distinct().collect())
     dummies = [f"_d{i}" for i in range(1, len(levels))]
     for name, lvl in zip(dummies, levels[1:]):

@@ -48,14 +48,20 @@ def curate_lines(lines: DataFrame, first: int = 2022, last: int = 2025) -> DataF
     return out.select(*cols)
 
 
-def practice_year_totals(lines: DataFrame, first: int = 2022, last: int = 2025) -> DataFrame:
+def practice_year_totals(
+    lines: DataFrame, first: int = 2022, last: int = 2025, unique_lines: bool = False
+) -> DataFrame:
     """Strict cost, items and quantity totals per trimmed practice and fiscal year.
 
     Months outside the span (and NULL months) form the NULL-year group; NULL
     practice codes form one group.  A total is NULL if any line of its group
-    lacks that measure.
+    lacks that measure.  ``unique_lines=True`` skips de-duplication for input
+    that already holds each line once (a curated table).
     """
-    once = once_per_line(lines, "practice_code", "month", *MEASURES)
+    if unique_lines:
+        once = lines.select("line_id", "practice_code", "month", *MEASURES)
+    else:
+        once = once_per_line(lines, "practice_code", "month", *MEASURES)
     return (
         once.select(
             trim_code("practice_code").alias("practice_code"),
