@@ -35,6 +35,14 @@ def _t(c: str) -> str:
     return f"{c}__t"
 
 
+def _num(v) -> float | None:
+    """A finite float, or None for NULL, NaN and infinities."""
+    if v is None:
+        return None
+    v = float(v)
+    return v if np.isfinite(v) else None
+
+
 def model_rows(
     panel: DataFrame,
     cols: Sequence[str],
@@ -73,6 +81,7 @@ class Absorbed:
     T: int
     G: int
     levels: list
+    raw_ss: dict
 
     @property
     def D(self) -> int:
@@ -115,6 +124,7 @@ def absorb_effects(
         F.count(F.lit(1)).alias("_N"),
         F.count_distinct(unit).alias("_U"),
         F.count_distinct(cluster).alias("_G"),
+        *[F.var_pop(c).alias(f"v|{c}") for c in cols],
     ]
     for i, a in enumerate(dummies):
         for b in dummies[i:]:
@@ -138,7 +148,8 @@ def absorb_effects(
             tilde[c] = expr
     out = demeaned.select(unit, time, cluster, *cols, *[tilde[c].alias(_t(c)) for c in cols])
     out = materialize(out)
-    return Absorbed(out, cols, unit, time, cluster, st["_N"], st["_U"], len(levels), st["_G"], levels)
+    raw_ss = {c: (st[f"v|{c}"] or 0.0) * st["_N"] for c in cols}
+    return Absorbed(out, cols, unit, time, cluster, st["_N"], st["_U"], len(levels), st["_G"], levels, raw_ss)
 
 
 def gram(df: DataFrame, exprs: Sequence[Column]) -> np.ndarray:
@@ -156,23 +167,25 @@ def gram(df: DataFrame, exprs: Sequence[Column]) -> np.ndarray:
     return A
 
 
-def independent(XtX: np.ndarray, order: Sequence[int], tol: float = 1e-9) -> list[int]:
+def independent(XtX: np.ndarray, order: Sequence[int], tol: float = 1e-9, scale: np.ndarray | None = None) -> list[int]:
     """Greedy choice of linearly independent columns, in ``order``.
 
-    A column is dropped when its residual sum of squares on the columns
-    already kept is below ``tol`` times its own sum of squares.
+    A column is dropped when what is left of it after the columns already
+    kept is below ``tol`` times its reference sum of squares.  With absorbed
+    effects the reference is the raw centred sum of squares (``scale``), so a
+    column the effects explain entirely is dropped too.
     """
     kept: list[int] = []
     for j in order:
-        ss = XtX[j, j]
-        if ss <= 1e-300:
+        ref = XtX[j, j] if scale is None else max(scale[j], XtX[j, j])
+        if ref <= 1e-300 or XtX[j, j] <= tol * ref:
             continue
         if kept:
             K = np.ix_(kept, kept)
             r = XtX[j, j] - XtX[j, kept] @ np.linalg.solve(XtX[K], XtX[kept, j])
         else:
-            r = ss
-        if r > tol * ss:
+            r = XtX[j, j]
+        if r > tol * ref:
             kept.append(j)
     return kept
 
@@ -190,6 +203,7 @@ class LinearSystem:
         self.ab = ab
         self.base = list(base)
         self.A = gram(ab.df, [ab.tilde(c) for c in self.base])
+        self.scale = np.array([ab.raw_ss.get(c, self.A[i, i]) for i, c in enumerate(self.base)])
 
     def vec(self, name: str) -> np.ndarray:
         v = np.zeros(len(self.base))
@@ -244,9 +258,9 @@ def _coef_rows(fit: Fit) -> list[tuple]:
         if t not in fit.kept:
             rows.append((t, None, None, None, None))
             continue
-        b, s = fit.coef[t], fit.se[t]
-        tv = b / s if s and s > 0 else None
-        rows.append((t, float(b), float(s) if s is not None else None, tv, t_two_sided(tv, fit.df_t)))
+        b, s = _num(fit.coef[t]), _num(fit.se.get(t))
+        tv = b / s if b is not None and s is not None and s > 0 else None
+        rows.append((t, b, s, tv, t_two_sided(tv, fit.df_t)))
     return rows
 
 
@@ -260,7 +274,7 @@ def vcov_frame(spark, fit: Fit) -> DataFrame:
         for b in fit.terms:
             v = None
             if a in fit.kept and b in fit.kept and fit.vcov is not None:
-                v = float(fit.vcov[fit.kept.index(a), fit.kept.index(b)])
+                v = _num(fit.vcov[fit.kept.index(a), fit.kept.index(b)])
             rows.append((a, b, v))
     return spark.createDataFrame(rows, "term_a string, term_b string, value double")
 
@@ -275,11 +289,13 @@ def fe_ols(ab: Absorbed, y: str, xs: Sequence[str], se: str = "cluster") -> tupl
     """
     xs = list(xs)
     ls = LinearSystem(ab, [y, *xs])
-    kept_idx = independent(ls.A, list(range(1, len(xs) + 1)))
+    kept_idx = independent(ls.A, list(range(1, len(xs) + 1)), scale=ls.scale)
     kept = [ls.base[i] for i in kept_idx]
     r = ls.fit(ls.vec(y), [ls.vec(x) for x in kept])
     B = _inv(r["XtX"]) if kept else np.zeros((0, 0))
     k = len(kept)
+    if not kept:
+        return Fit(xs, [], {}, np.zeros((0, 0)), {}, ab.G - 1, r["rss"], ab.N, 0), ls
     if se == "cluster":
         resid = ls.expr(ls.vec(y) - sum((b * ls.vec(x) for b, x in zip(r["b"], kept)), np.zeros(len(ls.base))))
         meat = cluster_meat(ab, [ab.tilde(x) for x in kept], resid)
@@ -291,7 +307,7 @@ def fe_ols(ab: Absorbed, y: str, xs: Sequence[str], se: str = "cluster") -> tupl
         dof = ab.N - k - ab.D
         V = (r["rss"] / dof) * B if dof > 0 else B * float("nan")
         df_t = dof
-    ses = {x: float(np.sqrt(V[i, i])) if V[i, i] >= 0 else None for i, x in enumerate(kept)}
+    ses = {x: _num(np.sqrt(V[i, i])) if V[i, i] >= 0 else None for i, x in enumerate(kept)}
     coef = {x: float(b) for x, b in zip(kept, r["b"])}
     return Fit(xs, kept, coef, V, ses, df_t, r["rss"], ab.N, k), ls
 
@@ -347,14 +363,20 @@ def fe_iv(ab: Absorbed, y: str, endog: str, exog: Sequence[str], instruments: Se
     n_ex = len(exog)
     ex_idx = list(range(2, 2 + n_ex))
     z_idx = list(range(2 + n_ex, len(ls.base)))
-    kept = independent(ls.A, ex_idx + z_idx)
+    kept = independent(ls.A, ex_idx + z_idx, scale=ls.scale)
     z_kept = [ls.base[i] for i in kept if i in z_idx]
     ex_kept = [ls.base[i] for i in kept if i in ex_idx]
     P = [ls.vec(c) for c in z_kept + ex_kept]
+    terms = [endog, *exog]
+    if not z_kept or ab.N == 0:
+        empty = Fit(terms, [], {}, None, {}, ab.G - 1, float("nan"), ab.N, 0)
+        return IVResult(empty, ls, z_kept, {"coef": np.zeros(len(P)), "P": P, "ex_kept": ex_kept})
     fs = ls.fit(ls.vec(endog), P)
     xhat = sum((b * p for b, p in zip(fs["b"], P)), np.zeros(len(ls.base)))
     Xh = [xhat] + [ls.vec(c) for c in ex_kept]
-    terms = [endog, *exog]
+    if float(xhat @ ls.A @ xhat) <= 1e-12 * max(ls.scale[1], 1e-300):
+        empty = Fit(terms, [], {}, None, {}, ab.G - 1, float("nan"), ab.N, 0)
+        return IVResult(empty, ls, z_kept, {"coef": fs["b"], "P": P, "ex_kept": ex_kept})
     r = ls.fit(ls.vec(y), Xh)
     beta = r["b"]
     resid_v = ls.vec(y) - beta[0] * ls.vec(endog)
@@ -370,7 +392,8 @@ def fe_iv(ab: Absorbed, y: str, endog: str, exog: Sequence[str], instruments: Se
     rss = float(resid_v @ ls.A @ resid_v)
     fit = Fit(
         terms, kept_terms, {t: float(b) for t, b in zip(kept_terms, beta)}, V,
-        {t: float(np.sqrt(V[i, i])) for i, t in enumerate(kept_terms)}, ab.G - 1, rss, ab.N, k,
+        {t: _num(np.sqrt(V[i, i])) if V[i, i] >= 0 else None for i, t in enumerate(kept_terms)},
+        ab.G - 1, rss, ab.N, k,
     )
     return IVResult(fit, ls, z_kept, {"coef": fs["b"], "P": P, "ex_kept": ex_kept})
 
@@ -384,6 +407,7 @@ def first_stage_f(iv: IVResult, endog: str, ab: Absorbed) -> tuple:
     r_u = ls.fit(ls.vec(endog), [ls.vec(c) for c in iv.instruments + ex])
     df2 = ab.N - q - len(ex) - ab.D
     f = ((r_r["rss"] - r_u["rss"]) / q) / (r_u["rss"] / df2) if q and df2 > 0 and r_u["rss"] > 0 else None
+    f = _num(f)
     return (f, q, df2, f_upper(f, q, df2))
 
 
@@ -392,12 +416,14 @@ def wu_hausman(iv: IVResult, y: str, endog: str, ab: Absorbed) -> tuple:
     ls = iv.ls
     ex = iv.first_stage["ex_kept"]
     P = iv.first_stage["P"]
+    if not iv.fit.kept:
+        return (None, 1, ab.N - len(ex) - 2 - ab.D, None)
     vhat = ls.vec(endog) - sum((b * p for b, p in zip(iv.first_stage["coef"], P)), np.zeros(len(ls.base)))
     X = [ls.vec(endog)] + [ls.vec(c) for c in ex]
     r_r = ls.fit(ls.vec(y), X)
     r_u = ls.fit(ls.vec(y), X + [vhat])
     df2 = ab.N - len(X) - 1 - ab.D
-    f = (r_r["rss"] - r_u["rss"]) / (r_u["rss"] / df2) if df2 > 0 and r_u["rss"] > 0 else None
+    f = _num((r_r["rss"] - r_u["rss"]) / (r_u["rss"] / df2)) if df2 > 0 and r_u["rss"] > 0 else None
     return (f, 1, df2, f_upper(f, 1, df2))
 
 
@@ -405,7 +431,7 @@ def vif(ab: Absorbed, xs: Sequence[str]) -> list[tuple]:
     """VIF_j = sum (x_j - mean x_j)^2 x [(X~'X~)^-1]_jj with both effects in the model."""
     xs = list(xs)
     ls = LinearSystem(ab, xs)
-    kept_idx = independent(ls.A, list(range(len(xs))))
+    kept_idx = independent(ls.A, list(range(len(xs))), scale=ls.scale)
     kept = [xs[i] for i in kept_idx]
     B = _inv(ls.A[np.ix_(kept_idx, kept_idx)])
     row = ab.df.agg(*[F.var_pop(x).alias(x) for x in xs]).first()
@@ -413,7 +439,7 @@ def vif(ab: Absorbed, xs: Sequence[str]) -> list[tuple]:
     for x in xs:
         if x in kept:
             i = kept.index(x)
-            out.append((x, float(row[x] * ab.N * B[i, i])))
+            out.append((x, _num(row[x] * ab.N * B[i, i])))
         else:
             out.append((x, None))
     return out
@@ -481,6 +507,8 @@ def breusch_godfrey(
     res = base.withColumn("_e", e)
     min_rows = res.groupBy(unit).agg(F.count(F.lit(1)).alias("n")).agg(F.min("n")).first()[0]
     N = res.count()
+    if not N:
+        return (None, 0, None)
     if within_unit:
         p = max(1, min_rows - 1)
         w = Window.partitionBy(unit).orderBy(time, y, *xs)
@@ -505,6 +533,7 @@ def breusch_godfrey(
     rss = float(A2[0, 0] - g @ Xty)
     sums = lagged.agg(F.sum("_e"), F.sum(F.col("_e") * F.col("_e"))).first()
     tss = float(sums[1] - sums[0] ** 2 / N)
-    r2 = 1 - rss / tss if tss > 0 else 0.0
-    stat = N * r2
+    if N == 0 or tss <= 0:
+        return (None, int(p or 0), None)
+    stat = N * (1 - rss / tss)
     return (float(stat), int(p), chi2_upper(stat, p))

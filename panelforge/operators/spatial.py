@@ -176,13 +176,15 @@ def morans_i(values: DataFrame, edges: DataFrame, area: str = "msoa_code", by: s
     )
     j = mom.join(nn, by, "left").join(s1, by, "left").join(s2, by, "left").join(cross, by, "left")
     n, S0, S1, S2 = F.col("n").cast("double"), F.col("S0"), F.col("S1"), F.col("S2")
-    I = n / S0 * F.col("cross") / F.col("m2")
-    E = F.lit(-1.0) / (n - 1)
-    b2 = F.col("areas") * F.col("m4") / (F.col("m2") ** 2)
-    var = (
+    div = F.try_divide
+    I = div(div(n, S0) * F.col("cross"), F.col("m2"))
+    E = div(F.lit(-1.0), n - 1)
+    b2 = div(F.col("areas") * F.col("m4"), F.col("m2") ** 2)
+    var = div(
         n * ((n * n - 3 * n + 3) * S1 - n * S2 + 3 * S0 * S0)
-        - b2 * ((n * n - n) * S1 - 2 * n * S2 + 6 * S0 * S0)
-    ) / ((n - 1) * (n - 2) * (n - 3) * S0 * S0) - E * E
+        - b2 * ((n * n - n) * S1 - 2 * n * S2 + 6 * S0 * S0),
+        (n - 1) * (n - 2) * (n - 3) * S0 * S0,
+    ) - E * E
     out = j.select(
         by,
         F.col("areas").cast("long").alias("areas"),
@@ -190,7 +192,7 @@ def morans_i(values: DataFrame, edges: DataFrame, area: str = "msoa_code", by: s
         F.when(n > 1, E).alias("expectation"),
         F.when(n > 3, var).alias("variance"),
     )
-    z = (F.col("moran_i") - F.col("expectation")) / F.sqrt("variance")
+    z = F.try_divide(F.col("moran_i") - F.col("expectation"), F.sqrt("variance"))
     return out.withColumn("z_score", F.when(F.col("variance") > 0, z))
 
 
@@ -243,7 +245,7 @@ def morans_i_permutation(
         .agg(F.sum(F.col("w") * F.col("zi") * F.col("zj")).alias("cross"))
     )
     stat = cross.join(stats, by).join(nn, by).select(
-        by, "p", (F.col("n") / F.col("S0") * F.col("cross") / F.col("m2")).alias("I")
+        by, "p", F.try_divide(F.try_divide(F.col("n"), F.col("S0")) * F.col("cross"), F.col("m2")).alias("I")
     )
     observed = stat.where(F.col("p") == 0).select(by, F.col("I").alias("moran_i"))
     sims = stat.where(F.col("p") > 0)
