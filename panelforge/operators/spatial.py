@@ -11,8 +11,10 @@ iterated joins and aggregates over edge tables.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from panelforge.functions.distributions import normal_upper
 from panelforge.session import materialize
@@ -196,17 +198,14 @@ def morans_i(values: DataFrame, edges: DataFrame, area: str = "msoa_code", by: s
     return out.withColumn("z_score", F.when(F.col("variance") > 0, z))
 
 
+@F.pandas_udf(DoubleType())
+def _normal_upper(z: pd.Series) -> pd.Series:
+    return z.map(normal_upper).astype("float64")
+
+
 def with_p_values(df: DataFrame) -> DataFrame:
-    """Add the upper-tail normal p-value of ``z_score`` (a few rows, computed on the driver)."""
-    spark = df.sparkSession
-    rows = [r.asDict() for r in df.collect()]
-    for r in rows:
-        r["p_value"] = normal_upper(r["z_score"])
-    cols = df.columns + ["p_value"]
-    schema = ", ".join(
-        [f"{f.name} {f.dataType.simpleString()}" for f in df.schema.fields] + ["p_value double"]
-    )
-    return spark.createDataFrame([tuple(r[c] for c in cols) for r in rows], schema)
+    """Add the upper-tail normal p-value of ``z_score``, computed on the executors."""
+    return df.withColumn("p_value", _normal_upper(F.col("z_score")))
 
 
 def morans_i_permutation(

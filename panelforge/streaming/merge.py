@@ -184,19 +184,34 @@ def merge_in_load_batches(
     """Merge lines into the totals at ``root`` one load period at a time, in load order.
 
     Periods (``'year'`` or ``'month'`` of ``loaded_at``) newer than the last
-    merged one become new versions; earlier periods were merged already, and
-    their line ids are ignored anyway, so re-running is harmless.
+    merged one become new versions, numbered ``yyyyMM * 100``; earlier
+    periods were merged already, and their line ids are ignored anyway, so
+    re-running is harmless.  Lines without a load time are merged after the
+    dated ones as a sub-version (``+ 1 .. + 99``) of the newest version, and
+    only when some of their line ids are new, so a re-run adds no version.
     """
     table = VersionedTotals(spark, root, keys)
     keyed = (monthly_keyed if tuple(keys) == MONTH_KEYS else yearly_keyed)(lines)
     trunc = F.date_trunc(period, F.col("loaded_at").cast("timestamp"))
     keyed = keyed.withColumn("_period", F.date_format(trunc, "yyyyMM").cast("int"))
-    periods = sorted(r[0] for r in keyed.select("_period").distinct().collect() if r[0] is not None)
+    found = [r[0] for r in keyed.select("_period").distinct().collect()]
+    periods = sorted(p for p in found if p is not None)
     done = set(table.committed())
     for p in periods:
-        if p in done:
+        if p * 100 in done:
             continue
-        table.merge(keyed.where(F.col("_period") == p).drop("_period"), p)
+        table.merge(keyed.where(F.col("_period") == p).drop("_period"), p * 100)
+    if None in found:
+        undated = keyed.where(F.col("_period").isNull()).drop("_period")
+        latest = table.latest()
+        seen = table.seen_ids(below=latest + 1) if latest is not None else None
+        fresh = undated if seen is None else undated.join(seen, "line_id", "left_anti")
+        if not fresh.isEmpty():
+            base = (latest // 100 * 100) if latest is not None else 0
+            free = [v for v in range(base + 1, base + 100) if v not in set(table.committed())]
+            if not free:
+                raise RuntimeError("no free sub-version left for lines without a load time")
+            table.merge(undated, free[0])
     return table
 
 
