@@ -49,26 +49,32 @@ def spend_line_quarantine(spark: SparkSession, base: str) -> DataFrame:
 
 
 def bnf_chapter_fiscal_spend(spark: SparkSession, base: str) -> DataFrame:
+    """Lines and spending per drug section (leading characters of the drug code) and fiscal year."""
     return spending.section_year_spend(Tables(spark, base).spend_lines)
 
 
 def ccg_fiscal_spend(spark: SparkSession, base: str) -> DataFrame:
+    """Spending and number of distinct practices per commissioning group and fiscal year."""
     return spending.ccg_year_spend(Tables(spark, base).spend_lines)
 
 
 def top_practices_by_cost(spark: SparkSession, base: str) -> DataFrame:
+    """The ten practices with the highest total cost in each fiscal year (a top-k report)."""
     return spending.top_practices(Tables(spark, base).spend_lines, n=10)
 
 
 def late_line_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Per month: lines, lines that arrived late and the longest load delay."""
     return spending.late_line_profile(Tables(spark, base).spend_lines)
 
 
 def approx_distinct_practices_month(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate number of distinct practices per month (HyperLogLog++ sketch)."""
     return spending.approx_distinct_practices_month(Tables(spark, base).spend_lines)
 
 
 def approx_cost_quantiles_bnf(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate median and 90th percentile of line cost per drug presentation (mergeable sketches)."""
     return spending.approx_cost_quantiles(Tables(spark, base).spend_lines)
 
 
@@ -96,6 +102,7 @@ def lost_spend_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def spend_per_registered_patient(spark: SparkSession, base: str) -> DataFrame:
+    """Practice-year spending divided by the practice's registered patients (all sexes)."""
     t = Tables(spark, base)
     pats = (
         t.registrations.where(F.col("sex") == "ALL")
@@ -109,6 +116,7 @@ def spend_per_registered_patient(spark: SparkSession, base: str) -> DataFrame:
 
 
 def deflate_practice_spend(spark: SparkSession, base: str) -> DataFrame:
+    """Practice-year spending restated in 2024-25 prices with the price index."""
     t = Tables(spark, base)
     totals = spending.practice_year_totals(t.spend_lines).where(F.col("year").between(2022, 2025))
     prices = geography.price_index_years(t.get("price_index", with_order=True))
@@ -118,6 +126,7 @@ def deflate_practice_spend(spark: SparkSession, base: str) -> DataFrame:
 
 
 def smoking_spend_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Practices found in only one of the smoking register and the spending lines, per year."""
     t = Tables(spark, base)
     return quality.register_spend_coverage(t.smoking_register, t.spend_lines)
 
@@ -126,10 +135,12 @@ def smoking_spend_coverage(spark: SparkSession, base: str) -> DataFrame:
 
 
 def registration_shares(spark: SparkSession, base: str) -> DataFrame:
+    """Share of each practice's registered patients living in each small area, per year."""
     return apportion.registration_shares(Tables(spark, base).registrations)
 
 
 def registration_sex_check(spark: SparkSession, base: str) -> DataFrame:
+    """Practice-area-years whose all-sexes count differs from male plus female."""
     return quality.registration_sex_check(Tables(spark, base).registrations)
 
 
@@ -142,35 +153,43 @@ def registrations_unknown_codes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def registrations_practice_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """(practice, year) pairs in the study span with no registration rows, for practices seen in the span."""
     return quality.practice_year_gaps(Tables(spark, base).registrations)
 
 
 def practice_smoking_prevalence(spark: SparkSession, base: str) -> DataFrame:
+    """Smokers over list size per practice and year, with list sizes parsed from text."""
     return practice_prevalence(Tables(spark, base).smoking_register)
 
 
 def lsoa_smoking_apportion(spark: SparkSession, base: str) -> DataFrame:
+    """Practice smoking prevalence spread to small areas by registration share."""
     return Study(spark, base).lsoa_smoking
 
 
 def lsoa_smoking_patient_weighted(spark: SparkSession, base: str) -> DataFrame:
+    """Small-area smoking prevalence as a patient-weighted mean of practice prevalence."""
     st = Study(spark, base)
     return apportion.apportion_rate(st.shares, st.prevalence, weighting="patients")
 
 
 def lsoa_spend_apportion(spark: SparkSession, base: str) -> DataFrame:
+    """Practice spending spread to small areas (2011 codes) by registration share, per fiscal year."""
     return Study(spark, base).lsoa_spend.select("lsoa_code", "year", "items", "quantity", "cost")
 
 
 def msoa_spend_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Small-area spending carried through the code changes to 2021 middle areas, as the study totals it."""
     return Study(spark, base).msoa_spend
 
 
 def msoa_spend_rollup_conserving(spark: SparkSession, base: str) -> DataFrame:
+    """The same roll-up with split areas sharing their amount equally, so totals are conserved."""
     return Study(spark, base).msoa_spend_conserving
 
 
 def msoa_smoking_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Small-area prevalence carried to 2021 middle areas as patient-weighted means."""
     return Study(spark, base).msoa_smoking
 
 
@@ -178,55 +197,68 @@ def msoa_smoking_rollup(spark: SparkSession, base: str) -> DataFrame:
 
 
 def lsoa_modal_hierarchy(spark: SparkSession, base: str) -> DataFrame:
+    """Each 2021 small area's most frequent middle area and authority in the output-area lookup."""
     return Study(spark, base).hierarchy
 
 
 def msoa_modal_authority(spark: SparkSession, base: str) -> DataFrame:
+    """Each English middle area's most frequent authority, one vote per small area."""
     return Study(spark, base).authority
 
 
 def area_lookup_disagreements(spark: SparkSession, base: str) -> DataFrame:
+    """Output areas whose middle area or authority differs from their small area's modal one."""
     st = Study(spark, base)
     return geography.lookup_disagreements(st.tables.area_lookup, st.hierarchy)
 
 
 def code_succession_closure(spark: SparkSession, base: str) -> DataFrame:
+    """Every area code linked to its final successor through chains of code changes."""
     return geography.code_succession_closure(Tables(spark, base).code_changes)
 
 
 def epc_rebase_2021(spark: SparkSession, base: str) -> DataFrame:
+    """Energy-rating shares moved from 2011 to 2021 middle areas (merges averaged, splits copied)."""
     return Study(spark, base).epc
 
 
 def pre1919_stock_share(spark: SparkSession, base: str) -> DataFrame:
+    """Share of dwellings built before 1919 per middle area and year, from all-band rows."""
     return Study(spark, base).pre1919
 
 
 def population_stack(spark: SparkSession, base: str) -> DataFrame:
+    """Population and over-65 share per middle area and year, stacked over the years."""
     return Study(spark, base).population
 
 
 def authority_pm25_series(spark: SparkSession, base: str) -> DataFrame:
+    """Fine-particle pollution per English authority and year, abolished codes mapped to successors."""
     return Study(spark, base).pm25_series
 
 
 def authority_pm25_collapsed(spark: SparkSession, base: str) -> DataFrame:
+    """The pollution series averaged to one value per authority and year."""
     return geography.authority_pm25_collapsed(Study(spark, base).pm25_series)
 
 
 def area_covariates(spark: SparkSession, base: str) -> DataFrame:
+    """Energy ratings joined with housing age, population and the authority's pollution per middle area-year."""
     return Study(spark, base).covariates
 
 
 def price_index_years(spark: SparkSession, base: str) -> DataFrame:
+    """The price index labelled with fiscal years, with the factor that restates each year in 2024-25 prices."""
     return Study(spark, base).prices
 
 
 def housing_duplicate_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Housing-age rows repeated for one area, year and band with differing values."""
     return quality.housing_duplicates(Tables(spark, base).housing_age)
 
 
 def boundary_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """English middle areas without a boundary, and boundaries of areas not in the lookup."""
     t = Tables(spark, base)
     return quality.boundary_coverage(t.boundaries, t.area_lookup)
 
@@ -247,46 +279,57 @@ def _panel(spark: SparkSession, base: str) -> DataFrame:
 
 
 def panel_duplicate_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Panel (area, year) keys that occur more than once."""
     return profile.duplicate_keys(Study(spark, base).panel)
 
 
 def panel_balance(spark: SparkSession, base: str) -> DataFrame:
+    """Number of areas by how many years each appears in the panel."""
     return profile.panel_balance(Study(spark, base).panel)
 
 
 def panel_null_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Missing values per panel column."""
     return profile.null_profile(Study(spark, base).panel)
 
 
 def within_variation(spark: SparkSession, base: str) -> DataFrame:
+    """Standard deviation, mean and range of the energy rating within each area over the years."""
     return profile.within_variation(Study(spark, base).panel, EXPOSURE)
 
 
 def dispersion_ratio(spark: SparkSession, base: str) -> DataFrame:
+    """Variance over mean of real cost per 1,000 people, and its inverse."""
     return profile.dispersion_ratio(Study(spark, base).panel, OUTCOME)
 
 
 def numeric_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Minimum, quartiles, mean, maximum and missing count of the energy rating."""
     return profile.numeric_summary(Study(spark, base).panel, EXPOSURE)
 
 
 def share_below(spark: SparkSession, base: str, threshold: float = 0.01) -> DataFrame:
+    """Share of non-missing energy ratings below a threshold."""
     return profile.share_below(Study(spark, base).panel, EXPOSURE, threshold)
 
 
 def correlation_matrix(spark: SparkSession, base: str) -> DataFrame:
+    """Pearson correlations of the model variables on rows complete in all of them."""
     return profile.correlation_matrix(Study(spark, base).panel, [OUTCOME, EXPOSURE, INSTRUMENT, *CONTROLS])
 
 
 def histogram_auto(spark: SparkSession, base: str) -> DataFrame:
+    """Counts of real cost per 1,000 in about log2(n) + 1 bins with round edges."""
     return profile.histogram_auto(_panel(spark, base), OUTCOME)
 
 
 def histogram_faceted(spark: SparkSession, base: str) -> DataFrame:
+    """Counts of real cost per 1,000, raw and logged, in 60 bins per year on shared edges."""
     return profile.histogram_faceted(Study(spark, base).panel, OUTCOME)
 
 
 def scatter_bins(spark: SparkSession, base: str) -> DataFrame:
+    """A two-dimensional count grid of energy rating against real cost per 1,000."""
     return profile.scatter_bins(_panel(spark, base), EXPOSURE, OUTCOME)
 
 
@@ -309,6 +352,7 @@ def ols_sample(panel: DataFrame) -> models.Absorbed:
 
 
 def absorb_effects(spark: SparkSession, base: str) -> DataFrame:
+    """Model columns with area and year effects removed (the inputs of the fixed-effects fits)."""
     ab = ols_sample(Study(spark, base).panel)
     names = {OUTCOME: "y_tilde", EXPOSURE: "epc_tilde", "msoa_smokprev": "smokprev_tilde",
              "perc_over_65": "over65_tilde", "pm25": "pm25_tilde"}
@@ -322,26 +366,31 @@ def _fe_ols(spark: SparkSession, base: str):
 
 
 def fe_ols(spark: SparkSession, base: str) -> DataFrame:
+    """Real cost per 1,000 on energy rating and controls with two-way effects; errors clustered by authority."""
     _, fit, _ = _fe_ols(spark, base)
     return models.coef_frame(spark, fit)
 
 
 def cluster_vcov_matrix(spark: SparkSession, base: str) -> DataFrame:
+    """The clustered covariance matrix of the fixed-effects fit, as (term, term, value) rows."""
     _, fit, _ = _fe_ols(spark, base)
     return models.vcov_frame(spark, fit)
 
 
 def fe_ols_fit_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Observations, groups, residual sum of squares, RMSE and R-squared measures of the fixed-effects fit."""
     ab, fit, ls = _fe_ols(spark, base)
     return spark.createDataFrame([models.fit_stats(ab, ls, fit, OUTCOME)], models.FIT_STATS_SCHEMA)
 
 
 def model_residuals(spark: SparkSession, base: str) -> DataFrame:
+    """Fitted value and residual for every row of the fixed-effects fit."""
     ab, fit, ls = _fe_ols(spark, base)
     return models.residual_frame(ab, ls, fit, OUTCOME)
 
 
 def first_stage(spark: SparkSession, base: str) -> DataFrame:
+    """Energy rating on the pre-1919 housing share and controls, with two-way effects."""
     ab = _absorbed(Study(spark, base).panel, [EXPOSURE, INSTRUMENT, *CONTROLS])
     fit, _ = models.fe_ols(ab, EXPOSURE, [INSTRUMENT, *CONTROLS])
     return models.coef_frame(spark, fit)
@@ -354,16 +403,19 @@ def _iv(panel: DataFrame, interacted: bool):
 
 
 def fe_iv(spark: SparkSession, base: str) -> DataFrame:
+    """Two-stage least squares of log cost with the pre-1919 share instrumenting the energy rating."""
     _, iv = _iv(Study(spark, base).panel, False)
     return models.coef_frame(spark, iv.fit)
 
 
 def fe_iv_interacted(spark: SparkSession, base: str) -> DataFrame:
+    """The same with one instrument per year (the share interacted with year indicators)."""
     _, iv = _iv(Study(spark, base).panel, True)
     return models.coef_frame(spark, iv.fit)
 
 
 def first_stage_f(spark: SparkSession, base: str) -> DataFrame:
+    """F statistic of the excluded instruments in both instrumental-variable fits."""
     panel = _panel(spark, base)
     rows = []
     for name, inter in (("fe_iv", False), ("fe_iv_interacted", True)):
@@ -373,6 +425,7 @@ def first_stage_f(spark: SparkSession, base: str) -> DataFrame:
 
 
 def wu_hausman(spark: SparkSession, base: str) -> DataFrame:
+    """Wu-Hausman test of whether the energy rating is endogenous."""
     ab, iv = _iv(Study(spark, base).panel, False)
     return spark.createDataFrame(
         [models.wu_hausman(iv, OUTCOME, EXPOSURE, ab)], "statistic double, df1 int, df2 bigint, p_value double"
@@ -384,12 +437,14 @@ def _log_sample(panel: DataFrame) -> models.Absorbed:
 
 
 def dummy_ols(spark: SparkSession, base: str) -> DataFrame:
+    """Log cost on the regressors with area and year indicators and classical errors."""
     ab = _log_sample(Study(spark, base).panel)
     fit, _ = models.fe_ols(ab, OUTCOME, list(TERMS), se="classical")
     return models.coef_frame(spark, fit)
 
 
 def vif(spark: SparkSession, base: str) -> DataFrame:
+    """Variance inflation factor of each regressor in the indicator model."""
     ab = _log_sample(Study(spark, base).panel)
     return spark.createDataFrame(models.vif(ab, list(TERMS)), "term string, vif double")
 
@@ -401,10 +456,12 @@ def _bg(spark: SparkSession, base: str, within: bool) -> DataFrame:
 
 
 def serial_correlation_bg(spark: SparkSession, base: str) -> DataFrame:
+    """Breusch-Godfrey test for serial correlation on the stacked panel."""
     return _bg(spark, base, False)
 
 
 def serial_correlation_within_unit(spark: SparkSession, base: str) -> DataFrame:
+    """Breusch-Godfrey test with lags taken within each area only."""
     return _bg(spark, base, True)
 
 
@@ -412,6 +469,7 @@ def serial_correlation_within_unit(spark: SparkSession, base: str) -> DataFrame:
 
 
 def boundary_vertices(spark: SparkSession, base: str) -> DataFrame:
+    """One row per boundary point: area, polygon part, ring, position and coordinates."""
     return spatial.boundary_vertices(Tables(spark, base).boundaries)
 
 
@@ -420,20 +478,24 @@ def _edges(t: Tables) -> DataFrame:
 
 
 def queen_neighbours(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of areas whose boundaries share a vertex (queen contiguity)."""
     return _edges(Tables(spark, base))
 
 
 def spatial_weights(spark: SparkSession, base: str) -> DataFrame:
+    """Row-standardised neighbour weights (1 / number of neighbours)."""
     return spatial.row_standardised(_edges(Tables(spark, base)))
 
 
 def neighbour_components(spark: SparkSession, base: str) -> DataFrame:
+    """Connected components of the neighbour graph, with their sizes."""
     t = Tables(spark, base)
     edges = materialize(_edges(t))
     return spatial.connected_components(t.boundaries, edges)
 
 
 def spatial_lag(spark: SparkSession, base: str) -> DataFrame:
+    """Mean real cost per 1,000 of each area's neighbours in the same year."""
     st = Study(spark, base)
     values = (
         st.panel.where(F.col(OUTCOME).isNotNull())
@@ -456,16 +518,19 @@ def residual_values(spark: SparkSession, base: str) -> tuple[DataFrame, DataFram
 
 
 def morans_i(spark: SparkSession, base: str) -> DataFrame:
+    """Moran's I of the fixed-effects residuals per year, with its normal-approximation test."""
     values, edges = residual_values(spark, base)
     return spatial.with_p_values(spatial.morans_i(values, edges))
 
 
 def morans_i_permutation(spark: SparkSession, base: str) -> DataFrame:
+    """Moran's I of the residuals per year with a 999-permutation p-value."""
     values, edges = residual_values(spark, base)
     return spatial.morans_i_permutation(values, edges)
 
 
 def residual_map_table(spark: SparkSession, base: str) -> DataFrame:
+    """Residual per area and year scaled to [-1, 1] for a diverging map."""
     values, _ = residual_values(spark, base)
     top = values.groupBy("year").agg(F.max(F.abs("value")).alias("_m"))
     return values.join(top, "year").select(

@@ -21,11 +21,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     It is read from ``spark.checkpoint.dir``.  On a cluster that setting must
-    name storage every executor can reach; when it is unset on a local master
-    (as in unit tests) a fresh temporary folder is used instead.
+    name storage every executor can reach.  When it is unset on a local
+    master (as in unit tests) a fresh temporary folder becomes the context's
+    checkpoint folder instead; the setting itself is static and is not
+    changed.
     """
+    sc = spark.sparkContext
     path = _conf(spark, "spark.checkpoint.dir")
     if path is None:
+        current = sc.getCheckpointDir()
+        if current:
+            return current
         master = _conf(spark, "spark.master") or ""
         if not master.startswith("local"):
             raise RuntimeError(
@@ -33,14 +39,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
                 "(for example an HDFS or object-store folder) before running "
                 "jobs that checkpoint."
             )
-        path = tempfile.mkdtemp(prefix="panelforge-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    try:
-        sc = spark.sparkContext
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(path)
-    except Exception:
-        pass
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="panelforge-ckpt-"))
+        return sc.getCheckpointDir()
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(path)
     return path
 
 

@@ -7,7 +7,6 @@ TEST_DATA_DIR environment variable.
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
@@ -17,8 +16,6 @@ from panelforge.session import local_session
 @pytest.fixture(scope="session")
 def spark():
     s = local_session(app="panelforge-tests", cores=4, partitions=8)
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="panelforge-test-ckpt-"))
     s.sparkContext.setLogLevel("ERROR")
     yield s
 
