@@ -102,3 +102,12 @@ def dummy(by: ColumnOrName, level) -> Column:
 
 def round_half_even(col: ColumnOrName, places: int = 3) -> Column:
     return F.bround(_c(col), places)
+
+
+def other_than(col: ColumnOrName, value) -> Column:
+    """Filter predicate keeping rows whose ``col`` differs from ``value``.
+
+    Rows with a NULL ``col`` are dropped as well (the comparison is NULL),
+    which is how the study removes a named unit before profiling.
+    """
+    return _c(col) != F.lit(value)

@@ -300,3 +300,8 @@ def test_tail_probabilities():
     assert f_upper(3.0, 2, 20) == pytest.approx(0.07253, abs=1e-5)
     assert chi2_upper(3.84145882, 1) == pytest.approx(0.05, abs=1e-7)
     assert math.isclose(chi2_upper(10.0, 4), 0.04042768, abs_tol=1e-7)
+
+
+def test_other_than_drops_the_unit_and_null_keys(spark):
+    df = spark.createDataFrame([("E02000001", 1), ("E02000002", 2), (None, 3)], "msoa_code string, v int")
+    assert [r["v"] for r in df.where(C.other_than("msoa_code", "E02000001")).collect()] == [2]
