@@ -211,9 +211,9 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
     return once.select("line_id", quarantine_reason().alias("reason")).where(F.col("reason").isNotNull())
 
 
-def split_quarantine(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean curated lines, quarantine rows) from one pass over the lines."""
-    tagged = curate_lines(lines).withColumn("_reason", quarantine_reason())
-    clean = tagged.where(F.col("_reason").isNull()).drop("_reason")
-    bad = tagged.where(F.col("_reason").isNotNull()).select("line_id", F.col("_reason").alias("reason"))
-    return clean, bad
+def validated_lines(lines: DataFrame) -> DataFrame:
+    """Curated lines with ``reason`` (NULL when valid) and ``status`` ('clean' or 'quarantine')."""
+    tagged = curate_lines(lines).withColumn("reason", quarantine_reason())
+    return tagged.withColumn(
+        "status", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    )

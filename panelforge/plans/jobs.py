@@ -38,14 +38,19 @@ def practice_fiscal_year_spend(spark: SparkSession, base: str) -> DataFrame:
     return sinks.write_and_read(totals, scratch_path(spark, "practice_year_spend"))
 
 
-def spend_line_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    """Write clean lines and the quarantine table; return the quarantine."""
-    lines = materialize(spending.curate_lines(Tables(spark, base).spend_lines))
-    tagged = lines.withColumn("reason", spending.quarantine_reason())
-    bad = tagged.where(F.col("reason").isNotNull()).select("line_id", "reason")
-    clean = tagged.where(F.col("reason").isNull()).drop("reason")
-    sinks.write_table(clean, scratch_path(spark, "clean_lines"), partition_by=["year"])
-    return sinks.write_and_read(bad, scratch_path(spark, "quarantine_lines"))
+def spend_line_quarantine(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Validate lines in one pass: write clean and quarantined lines, return the quarantine.
+
+    The curated lines are written once, partitioned by status and fiscal
+    year: ``<root>/status=clean`` is the clean-lines table (no quarantined
+    id) and ``<root>/status=quarantine`` the quarantine table.  The result
+    reads back only the quarantine partition.
+    """
+    root = root or scratch_path(spark, "validated_lines")
+    checked = spending.validated_lines(Tables(spark, base).spend_lines)
+    sinks.write_table(checked, root, partition_by=["status", "year"])
+    stored = spark.read.parquet(root)
+    return stored.where(F.col("status") == "quarantine").select("line_id", "reason")
 
 
 def bnf_chapter_fiscal_spend(spark: SparkSession, base: str) -> DataFrame:

@@ -231,3 +231,15 @@ def test_reports_run(spark, base):
     assert set(r["section"] for r in prof.select("section").distinct().collect()) >= {"balance", "nulls", "summary"}
     est = reports.panel_estimates_report(spark, base)
     assert est.where("section = 'fe_iv'").count() > 0
+
+
+def test_quarantine_and_clean_tables_partition_the_line_ids(spark, base):
+    root = scratch_path(spark, "test_quarantine")
+    bad = jobs.spend_line_quarantine(spark, base, root)
+    clean = spark.read.parquet(root).where("status = 'clean'")
+    ids = Tables(spark, base).spend_lines.select("line_id").distinct()
+    assert clean.join(bad, "line_id", "left_semi").isEmpty()
+    assert clean.groupBy("line_id").count().where("count > 1").isEmpty()
+    both = clean.select("line_id").unionByName(bad.select("line_id"))
+    assert both.count() == ids.count()
+    assert both.exceptAll(ids).isEmpty() and ids.exceptAll(both).isEmpty()
