@@ -193,7 +193,10 @@ def read_boundaries_geojson(spark: SparkSession, paths: str | Sequence[str], id_
 
 
 def write_boundaries_geojson(boundaries: DataFrame, path: str, id_col: str = "msoa21cd") -> None:
-    """Write ``(id, geometry)`` rows as GeoJSON lines (one MultiPolygon Feature per line)."""
+    """Write ``(id, geometry)`` rows as GeoJSON lines (one MultiPolygon Feature per line).
+
+    The write fails if ``path`` exists.
+    """
     feature = F.to_json(F.struct(
         F.lit("Feature").alias("type"),
         F.create_map(F.lit(id_col), F.col(id_col)).alias("properties"),
@@ -202,4 +205,4 @@ def write_boundaries_geojson(boundaries: DataFrame, path: str, id_col: str = "ms
             F.struct(F.lit("MultiPolygon").alias("type"), F.col("geometry").alias("coordinates")),
         ).alias("geometry"),
     ))
-    boundaries.select(feature.alias("value")).write.mode("overwrite").text(path)
+    boundaries.select(feature.alias("value")).write.mode("errorifexists").text(path)

@@ -7,8 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
-    """Write ``df`` as Parquet, optionally partitioned by the given columns."""
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists") -> None:
+    """Write ``df`` as Parquet, optionally partitioned by the given columns.
+
+    By default the write fails if ``path`` exists: nothing already stored
+    there is replaced.  Pass ``mode='append'`` to add files.
+    """
     w = df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -27,6 +31,8 @@ def csv_sink(df: DataFrame, path: str, null_value: str = "NA", row_numbers: bool
              order_by: Sequence[str] = ()) -> None:
     """Export CSV with a header, ``NA`` for missing values and doubled quotes.
 
+    The export fails if ``path`` exists.
+
     ``order_by`` sorts the output (missing keys last) so files list groups
     in key order; ``row_numbers`` is not supported across partitions and is
     kept off.
@@ -38,7 +44,7 @@ def csv_sink(df: DataFrame, path: str, null_value: str = "NA", row_numbers: bool
 
         df = df.orderBy(*[F.asc_nulls_last(c) for c in order_by])
     (
-        df.write.mode("overwrite")
+        df.write.mode("errorifexists")
         .option("header", True)
         .option("nullValue", null_value)
         .option("emptyValue", "")

@@ -3,14 +3,19 @@
 Without a transactional table format, a keyed table that absorbs batches is
 kept as numbered versions in one folder:
 
-    <root>/totals/v=<n>   the totals after version n
-    <root>/seen/v=<n>     line ids first merged by version n
-    <root>/_log/v=<n>     one row: version, rows merged, last loaded_at merged
-
-Version n is a pure function of version n-1 and the n-th batch, and the log
-row is written last, so a batch interrupted half way is simply redone and a
-batch that is replayed (for example by a restarted stream) finds its
-version already committed and is skipped.  Nothing is counted twice.
+    <root>/totals/v=<n>-<attempt>   the totals after version n
+    <root>/seen/v=<n>-<attempt>     line ids first merged by version n
+    <root>/_log/v=<n>               one row: version, attempt, rows merged,
+                                    last loaded_at merged
+
+Version n is a pure function of version n-1 and the n-th batch.  Every
+attempt at a version writes to new folders named by a fresh attempt id, and
+the log row, written last, names the attempt that committed.  A batch
+interrupted half way is simply redone by a new attempt (the folders of the
+unfinished one are never read and never overwritten), and a batch that is
+replayed (for example by a restarted stream) finds its version already
+committed and is skipped.  Nothing is counted twice and nothing stored is
+replaced.
 
 Totals keep, per key, the number of lines and, per measure, the sum and the
 count of non-NULL values, so both "NULL if any line lacks a value" and
@@ -19,6 +24,7 @@ count of non-NULL values, so both "NULL if any line lacks a value" and
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -60,17 +66,24 @@ class VersionedTotals:
         vs = [v for v in self.committed() if below is None or v < below]
         return vs[-1] if vs else None
 
+    def attempts(self) -> dict[int, str]:
+        """Committed version -> the attempt id whose folders hold it."""
+        log = self.log()
+        if log is None:
+            return {}
+        return {r["version"]: r["attempt"] for r in log.select("version", "attempt").collect()}
+
     def totals(self, version: int | None = None) -> DataFrame | None:
         version = self.latest() if version is None else version
         if version is None:
             return None
-        return self.spark.read.parquet(f"{self.root}/totals/v={version}")
+        return self.spark.read.parquet(f"{self.root}/totals/v={version}-{self.attempts()[version]}")
 
     def seen_ids(self, below: int) -> DataFrame | None:
-        vs = [v for v in self.committed() if v < below]
-        if not vs:
+        done = {v: a for v, a in self.attempts().items() if v < below}
+        if not done:
             return None
-        paths = [f"{self.root}/seen/v={v}" for v in vs]
+        paths = [f"{self.root}/seen/v={v}-{a}" for v, a in sorted(done.items())]
         return self.spark.read.parquet(*paths).select("line_id")
 
     def last_loaded_at(self):
@@ -98,13 +111,14 @@ class VersionedTotals:
         )
         prev = self.totals(self.latest(below=version))
         merged = delta if prev is None else self._combine(prev, delta)
-        merged.write.mode("overwrite").parquet(f"{self.root}/totals/v={version}")
-        batch.select("line_id").write.mode("overwrite").parquet(f"{self.root}/seen/v={version}")
+        attempt = uuid.uuid4().hex[:12]
+        merged.write.mode("errorifexists").parquet(f"{self.root}/totals/v={version}-{attempt}")
+        batch.select("line_id").write.mode("errorifexists").parquet(f"{self.root}/seen/v={version}-{attempt}")
         stats = batch.agg(F.count(F.lit(1)).alias("rows"), F.max("loaded_at").alias("last_loaded_at")).first()
         self.spark.createDataFrame(
-            [(version, stats["rows"], stats["last_loaded_at"])],
-            "version int, rows long, last_loaded_at timestamp_ntz",
-        ).write.mode("overwrite").parquet(f"{self.root}/_log/v={version}")
+            [(version, attempt, stats["rows"], stats["last_loaded_at"])],
+            "version int, attempt string, rows long, last_loaded_at timestamp_ntz",
+        ).write.mode("errorifexists").parquet(f"{self.root}/_log/v={version}")
         return True
 
     def _combine(self, prev: DataFrame, delta: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import datetime as dt
 
 from panelforge.session import scratch_path
 from panelforge.sources.tables import SCHEMAS
-from panelforge.streaming.merge import MONTH_KEYS, merge_in_load_batches, skip_null_view
+from panelforge.streaming.merge import MONTH_KEYS, VersionedTotals, merge_in_load_batches, skip_null_view
 
 M = dt.date(2022, 5, 1)
 
@@ -21,17 +21,13 @@ def _key(row):
 
 def _rows(spark, root):
     return sorted(
-        (tuple(r) for r in skip_null_view(spark.read.parquet(f"{root}/totals/v={_latest(spark, root)}"), MONTH_KEYS)
+        (tuple(r) for r in skip_null_view(VersionedTotals(spark, root, MONTH_KEYS).totals(), MONTH_KEYS)
         .select("practice_code", "month", "bnf_code", "lines", "cost")
         .collect()),
         key=_key,
     )
 
 
-def _latest(spark, root):
-    return max(r[0] for r in spark.read.parquet(f"{root}/_log").select("version").collect())
-
-
 def test_undated_and_redelivered_lines_count_once(spark):
     t1 = dt.datetime(2022, 6, 20)
     t2 = dt.datetime(2023, 7, 1)
