@@ -99,7 +99,7 @@ class VersionedTotals:
         """
         if version in self.committed():
             return False
-        batch = lines.dropDuplicates(["line_id"])
+        batch = lines.distinct()
         seen = self.seen_ids(below=version)
         if seen is not None:
             batch = batch.join(seen, "line_id", "left_anti")
