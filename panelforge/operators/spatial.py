@@ -227,15 +227,23 @@ def morans_i_permutation(
     v, w = _year_graph(values, edges, area, by)
     stats = v.groupBy(by).agg(F.sum(F.col("z") ** 2).alias("m2"))
     nn = w.groupBy(by).agg(F.count_distinct("src").alias("n"), F.sum("w").alias("S0"))
-    slot_w = Window.partitionBy(by).orderBy(area)
-    slots = v.withColumn("_slot", F.row_number().over(slot_w))
-    perms = slots.select(by, area, "z", "_slot", F.explode(F.sequence(F.lit(0), F.lit(permutations))).alias("p"))
-    rank_w = Window.partitionBy(by, "p").orderBy(F.rand(seed), area)
-    ranked = perms.withColumn("_rank", F.when(F.col("p") == 0, F.col("_slot")).otherwise(F.row_number().over(rank_w)))
-    # the value drawn by rank r goes to the area sitting in slot r
-    draws = ranked.select(by, "p", F.col("_rank").alias("_slot"), F.col("z").alias("zp"))
-    placed = slots.select(by, area, "_slot").join(draws, [by, "_slot"]).select(by, "p", area, "zp")
-    placed = materialize(placed)
+    # Permutation 0 is the observed arrangement.  In every other one, the
+    # area in position r of the (period, permutation) group by code receives
+    # the value of the area in position r of a random order.  Both orders are
+    # windows over (period, permutation), so the work spreads over
+    # periods x permutations tasks rather than one task per period.
+    perms = v.select(by, area, "z", F.explode(F.sequence(F.lit(1), F.lit(permutations))).alias("p"))
+    group = Window.partitionBy(by, "p")
+    ranked = perms.select(
+        by, "p", area, "z",
+        F.row_number().over(group.orderBy(area)).alias("_seat"),
+        F.row_number().over(group.orderBy(F.rand(seed), area)).alias("_draw"),
+    )
+    seats = ranked.select(by, "p", area, "_seat")
+    draws = ranked.select(by, "p", F.col("_draw").alias("_seat"), F.col("z").alias("zp"))
+    shuffled = seats.join(draws, [by, "p", "_seat"]).select(by, "p", area, "zp")
+    observed_values = v.select(by, F.lit(0).alias("p"), area, F.col("z").alias("zp"))
+    placed = materialize(observed_values.unionByName(shuffled))
     zi = placed.select(by, "p", F.col(area).alias("src"), F.col("zp").alias("zi"))
     zj = placed.select(by, "p", F.col(area).alias("dst"), F.col("zp").alias("zj"))
     cross = (
