@@ -18,7 +18,7 @@ from panelforge.operators import apportion, geography, models, profile, quality,
 from panelforge.operators.smoking import practice_prevalence
 from panelforge.plans.panel import Study
 from panelforge.session import materialize, scratch_path
-from panelforge.sources import sinks
+from panelforge.sources import files, sinks
 from panelforge.sources.tables import Tables
 
 # Variables of the study's models: outcome, exposure, instrument and controls.
@@ -38,6 +38,15 @@ def practice_fiscal_year_spend(spark: SparkSession, base: str) -> DataFrame:
     return sinks.write_and_read(totals, scratch_path(spark, "practice_year_spend"))
 
 
+def extract_practice_year_spend(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
+    """Strict spending totals per practice and fiscal year, read straight from the monthly CSV extracts.
+
+    The extracts are scanned once with declared types and totalled by the
+    same operator as the Parquet job, so both give the same table.
+    """
+    return spending.practice_year_totals(files.read_spending_extracts(spark, folder, pattern))
+
+
 def spend_line_quarantine(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Validate lines in one pass: write clean and quarantined lines, return the quarantine.
 

@@ -117,6 +117,48 @@ def read_numbered_extracts(
     return df.withColumn("source_file", F.col("_metadata.file_name"))
 
 
+# Column names and types of the monthly spending extracts: the extract's own
+# names, with the identity of each line kept in line_id.
+SPENDING_EXTRACT_TYPES = {
+    "line_id": "bigint",
+    "date": "date",
+    "row_id": "string",
+    "row_name": "string",
+    "ccg": "string",
+    "bnf_code": "string",
+    "actual_cost": "double",
+    "items": "double",
+    "quantity": "double",
+    "setting": "int",
+}
+
+
+def read_spending_extracts(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
+    """Monthly spending extracts as spending lines under the table's column names.
+
+    All extracts matching ``pattern`` are one typed scan, checked against
+    the header by name.  The drug code stays text, so a leading zero
+    survives; costs and counts with grouping commas are parsed, and ``NA`` or
+    an empty field is missing.  ``row_id`` becomes ``practice_code`` and
+    ``date`` becomes ``month``; ``source_file`` names the extract of each
+    line.
+    """
+    raw = read_numbered_extracts(spark, folder, pattern, SPENDING_EXTRACT_TYPES)
+    return raw.select(
+        "line_id",
+        F.col("row_id").alias("practice_code"),
+        F.col("row_name").alias("practice_name"),
+        F.col("ccg").alias("ccg_code"),
+        "bnf_code",
+        F.col("date").alias("month"),
+        "actual_cost",
+        "items",
+        "quantity",
+        "setting",
+        "source_file",
+    )
+
+
 def read_by_year(
     spark: SparkSession,
     folder: str,

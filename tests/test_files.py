@@ -94,3 +94,41 @@ def test_geojson_polygon_becomes_one_part(spark, tmp_path):
     )
     rows = {r["id"]: r["geometry"] for r in files.read_boundaries_geojson(spark, str(tmp_path / "one.geojsonl"), "id").collect()}
     assert rows == {"A": [[[[0.0, 0.0], [1.0, 0.0], [1.0, 1.0], [0.0, 0.0]]]], "B": None}
+
+
+def test_spending_extracts_total_like_the_lines(spark, tmp_path):
+    """Made-up extracts: a line re-delivered in a later extract, a missing cost,
+    grouping commas, a padded practice code and months on both sides of a
+    fiscal-year boundary."""
+    from panelforge.plans import jobs
+
+    header = "line_id,date,row_id,row_name,ccg,bnf_code,actual_cost,items,quantity,setting\n"
+    os.makedirs(tmp_path / "m1")
+    os.makedirs(tmp_path / "m2")
+    _write(
+        tmp_path / "m1" / "part-0.csv",
+        header
+        + '1,2025-03-01,A81001,ONE,00K,0301011R0AAAAAA,"1,000.5",2,10,4\n'
+        + "2,2025-03-01,A81001 ,ONE,00K,0302000C0AAAAAA,-0.5,1,5,4\n"
+        + "3,2024-04-01,B82002,TWO,00L,0303000X0AAAAAA,NA,1,1,4\n",
+    )
+    _write(
+        tmp_path / "m2" / "part-0.csv",
+        header
+        + '1,2025-03-01,A81001,ONE,00K,0301011R0AAAAAA,"1,000.5",2,10,4\n'
+        + "4,2025-04-01,A81001,ONE,00K,0301011R0AAAAAA,3,1,1,4\n"
+        + "5,NA,B82002,TWO,00L,0301011R0AAAAAA,2,1,1,4\n"
+        + "6,2024-05-01,B82002,TWO,00L,0301011R0AAAAAA,4,1,1,4\n",
+    )
+    lines = files.read_spending_extracts(spark, str(tmp_path), "m*/*.csv")
+    assert lines.where("bnf_code = '0301011R0AAAAAA'").count() == 5
+    got = {
+        (r["practice_code"], r["year"]): (r["cost"], r["items"], r["quantity"])
+        for r in jobs.extract_practice_year_spend(spark, str(tmp_path), "m*/*.csv").collect()
+    }
+    assert got == {
+        ("A81001", 2025): (1000.0, 3.0, 15.0),
+        ("A81001", None): (3.0, 1.0, 1.0),
+        ("B82002", 2025): (None, 2.0, 2.0),
+        ("B82002", None): (2.0, 1.0, 1.0),
+    }
