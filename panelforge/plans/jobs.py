@@ -496,6 +496,16 @@ def queen_neighbours(spark: SparkSession, base: str) -> DataFrame:
     return _edges(Tables(spark, base))
 
 
+def boundary_layer_neighbours(spark: SparkSession, paths: str, id_property: str = "msoa21cd") -> DataFrame:
+    """Queen-contiguity pairs of a boundary layer published as GeoJSON lines.
+
+    The features are parsed by Spark's JSON reader and go through the same
+    vertex grid join as the Parquet boundaries, so the pairs are the same.
+    """
+    layer = files.read_boundaries_geojson(spark, paths, id_property)
+    return spatial.queen_neighbours(spatial.boundary_vertices(layer, id_col=id_property), id_col=id_property)
+
+
 def spatial_weights(spark: SparkSession, base: str) -> DataFrame:
     """Row-standardised neighbour weights (1 / number of neighbours)."""
     return spatial.row_standardised(_edges(Tables(spark, base)))

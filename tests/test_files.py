@@ -132,3 +132,25 @@ def test_spending_extracts_total_like_the_lines(spark, tmp_path):
         ("B82002", 2025): (None, 2.0, 2.0),
         ("B82002", None): (2.0, 1.0, 1.0),
     }
+
+
+def test_boundary_layer_neighbours_from_geojson(spark, tmp_path):
+    """Made-up layer: two squares sharing an edge, one touching them at a
+    corner only (queen contiguity), a detached square and a feature
+    without geometry."""
+    from panelforge.plans import jobs
+
+    def square(x, y):
+        return f"[[[{x},{y}],[{x + 1},{y}],[{x + 1},{y + 1}],[{x},{y + 1}],[{x},{y}]]]"
+
+    _write(
+        tmp_path / "layer.geojsonl",
+        '{"type":"Feature","properties":{"id":"A"},"geometry":{"type":"Polygon","coordinates":' + square(0, 0) + "}}\n"
+        '{"type":"Feature","properties":{"id":"B"},"geometry":{"type":"MultiPolygon","coordinates":['
+        + square(1, 0) + "]}}\n"
+        '{"type":"Feature","properties":{"id":"C"},"geometry":{"type":"Polygon","coordinates":' + square(2, 1) + "}}\n"
+        '{"type":"Feature","properties":{"id":"D"},"geometry":{"type":"Polygon","coordinates":' + square(9, 9) + "}}\n"
+        '{"type":"Feature","properties":{"id":"E"},"geometry":null}\n',
+    )
+    pairs = {tuple(r) for r in jobs.boundary_layer_neighbours(spark, str(tmp_path / "layer.geojsonl"), "id").collect()}
+    assert pairs == {("A", "B"), ("B", "A"), ("B", "C"), ("C", "B")}
