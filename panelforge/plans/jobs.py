@@ -288,6 +288,20 @@ def msoa_panel(spark: SparkSession, base: str, csv_path: str | None = None) -> D
     return written
 
 
+def panel_csv_round_trip(spark: SparkSession, base: str, csv_path: str | None = None) -> DataFrame:
+    """Export the panel as CSV and read the export back with the panel's declared types.
+
+    The diagnostics read the panel from its CSV export, so the export must
+    carry every value: missing values travel as ``NA``, codes stay text and
+    numbers come back as the same doubles.  The result equals the panel.
+    """
+    panel = Study(spark, base).panel
+    written = sinks.write_and_read(panel, scratch_path(spark, "msoa_panel"))
+    path = csv_path or scratch_path(spark, "msoa_panel_csv")
+    sinks.csv_sink(written, path, order_by=["msoa_code", "year"])
+    return sinks.read_csv_export(spark, path, written.schema)
+
+
 def _panel(spark: SparkSession, base: str) -> DataFrame:
     return materialize(Study(spark, base).panel)
 
