@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from panelforge.functions.columns import ratio, trim_code
 from panelforge.operators import apportion, geography, models, profile, quality, spatial, spending
 from panelforge.operators.smoking import practice_prevalence
-from panelforge.plans.panel import Study
+from panelforge.plans.panel import Study, shared_panel
 from panelforge.session import materialize, scratch_path
 from panelforge.sources import files, sinks
 from panelforge.sources.tables import Tables
@@ -282,7 +282,7 @@ def boundary_coverage(spark: SparkSession, base: str) -> DataFrame:
 
 def msoa_panel(spark: SparkSession, base: str, csv_path: str | None = None) -> DataFrame:
     """Assemble the panel, write it as a table and export it as CSV; return the table."""
-    panel = Study(spark, base).panel
+    panel = _panel(spark, base)
     written = sinks.write_and_read(panel, scratch_path(spark, "msoa_panel"))
     sinks.csv_sink(written, csv_path or scratch_path(spark, "msoa_panel_csv"), order_by=["msoa_code", "year"])
     return written
@@ -295,7 +295,7 @@ def panel_csv_round_trip(spark: SparkSession, base: str, csv_path: str | None =
     carry every value: missing values travel as ``NA``, codes stay text and
     numbers come back as the same doubles.  The result equals the panel.
     """
-    panel = Study(spark, base).panel
+    panel = _panel(spark, base)
     written = sinks.write_and_read(panel, scratch_path(spark, "msoa_panel"))
     path = csv_path or scratch_path(spark, "msoa_panel_csv")
     sinks.csv_sink(written, path, order_by=["msoa_code", "year"])
@@ -303,47 +303,47 @@ def panel_csv_round_trip(spark: SparkSession, base: str, csv_path: str | None =
 
 
 def _panel(spark: SparkSession, base: str) -> DataFrame:
-    return materialize(Study(spark, base).panel)
+    return shared_panel(spark, base)
 
 
 def panel_duplicate_keys(spark: SparkSession, base: str) -> DataFrame:
     """Panel (area, year) keys that occur more than once."""
-    return profile.duplicate_keys(Study(spark, base).panel)
+    return profile.duplicate_keys(_panel(spark, base))
 
 
 def panel_balance(spark: SparkSession, base: str) -> DataFrame:
     """Number of areas by how many years each appears in the panel."""
-    return profile.panel_balance(Study(spark, base).panel)
+    return profile.panel_balance(_panel(spark, base))
 
 
 def panel_null_profile(spark: SparkSession, base: str) -> DataFrame:
     """Missing values per panel column."""
-    return profile.null_profile(Study(spark, base).panel)
+    return profile.null_profile(_panel(spark, base))
 
 
 def within_variation(spark: SparkSession, base: str) -> DataFrame:
     """Standard deviation, mean and range of the energy rating within each area over the years."""
-    return profile.within_variation(Study(spark, base).panel, EXPOSURE)
+    return profile.within_variation(_panel(spark, base), EXPOSURE)
 
 
 def dispersion_ratio(spark: SparkSession, base: str) -> DataFrame:
     """Variance over mean of real cost per 1,000 people, and its inverse."""
-    return profile.dispersion_ratio(Study(spark, base).panel, OUTCOME)
+    return profile.dispersion_ratio(_panel(spark, base), OUTCOME)
 
 
 def numeric_summary(spark: SparkSession, base: str) -> DataFrame:
     """Minimum, quartiles, mean, maximum and missing count of the energy rating."""
-    return profile.numeric_summary(Study(spark, base).panel, EXPOSURE)
+    return profile.numeric_summary(_panel(spark, base), EXPOSURE)
 
 
 def share_below(spark: SparkSession, base: str, threshold: float = 0.01) -> DataFrame:
     """Share of non-missing energy ratings below a threshold."""
-    return profile.share_below(Study(spark, base).panel, EXPOSURE, threshold)
+    return profile.share_below(_panel(spark, base), EXPOSURE, threshold)
 
 
 def correlation_matrix(spark: SparkSession, base: str) -> DataFrame:
     """Pearson correlations of the model variables on rows complete in all of them."""
-    return profile.correlation_matrix(Study(spark, base).panel, [OUTCOME, EXPOSURE, INSTRUMENT, *CONTROLS])
+    return profile.correlation_matrix(_panel(spark, base), [OUTCOME, EXPOSURE, INSTRUMENT, *CONTROLS])
 
 
 def histogram_auto(spark: SparkSession, base: str) -> DataFrame:
@@ -353,7 +353,7 @@ def histogram_auto(spark: SparkSession, base: str) -> DataFrame:
 
 def histogram_faceted(spark: SparkSession, base: str) -> DataFrame:
     """Counts of real cost per 1,000, raw and logged, in 60 bins per year on shared edges."""
-    return profile.histogram_faceted(Study(spark, base).panel, OUTCOME)
+    return profile.histogram_faceted(_panel(spark, base), OUTCOME)
 
 
 def scatter_bins(spark: SparkSession, base: str) -> DataFrame:
@@ -381,14 +381,14 @@ def ols_sample(panel: DataFrame) -> models.Absorbed:
 
 def absorb_effects(spark: SparkSession, base: str) -> DataFrame:
     """Model columns with area and year effects removed (the inputs of the fixed-effects fits)."""
-    ab = ols_sample(Study(spark, base).panel)
+    ab = ols_sample(_panel(spark, base))
     names = {OUTCOME: "y_tilde", EXPOSURE: "epc_tilde", "msoa_smokprev": "smokprev_tilde",
              "perc_over_65": "over65_tilde", "pm25": "pm25_tilde"}
     return ab.df.select("msoa_code", "year", *[ab.tilde(c).alias(n) for c, n in names.items()])
 
 
 def _fe_ols(spark: SparkSession, base: str):
-    ab = ols_sample(Study(spark, base).panel)
+    ab = ols_sample(_panel(spark, base))
     fit, ls = models.fe_ols(ab, OUTCOME, list(TERMS))
     return ab, fit, ls
 
@@ -419,7 +419,7 @@ def model_residuals(spark: SparkSession, base: str) -> DataFrame:
 
 def first_stage(spark: SparkSession, base: str) -> DataFrame:
     """Energy rating on the pre-1919 housing share and controls, with two-way effects."""
-    ab = _absorbed(Study(spark, base).panel, [EXPOSURE, INSTRUMENT, *CONTROLS])
+    ab = _absorbed(_panel(spark, base), [EXPOSURE, INSTRUMENT, *CONTROLS])
     fit, _ = models.fe_ols(ab, EXPOSURE, [INSTRUMENT, *CONTROLS])
     return models.coef_frame(spark, fit)
 
@@ -432,13 +432,13 @@ def _iv(panel: DataFrame, interacted: bool):
 
 def fe_iv(spark: SparkSession, base: str) -> DataFrame:
     """Two-stage least squares of log cost with the pre-1919 share instrumenting the energy rating."""
-    _, iv = _iv(Study(spark, base).panel, False)
+    _, iv = _iv(_panel(spark, base), False)
     return models.coef_frame(spark, iv.fit)
 
 
 def fe_iv_interacted(spark: SparkSession, base: str) -> DataFrame:
     """The same with one instrument per year (the share interacted with year indicators)."""
-    _, iv = _iv(Study(spark, base).panel, True)
+    _, iv = _iv(_panel(spark, base), True)
     return models.coef_frame(spark, iv.fit)
 
 
@@ -454,7 +454,7 @@ def first_stage_f(spark: SparkSession, base: str) -> DataFrame:
 
 def wu_hausman(spark: SparkSession, base: str) -> DataFrame:
     """Wu-Hausman test of whether the energy rating is endogenous."""
-    ab, iv = _iv(Study(spark, base).panel, False)
+    ab, iv = _iv(_panel(spark, base), False)
     return spark.createDataFrame(
         [models.wu_hausman(iv, OUTCOME, EXPOSURE, ab)], "statistic double, df1 int, df2 bigint, p_value double"
     )
@@ -466,19 +466,19 @@ def _log_sample(panel: DataFrame) -> models.Absorbed:
 
 def dummy_ols(spark: SparkSession, base: str) -> DataFrame:
     """Log cost on the regressors with area and year indicators and classical errors."""
-    ab = _log_sample(Study(spark, base).panel)
+    ab = _log_sample(_panel(spark, base))
     fit, _ = models.fe_ols(ab, OUTCOME, list(TERMS), se="classical")
     return models.coef_frame(spark, fit)
 
 
 def vif(spark: SparkSession, base: str) -> DataFrame:
     """Variance inflation factor of each regressor in the indicator model."""
-    ab = _log_sample(Study(spark, base).panel)
+    ab = _log_sample(_panel(spark, base))
     return spark.createDataFrame(models.vif(ab, list(TERMS)), "term string, vif double")
 
 
 def _bg(spark: SparkSession, base: str, within: bool) -> DataFrame:
-    rows = models.model_rows(Study(spark, base).panel, [OUTCOME, *TERMS])
+    rows = models.model_rows(_panel(spark, base), [OUTCOME, *TERMS])
     res = models.breusch_godfrey(rows, OUTCOME, list(TERMS), within_unit=within)
     return spark.createDataFrame([res], "statistic double, df int, p_value double")
 
@@ -534,13 +534,12 @@ def neighbour_components(spark: SparkSession, base: str) -> DataFrame:
 
 def spatial_lag(spark: SparkSession, base: str) -> DataFrame:
     """Mean real cost per 1,000 of each area's neighbours in the same year."""
-    st = Study(spark, base)
     values = (
-        st.panel.where(F.col(OUTCOME).isNotNull())
+        _panel(spark, base).where(F.col(OUTCOME).isNotNull())
         .groupBy("msoa_code", "year")
         .agg(F.avg(OUTCOME).alias("value"))
     )
-    return spatial.spatial_lag(values, _edges(st.tables))
+    return spatial.spatial_lag(values, _edges(Tables(spark, base)))
 
 
 def residual_values(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:

@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 from panelforge.functions.columns import ratio
 from panelforge.operators import apportion, geography, spending
 from panelforge.operators.smoking import practice_prevalence
-from panelforge.sources.tables import Tables
+from panelforge.session import materialize
+from panelforge.sources.tables import Tables, read_table
+
+# The input tables the panel is built from.
+PANEL_INPUTS = (
+    "spend_lines", "registrations", "smoking_register", "area_lookup", "code_changes",
+    "energy_ratings", "housing_age", "population", "air_quality", "price_index",
+)
 
 PANEL_COLUMNS = (
     "msoa_code", "la_code", "year", "msoa_name", "epc_prop_c", "perc_pre_1919",
@@ -169,3 +176,25 @@ class Study:
     @cached_property
     def panel(self) -> DataFrame:
         return build_panel(self.covariates, self.msoa_smoking, self.msoa_spend, self.prices, self.years)
+
+
+_SHARED_PANELS: dict[tuple, DataFrame] = {}
+
+
+def shared_panel(spark: SparkSession, base: str, years: tuple[int, int] = (2022, 2025)) -> DataFrame:
+    """The panel of ``base``, checkpointed once per application and set of input files.
+
+    Building the panel scans every spending line, while the panel itself has
+    one row per area and year.  The profile, model and spatial jobs of one
+    application therefore share a single reliable checkpoint of it instead of
+    each scanning the spending table again.  The copy is keyed by the files of
+    every input table (listed as any scan lists them), so new or rewritten
+    input files build a new copy.
+    """
+    files = tuple((name, tuple(sorted(read_table(spark, base, name).inputFiles()))) for name in PANEL_INPUTS)
+    key = (spark.sparkContext.applicationId, years, files)
+    panel = _SHARED_PANELS.get(key)
+    if panel is None:
+        panel = materialize(Study(spark, base, years).panel)
+        _SHARED_PANELS[key] = panel
+    return panel

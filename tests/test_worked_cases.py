@@ -305,3 +305,15 @@ def test_tail_probabilities():
 def test_other_than_drops_the_unit_and_null_keys(spark):
     df = spark.createDataFrame([("E02000001", 1), ("E02000002", 2), (None, 3)], "msoa_code string, v int")
     assert [r["v"] for r in df.where(C.other_than("msoa_code", "E02000001")).collect()] == [2]
+
+
+def test_panel_is_shared_per_input_files(spark, sf001, odd):
+    from panelforge.plans.panel import Study, shared_panel
+
+    first = shared_panel(spark, sf001)
+    assert shared_panel(spark, sf001) is first
+    assert shared_panel(spark, odd) is not first
+    fresh = Study(spark, sf001).panel
+    assert first.count() == fresh.count()
+    assert first.exceptAll(fresh).count() == 0
+    assert fresh.exceptAll(first).count() == 0
