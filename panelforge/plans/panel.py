@@ -9,6 +9,7 @@ Spark's exchange reuse avoids recomputing a subtree used twice in one plan.
 
 from __future__ import annotations
 
+import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -189,10 +190,15 @@ def shared_panel(spark: SparkSession, base: str, years: tuple[int, int] = (2022,
     application therefore share a single reliable checkpoint of it instead of
     each scanning the spending table again.  The copy is keyed by the files of
     every input table (listed as any scan lists them), so new or rewritten
-    input files build a new copy.
+    input files (a rewrite by Spark gives new file names) build a new copy;
+    the key holds a digest of the file names.
     """
-    files = tuple((name, tuple(sorted(read_table(spark, base, name).inputFiles()))) for name in PANEL_INPUTS)
-    key = (spark.sparkContext.applicationId, years, files)
+    digest = hashlib.sha256()
+    for name in PANEL_INPUTS:
+        digest.update(name.encode())
+        for path in sorted(read_table(spark, base, name).inputFiles()):
+            digest.update(b"\0" + path.encode())
+    key = (spark.sparkContext.applicationId, years, digest.hexdigest())
     panel = _SHARED_PANELS.get(key)
     if panel is None:
         panel = materialize(Study(spark, base, years).panel)
