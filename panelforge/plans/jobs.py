@@ -53,7 +53,10 @@ def spend_line_quarantine(spark: SparkSession, base: str, root: str | None = Non
     The curated lines are written once, partitioned by status and fiscal
     year: ``<root>/status=clean`` is the clean-lines table (no quarantined
     id) and ``<root>/status=quarantine`` the quarantine table.  The result
-    reads back only the quarantine partition.
+    reads back only the quarantine partition.  The write keeps the
+    partitioning of the de-duplication shuffle: each task writes at most one
+    file per (status, year), and no task receives a whole year's lines, as a
+    repartition by the partition columns would cause.
     """
     root = root or scratch_path(spark, "validated_lines")
     checked = spending.validated_lines(Tables(spark, base).spend_lines)
