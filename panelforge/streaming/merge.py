@@ -4,7 +4,8 @@ Without a transactional table format, a keyed table that absorbs batches is
 kept as numbered versions in one folder:
 
     <root>/totals/v=<n>-<attempt>   the totals after version n
-    <root>/seen/v=<n>-<attempt>     line ids first merged by version n
+    <root>/seen/v=<n>-<attempt>     line ids first merged by version n,
+                                    partitioned by the table's period key
     <root>/_log/v=<n>               one row: version, attempt, rows merged,
                                     last loaded_at merged
 
@@ -17,6 +18,12 @@ replayed (for example by a restarted stream) finds its version already
 committed and is skipped.  Nothing is counted twice and nothing stored is
 replaced.
 
+A re-delivered line repeats exactly, so it falls in the same month and
+fiscal year as its first copy.  Seen line ids are therefore stored by period
+(the table's ``month`` or ``year`` key), and a batch reads only the seen ids
+of the periods it holds: the anti-join grows with the periods a batch
+touches, not with the whole history of the table.
+
 Totals keep, per key, the number of lines and, per measure, the sum and the
 count of non-NULL values, so both "NULL if any line lacks a value" and
 "sum skipping NULLs" views can be read from the same table.
@@ -37,6 +44,9 @@ from panelforge.session import materialize
 
 MEASURES = (("actual_cost", "cost"), ("items", "items"), ("quantity", "quantity"))
 
+# Period keys by which seen line ids are stored, with their types.
+PERIOD_TYPES = {"month": "date", "year": "int"}
+
 
 def _try_read(spark: SparkSession, path: str) -> DataFrame | None:
     try:
@@ -52,6 +62,7 @@ class VersionedTotals:
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
+        self.period = next((k for k in PERIOD_TYPES if k in self.keys), None)
 
     def log(self) -> DataFrame | None:
         return _try_read(self.spark, f"{self.root}/_log")
@@ -79,12 +90,34 @@ class VersionedTotals:
             return None
         return self.spark.read.parquet(f"{self.root}/totals/v={version}-{self.attempts()[version]}")
 
-    def seen_ids(self, below: int) -> DataFrame | None:
+    def seen_ids(self, below: int, periods: Sequence | None = None) -> DataFrame | None:
+        """Line ids merged by versions before ``below``, with their period.
+
+        With ``periods`` only those periods are read (NULL included when it
+        is listed); the filter on the partition column prunes the folders of
+        every other period.
+        """
         done = {v: a for v, a in self.attempts().items() if v < below}
         if not done:
             return None
         paths = [f"{self.root}/seen/v={v}-{a}" for v, a in sorted(done.items())]
-        return self.spark.read.parquet(*paths).select("line_id")
+        if self.period is None:
+            return self.spark.read.parquet(*paths).select("line_id")
+        p = self.period
+        # read as one table under seen/, so both the version and the period
+        # folders are partitions and the period filter prunes folders
+        seen = (
+            self.spark.read.option("basePath", f"{self.root}/seen")
+            .schema(f"line_id bigint, {p} {PERIOD_TYPES[p]}")
+            .parquet(*paths)
+        )
+        if periods is not None:
+            dated = [v for v in periods if v is not None]
+            keep = F.col(p).isin(dated) if dated else F.lit(False)
+            if len(dated) < len(periods):
+                keep = keep | F.col(p).isNull()
+            seen = seen.where(keep)
+        return seen.select("line_id", p)
 
     def last_loaded_at(self):
         log = self.log()
@@ -100,8 +133,14 @@ class VersionedTotals:
         if version in self.committed():
             return False
         batch = lines.distinct()
-        seen = self.seen_ids(below=version)
-        if seen is not None:
+        p = self.period
+        periods = None if p is None else [r[0] for r in lines.select(p).distinct().collect()]
+        seen = self.seen_ids(below=version, periods=periods)
+        if seen is not None and p is not None:
+            s = seen.select(F.col("line_id").alias("_sid"), F.col(p).alias("_sp"))
+            match = (F.col("line_id") == F.col("_sid")) & F.col(p).eqNullSafe(F.col("_sp"))
+            batch = batch.join(s, match, "left_anti")
+        elif seen is not None:
             batch = batch.join(seen, "line_id", "left_anti")
         batch = materialize(batch)
         delta = batch.groupBy(*self.keys).agg(
@@ -113,7 +152,10 @@ class VersionedTotals:
         merged = delta if prev is None else self._combine(prev, delta)
         attempt = uuid.uuid4().hex[:12]
         merged.write.mode("errorifexists").parquet(f"{self.root}/totals/v={version}-{attempt}")
-        batch.select("line_id").write.mode("errorifexists").parquet(f"{self.root}/seen/v={version}-{attempt}")
+        seen_out = batch.select("line_id", *([p] if p is not None else [])).write.mode("errorifexists")
+        if p is not None:
+            seen_out = seen_out.partitionBy(p)
+        seen_out.parquet(f"{self.root}/seen/v={version}-{attempt}")
         stats = batch.agg(F.count(F.lit(1)).alias("rows"), F.max("loaded_at").alias("last_loaded_at")).first()
         self.spark.createDataFrame(
             [(version, attempt, stats["rows"], stats["last_loaded_at"])],
@@ -219,7 +261,7 @@ def merge_in_load_batches(
         undated = keyed.where(F.col("_period").isNull()).drop("_period")
         latest = table.latest()
         seen = table.seen_ids(below=latest + 1) if latest is not None else None
-        fresh = undated if seen is None else undated.join(seen, "line_id", "left_anti")
+        fresh = undated if seen is None else undated.join(seen.select("line_id"), "line_id", "left_anti")
         if not fresh.isEmpty():
             base = (latest // 100 * 100) if latest is not None else 0
             free = [v for v in range(base + 1, base + 100) if v not in set(table.committed())]
