@@ -274,10 +274,23 @@ def merge_in_load_batches(
 def append_unseen_lines(spark: SparkSession, lines: DataFrame, target: str) -> int:
     """Append curated lines whose line_id is not yet in the year-partitioned table ``target``.
 
-    Returns the number of lines the table holds afterwards.
+    A repeated line has the same fiscal year as its stored copy, so only the
+    stored years the new lines fall in are read (the filter on the partition
+    column prunes the others).  Returns the number of lines the table holds
+    afterwards.
     """
     cur = curate_lines(lines)
     existing = _try_read(spark, target)
-    new = cur if existing is None else cur.join(existing.select("line_id"), "line_id", "left_anti")
+    if existing is None:
+        new = cur
+    else:
+        found = [r[0] for r in cur.select("year").distinct().collect()]
+        dated = [y for y in found if y is not None]
+        keep = F.col("year").isin(dated) if dated else F.lit(False)
+        if len(dated) < len(found):
+            keep = keep | F.col("year").isNull()
+        stored = existing.where(keep).select(F.col("line_id").alias("_sid"), F.col("year").alias("_sy"))
+        match = (F.col("line_id") == F.col("_sid")) & F.col("year").eqNullSafe(F.col("_sy"))
+        new = cur.join(stored, match, "left_anti")
     new.write.mode("append").partitionBy("year").parquet(target)
     return spark.read.parquet(target).count()
