@@ -69,3 +69,21 @@ def test_late_undated_lines_get_a_new_sub_version(spark):
     merge_in_load_batches(spark, more, root, MONTH_KEYS, period="year")
     assert _rows(spark, root) == [("A1", M, "0301011R0AAAAAA", 2, 3.0)]
     assert sorted(r[0] for r in spark.read.parquet(f"{root}/_log").select("version").collect()) == [20220100, 20220101]
+
+
+def test_seen_ids_are_read_by_period(spark):
+    t1 = dt.datetime(2022, 6, 20)
+    june = dt.date(2022, 6, 1)
+    rows = [_line(1, "A1", 1.0, t1), _line(2, "A1", 1.0, t1, month=june), _line(3, "A1", 1.0, t1, month=None)]
+    root = scratch_path(spark, "test_seen_by_period")
+    merge_in_load_batches(spark, spark.createDataFrame(rows, SCHEMAS["spend_lines"]), root, MONTH_KEYS, period="year")
+    table = VersionedTotals(spark, root, MONTH_KEYS)
+    later = 10**9
+
+    def ids(periods):
+        return sorted(r[0] for r in table.seen_ids(below=later, periods=periods).select("line_id").collect())
+
+    assert ids([M]) == [1]
+    assert ids([june, None]) == [2, 3]
+    assert ids([]) == []
+    assert ids(None) == [1, 2, 3]
