@@ -96,3 +96,29 @@ def test_results_do_not_depend_on_the_partition_count(spark, sf001, name):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert runs[0]
     _same(runs[0], runs[1])
+
+
+def test_apportioned_spending_conserves_registered_practice_totals(spark, sf001):
+    """Each registered practice's spending is spread over its areas in full
+    (its shares sum to 1); a missing total counts as 0."""
+    from panelforge.functions.columns import trim_code
+
+    shares = jobs.registration_shares(spark, sf001)
+    assert shares.where(F.col("share").isNull()).count() == 0
+    registered = shares.select(trim_code("practice_code").alias("practice_code"), "year").distinct()
+    totals = spending.practice_year_totals(Tables(spark, sf001).spend_lines)
+    want = {
+        r["year"]: r["c"]
+        for r in totals.join(registered, ["practice_code", "year"])
+        .groupBy("year")
+        .agg(F.sum(F.coalesce("cost", F.lit(0.0))).alias("c"))
+        .collect()
+    }
+    got = {
+        r["year"]: r["c"]
+        for r in jobs.lsoa_spend_apportion(spark, sf001).groupBy("year").agg(F.sum("cost").alias("c")).collect()
+    }
+    assert want
+    for year, cost in want.items():
+        assert got[year] == pytest.approx(cost, rel=1e-9)
+    assert all(abs(c or 0.0) < 1e-9 for y, c in got.items() if y not in want)
