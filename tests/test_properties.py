@@ -122,3 +122,48 @@ def test_apportioned_spending_conserves_registered_practice_totals(spark, sf001)
     for year, cost in want.items():
         assert got[year] == pytest.approx(cost, rel=1e-9)
     assert all(abs(c or 0.0) < 1e-9 for y, c in got.items() if y not in want)
+
+
+def test_practice_year_totals_match_brute_force_on_random_lines(spark):
+    """Random lines (made up for the test): re-deliveries repeat exactly, codes
+    may be padded or NULL, costs may be NULL or negative, months fall on both
+    sides of every fiscal-year edge."""
+    import datetime as dt
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from panelforge.sources.tables import SCHEMAS
+
+    months = [None] + [dt.date(y, m, 1) for y in (2021, 2022, 2024, 2025) for m in (1, 3, 4, 6)]
+    line = st.tuples(
+        st.sampled_from(["A1", "A1 ", " B2", None]),
+        st.sampled_from(months),
+        st.one_of(st.none(), st.floats(-50, 500, allow_nan=False).map(lambda v: round(v, 2))),
+    )
+
+    def fiscal(m):
+        if m is None:
+            return None
+        y = m.year + (1 if m.month >= 4 else 0)
+        return y if 2022 <= y <= 2025 else None
+
+    @settings(max_examples=12, deadline=None)
+    @given(st.lists(line, min_size=1, max_size=12), st.lists(st.integers(0, 11), max_size=8))
+    def check(lines, repeats):
+        rows = [(i, p, "n", "00A", "0301011R0AAAAAA", m, c, 1.0, 2.0, 4, None) for i, (p, m, c) in enumerate(lines)]
+        rows += [rows[j] for j in repeats if j < len(rows)]
+        df = spark.createDataFrame(rows, SCHEMAS["spend_lines"])
+        got = {(r["practice_code"], r["year"]): r["cost"] for r in spending.practice_year_totals(df).collect()}
+        want: dict = {}
+        for i, (p, m, c) in enumerate(lines):
+            key = (None if p is None else p.strip(), fiscal(m))
+            want.setdefault(key, []).append(c)
+        want = {k: (None if any(v is None for v in vs) else sum(vs)) for k, vs in want.items()}
+        assert set(got) == set(want)
+        for k, v in want.items():
+            assert (got[k] is None) == (v is None)
+            if v is not None:
+                assert got[k] == pytest.approx(v, abs=1e-9)
+
+    check()
