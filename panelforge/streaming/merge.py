@@ -284,7 +284,8 @@ def append_unseen_lines(spark: SparkSession, lines: DataFrame, target: str) -> i
     if existing is None:
         new = cur
     else:
-        found = [r[0] for r in cur.select("year").distinct().collect()]
+        # the years of the raw months, without the de-duplication shuffle
+        found = [r[0] for r in lines.select(fiscal_year("month", 2022, 2025).alias("y")).distinct().collect()]
         dated = [y for y in found if y is not None]
         keep = F.col("year").isin(dated) if dated else F.lit(False)
         if len(dated) < len(found):
