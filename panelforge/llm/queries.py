@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelforge.llm import decontaminate, packing, quality_rules, unit_dedup
+from panelforge.llm import decontaminate, line_dedup, near_dedup, packing, quality_rules, unit_dedup
 from panelforge.sources.tables import table_path
 
 
@@ -39,3 +39,15 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "row.doc_id", F.col("n_words"), n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"), "spans", "items")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates of every document; the first document of each is kept."""
+    out = near_dedup.near_duplicates(_read(spark, folder, "documents"))
+    return out.withColumn("kept", F.col("component_id").eqNullSafe(F.col("doc_id")))
+
+
+def similar_lines_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the lines that nearly repeat an earlier one, and where these stood."""
+    out = line_dedup.remove_repeated_lines(_read(spark, folder, "documents"))
+    return out.select("row.doc_id", "row.text", F.size("removed").cast("long").alias("n_removed"), "removed")

@@ -141,3 +141,10 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     for i in range(size):
         total = total * np.uint64(_MULTIPLIER) + words[i:i + n]
     return mix(total)
+
+
+def sequence_hashes(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """A hash of each run ``values[first[i]:first[i + 1]]``, order included."""
+    total = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values * _power_table(_MULTIPLIER, len(values)), out=total[1:])
+    return mix((total[first[1:]] - total[first[:-1]]) * _power_table(_INVERSE, len(values) + 1)[first[:-1]])
