@@ -1,7 +1,8 @@
 """Removing lines that nearly repeat, across and within documents.
 
 Lines are normalised (case, digits and punctuation don't count) and each gets
-a 64-bit SimHash of its words.  Two lines are linked if their codes differ in
+a 64-bit SimHash of its words of four letters or more (short words are the
+same in most lines and would make strangers look alike).  Two lines are linked if their codes differ in
 at most three bits and their edit similarity is 0.8 or more.  Of each group of
 linked lines the earliest occurrence stays.
 
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelforge.llm.lines import remove_lines
-from panelforge.llm.words import ALPHANUMERIC, byte_table, scan_words, sequence_hashes, slices
+from panelforge.llm.words import ALPHANUMERIC, Words, byte_table, joined, mix, scan_words, sequence_hashes, slices
 from panelforge.operators.graph import connected_components
 from panelforge.session import scratch_path
 
@@ -59,21 +60,33 @@ def simhash(words: np.ndarray, first: np.ndarray) -> np.ndarray:
 _LINES = pa.schema([("doc_id", pa.int64()), ("line", pa.int32()), ("form", pa.int64()), ("code", pa.int64())])
 
 
+def line_codes(words: Words, bounds: np.ndarray) -> np.ndarray:
+    """SimHash of each line's longer words, or of all its words if none is longer."""
+    telling = words.ends - words.starts > 3
+    line = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    telling |= np.bincount(line[telling], minlength=len(bounds))[line] == 0
+    return simhash(words.hashes[telling], np.concatenate([[0], np.cumsum(telling)])[bounds])
+
+
+def _places(data: np.ndarray, text_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start of each line in ``data``, its text and its number in the text."""
+    starts = np.concatenate([[0], np.flatnonzero(data == 10) + 1])[:-1]
+    text = np.searchsorted(text_starts, starts, side="right") - 1
+    return starts, text, np.arange(len(starts)) - np.searchsorted(starts, text_starts)[text]
+
+
 def _scan(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         words = scan_words(batch.column("text"), _FOLDED)
-        ends = np.flatnonzero(words.data == 10)
-        starts = np.concatenate([[0], ends[:-1] + 1])
-        text = np.searchsorted(words.text_starts, starts, side="right") - 1
-        number = np.arange(len(starts)) - np.searchsorted(starts, words.text_starts)[text]
+        starts, text, number = _places(words.data, words.text_starts)
         first = np.searchsorted(words.starts, np.append(starts, len(words.data)))
         filled = np.diff(first) > 0
         bounds = np.append(first[:-1][filled], first[-1])
         long = np.diff(bounds) >= min_words
-        form, code = (f(words.hashes, bounds)[long].view(np.int64) for f in (sequence_hashes, simhash))
+        form, code = sequence_hashes(words.hashes, bounds)[long], line_codes(words, bounds)[long]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").take(pa.array(text[filled][long])), pa.array(number[filled][long], pa.int32()), pa.array(form), pa.array(code)],
-            schema=_LINES)
+            [batch.column("doc_id").take(pa.array(text[filled][long])), pa.array(number[filled][long], pa.int32()),
+             pa.array(form.view(np.int64)), pa.array(code.view(np.int64))], schema=_LINES)
 
 
 def near_codes(codes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -167,15 +180,46 @@ def _verify(table: pa.Table) -> pa.Table:
     return pa.table({"src": ids, "dst": ids[root]})
 
 
-def _pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The wanted lines of each text."""
+_FILTER_BITS = 26
+"""Size of the filter of wanted lines: 8 MB, however many lines there are."""
+
+
+def _filter_bits(doc: np.ndarray, line: np.ndarray) -> np.ndarray:
+    return mix(mix(doc.astype(np.uint64)) + line.astype(np.uint64)) & np.uint64((1 << _FILTER_BITS) - 1)
+
+
+def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = []
-        for text, wanted in zip(batch.column("text").to_pylist(), batch.column("wanted").to_pylist()):
-            lines = (text or "").split("\n")
-            rows += [{**w, "text": lines[w["line"]]} for w in wanted if w["line"] < len(lines)]
-        kind = pa.schema([("cluster", pa.int64()), ("node", pa.int64()), ("code", pa.int64()), ("blocks", pa.int32()), ("text", pa.string())])
-        yield pa.RecordBatch.from_pylist([{k: r[k] for k in kind.names} for r in rows], schema=kind)
+        bits = _filter_bits(batch.column("doc_id").to_numpy(), batch.column("line").to_numpy())
+        mask = np.uint64(1) << (bits & np.uint64(63))
+        yield pa.RecordBatch.from_arrays([pa.array((bits >> np.uint64(6)).view(np.int64)), pa.array(mask.view(np.int64))], names=["slot", "mask"])
+
+
+def _pick(batches: Iterator[pa.RecordBatch], marks: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The lines that the filter lets through: all wanted ones and a few others."""
+    for batch in slices(batches):
+        data, text_starts = joined(batch.column("text"))
+        starts, text, number = _places(data, text_starts)
+        ids = batch.column("doc_id").to_numpy()[text]
+        bits = _filter_bits(ids, number)
+        hit = np.flatnonzero(marks[(bits >> np.uint64(6)).astype(np.int64)] >> (bits & np.uint64(63)) & np.uint64(1))
+        ends = np.append(starts[1:], len(data)) - 1
+        lines = [data[a:b].tobytes().decode() for a, b in zip(starts[hit], ends[hit])]
+        yield pa.RecordBatch.from_arrays([pa.array(ids[hit]), pa.array(number[hit], pa.int32()), pa.array(lines, pa.string())], names=["_id", "_line", "text"])
+
+
+def _line_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Add the text of each line (``doc_id``, ``line``) of ``wanted``.
+
+    A filter of fixed size goes to every task, so that only wanted lines, not
+    whole documents, are shuffled for the join.
+    """
+    slots = wanted.select("doc_id", "line").mapInArrow(_mark, "slot long, mask long").groupBy("slot").agg(F.bit_or("mask").alias("mask")).toArrow()
+    marks = np.zeros(1 << _FILTER_BITS - 6, np.uint64)
+    marks[slots.column("slot").to_numpy()] = slots.column("mask").to_numpy().view(np.uint64)
+    sent = docs.sparkSession.sparkContext.broadcast(marks)
+    texts = docs.mapInArrow(lambda b: _pick(b, sent.value), "_id long, _line int, text string").dropDuplicates(["_id", "_line"])
+    return wanted.join(texts, (F.col("doc_id") == F.col("_id")) & (F.col("line") == F.col("_line")))
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -206,11 +250,8 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         "node", "code", "first", F.coalesce("component", "code").alias("cluster"))
     sizes = (placed.groupBy(F.col("cluster").alias("_cluster")).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
              .select("_cluster", F.ceil(F.col("n") / BLOCK_LINES).cast("int").alias("blocks")))
-    wanted = (placed.join(sizes, F.col("cluster") == F.col("_cluster"))
-              .groupBy(F.col("first.doc_id").alias("_id"))
-              .agg(F.collect_list(F.struct("first.line", "cluster", "node", "code", "blocks")).alias("wanted")))
-    texts = docs.join(wanted, F.col("doc_id") == F.col("_id")).select("text", "wanted").mapInArrow(
-        _pick, "cluster long, node long, code long, blocks int, text string")
+    wanted = stored(placed.join(sizes, F.col("cluster") == F.col("_cluster")).select("first.*", "cluster", "node", "code", "blocks"), "candidates")
+    texts = _line_texts(docs, wanted)
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
         F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: i != F.col("own")))

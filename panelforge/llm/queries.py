@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelforge.llm import decontaminate, line_dedup, near_dedup, packing, quality_rules, unit_dedup
+from panelforge.llm import backoff_lm, chat, decontaminate, html_extract, line_dedup, nb_svm, near_dedup, packing, quality_rules, unit_dedup
 from panelforge.sources.tables import table_path
 
 
@@ -51,3 +51,27 @@ def similar_lines_removed(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the lines that nearly repeat an earlier one, and where these stood."""
     out = line_dedup.remove_repeated_lines(_read(spark, folder, "documents"))
     return out.select("row.doc_id", "row.text", F.size("removed").cast("long").alias("n_removed"), "removed")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    out = html_extract.extract_text(_read(spark, folder, "pages"))
+    return out.select("row.page_id", "row.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Expand conversations into training examples and say what these hold."""
+    return chat.read_back(chat.examples(conversations))
+
+
+def document_predictability(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the word pairs of all documents predict each document."""
+    return backoff_lm.score(_read(spark, folder, "documents"))
+
+
+def predicted_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality scores of all documents; a fifth of the labels, chosen by id, is never learned from."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = _read(spark, folder, "documents").select("doc_id", "text")
+    out = nb_svm.score(docs, nb_svm.fit(docs, _read(spark, folder, "labels").where(~held_out)))
+    return out.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

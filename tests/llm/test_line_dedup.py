@@ -44,8 +44,8 @@ def expected(texts):
         for n, line in enumerate((text or "").split("\n")):
             plain = d.normal(line)
             if len(plain.split()) >= d.MIN_WORDS:
-                words = scan_words(pa.array([plain])).hashes
-                lines.append((i, n, plain, int(d.simhash(words, np.array([0, len(words)]))[0])))
+                words = scan_words(pa.array([plain]))
+                lines.append((i, n, plain, int(d.line_codes(words, np.array([0, len(words.hashes)]))[0])))
     group = list(range(len(lines)))
     for i, (_, _, a, x) in enumerate(lines):
         for j, (_, _, b, y) in enumerate(lines[:i]):
