@@ -70,7 +70,8 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
     without = lambda pattern: F.coalesce(F.length(F.regexp_replace(text, pattern, "")), F.lit(0))
     stop = F.filter("_w", lambda w: F.lower(w).isin(*STOP_WORDS))
     long = lambda c: c.cast("long")
-    return df.withColumn("_m", F.struct(
+    # Exploding one struct keeps Spark from copying these expressions into a filter on them.
+    return df.withColumn("_m", F.explode(F.array(F.struct(
         long(F.size("_w")).alias("n_words"),
         long(without(WHITE_SPACE)).alias("word_chars"),
         long(whole - without(SYMBOLS)).alias("n_symbols"),
@@ -78,7 +79,7 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
         long(F.size("_lines") - F.size(F.array_distinct("_lines"))).alias("n_dup_lines"),
         long(F.when(F.col("_at").isNull(), 0).otherwise(F.size(covered))).alias("n_repeat_words"),
         long(F.size(stop)).alias("n_stop_words"),
-    )).drop("_w", "_runs", "_sorted", "_at", "_lines")
+    )))).drop("_w", "_runs", "_sorted", "_at", "_lines")
 
 
 def verdict(rules: tuple[Rule, ...] = RULES) -> Column:
