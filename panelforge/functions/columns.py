@@ -41,10 +41,14 @@ def finite(col: ColumnOrName) -> Column:
     return F.when(F.isnan(c) | (F.abs(c) == F.lit(float("inf"))), F.lit(None).cast("double")).otherwise(c)
 
 
+#: Digits with an optional sign, point and exponent; Spark's cast would also take "12d" or "3f".
+NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
 def to_number(col: ColumnOrName) -> Column:
     """Parse text as a number after removing thousands commas; bad text is NULL."""
-    c = _c(col)
-    return finite(F.regexp_replace(F.trim(c.cast("string")), ",", "").try_cast("double"))
+    plain = F.regexp_replace(F.trim(_c(col).cast("string")), ",", "")
+    return finite(F.when(plain.rlike(NUMBER), plain).try_cast("double"))
 
 
 def sentinel_to_zero(col: ColumnOrName, sentinel: str = "-") -> Column:

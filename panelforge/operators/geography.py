@@ -58,7 +58,7 @@ def lookup_disagreements(area_lookup: DataFrame, hierarchy: DataFrame) -> DataFr
     )
 
 
-def code_succession_closure(code_changes: DataFrame, max_rounds: int = 64) -> DataFrame:
+def code_succession_closure(code_changes: DataFrame) -> DataFrame:
     """Resolve chains of code changes to the codes finally in force.
 
     Breadth-first search over (geo_level, origin, current) paths, one
@@ -82,7 +82,7 @@ def code_succession_closure(code_changes: DataFrame, max_rounds: int = 64) -> Da
     frontier = materialize(frontier)
     visited = frontier
     results = []
-    for _ in range(max_rounds):
+    while True:
         finals = frontier.join(has_out, ["geo_level", "cur"], "left_anti").select(
             "geo_level", F.col("origin").alias("old_code"), F.col("cur").alias("final_code")
         )
@@ -95,8 +95,6 @@ def code_succession_closure(code_changes: DataFrame, max_rounds: int = 64) -> Da
             break
         visited = materialize(visited.unionByName(nxt))
         frontier = nxt
-    else:
-        raise RuntimeError("code chains longer than max_rounds")
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)

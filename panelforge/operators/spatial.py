@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from panelforge.functions.distributions import normal_upper
+from panelforge.operators import graph
 from panelforge.session import materialize
 
 
@@ -82,37 +83,16 @@ def row_standardised(edges: DataFrame) -> DataFrame:
     return edges.join(deg, "src").select("src", "dst", (F.lit(1.0) / F.col("_deg")).alias("w"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "msoa21cd", max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "msoa21cd") -> DataFrame:
     """Label each node with the smallest node id reachable from it, and the component size.
 
-    Label propagation with pointer jumping: each round takes the minimum
-    label over a node's neighbours, then replaces every label by its own
-    label's label.  Each round is checkpointed; the loop ends when no label
-    changes.  Isolated nodes keep themselves.
+    Isolated nodes keep themselves.
     """
-    labels = materialize(nodes.select(F.col(node).alias("v")).distinct().withColumn("label", F.col("v")))
-    e = edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-    e = materialize(e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
-    for _ in range(max_rounds):
-        nb = e.join(labels.withColumnRenamed("v", "b"), "b").groupBy("a").agg(F.min("label").alias("_nl"))
-        step = labels.join(nb.withColumnRenamed("a", "v"), "v", "left").select(
-            "v", F.least("label", F.coalesce("_nl", "label")).alias("label")
-        )
-        parent = step.select(F.col("v").alias("label"), F.col("label").alias("_pl"))
-        jumped = step.join(parent, "label", "left").select("v", F.least("label", F.coalesce("_pl", "label")).alias("label"))
-        jumped = materialize(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "v").where(
-            F.col("label") != F.col("_old")
-        )
-        labels = jumped
-        if changed.isEmpty():
-            break
-    else:
-        raise RuntimeError("components did not converge")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(
-        F.col("v").alias(node), F.col("label").alias("component"), "size"
-    )
+    found = graph.connected_components(edges).withColumnRenamed("node", "_node")
+    labels = nodes.select(node).distinct().join(found, F.col(node) == F.col("_node"), "left").select(
+        node, F.coalesce("component", node).alias("component"))
+    sizes = labels.groupBy(F.col("component").alias("_component")).agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, F.col("component") == F.col("_component")).select(node, "component", "size")
 
 
 def spatial_lag(values: DataFrame, edges: DataFrame, area: str = "msoa_code", by: str = "year") -> DataFrame:
@@ -190,7 +170,7 @@ def morans_i(values: DataFrame, edges: DataFrame, area: str = "msoa_code", by: s
     out = j.select(
         by,
         F.col("areas").cast("long").alias("areas"),
-        F.when((n > 3) & (F.col("m2") > 0), I).alias("moran_i"),
+        F.when(F.col("m2") > 0, I).alias("moran_i"),
         F.when(n > 1, E).alias("expectation"),
         F.when(n > 3, var).alias("variance"),
     )

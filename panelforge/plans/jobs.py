@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from panelforge.functions.columns import ratio, trim_code
 from panelforge.operators import apportion, geography, models, profile, quality, spatial, spending
 from panelforge.operators.smoking import practice_prevalence
-from panelforge.plans.panel import Study, shared_panel
+from panelforge.plans.panel import Study, stored_panel
 from panelforge.session import materialize, scratch_path
 from panelforge.sources import files, sinks
 from panelforge.sources.tables import Tables
@@ -306,7 +306,7 @@ def panel_csv_round_trip(spark: SparkSession, base: str, csv_path: str | None =
 
 
 def _panel(spark: SparkSession, base: str) -> DataFrame:
-    return shared_panel(spark, base)
+    return stored_panel(spark, base)
 
 
 def panel_duplicate_keys(spark: SparkSession, base: str) -> DataFrame:
@@ -588,14 +588,11 @@ def residual_map_table(spark: SparkSession, base: str) -> DataFrame:
 def practice_month_spend_upsert(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Merge lines into monthly totals per practice and drug code, one load year at a time.
 
-    The merge runs twice over the same input to show it is idempotent: the
-    second pass finds every load period committed and changes nothing.  The
-    commit log records the last ``loaded_at`` merged.
+    Merging the same lines again changes nothing.  The commit log records the last ``loaded_at`` merged.
     """
     from panelforge.streaming.merge import MONTH_KEYS, merge_in_load_batches, skip_null_view
 
     root = root or scratch_path(spark, "practice_month_totals")
     lines = Tables(spark, base).spend_lines
-    merge_in_load_batches(spark, lines, root, MONTH_KEYS, period="year")
     table = merge_in_load_batches(spark, lines, root, MONTH_KEYS, period="year")
     return skip_null_view(table.totals(), MONTH_KEYS)

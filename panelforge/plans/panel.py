@@ -9,7 +9,6 @@ Spark's exchange reuse avoids recomputing a subtree used twice in one plan.
 
 from __future__ import annotations
 
-import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,13 +18,7 @@ from panelforge.functions.columns import ratio
 from panelforge.operators import apportion, geography, spending
 from panelforge.operators.smoking import practice_prevalence
 from panelforge.session import materialize
-from panelforge.sources.tables import Tables, read_table
-
-# The input tables the panel is built from.
-PANEL_INPUTS = (
-    "spend_lines", "registrations", "smoking_register", "area_lookup", "code_changes",
-    "energy_ratings", "housing_age", "population", "air_quality", "price_index",
-)
+from panelforge.sources.tables import Tables
 
 PANEL_COLUMNS = (
     "msoa_code", "la_code", "year", "msoa_name", "epc_prop_c", "perc_pre_1919",
@@ -179,28 +172,11 @@ class Study:
         return build_panel(self.covariates, self.msoa_smoking, self.msoa_spend, self.prices, self.years)
 
 
-_SHARED_PANELS: dict[tuple, DataFrame] = {}
-
-
-def shared_panel(spark: SparkSession, base: str, years: tuple[int, int] = (2022, 2025)) -> DataFrame:
-    """The panel of ``base``, checkpointed once per application and set of input files.
+def stored_panel(spark: SparkSession, base: str, years: tuple[int, int] = (2022, 2025)) -> DataFrame:
+    """The panel of the tables now in ``base``, built once and checkpointed.
 
-    Building the panel scans every spending line, while the panel itself has
-    one row per area and year.  The profile, model and spatial jobs of one
-    application therefore share a single reliable checkpoint of it instead of
-    each scanning the spending table again.  The copy is keyed by the files of
-    every input table (listed as any scan lists them), so new or rewritten
-    input files (a rewrite by Spark gives new file names) build a new copy;
-    the key holds a digest of the file names.
+    Building it scans every spending line, while the panel itself has one row
+    per area and year, so a job that reads it several times reads this copy.
+    Each call builds anew: inputs that changed since are never missed.
     """
-    digest = hashlib.sha256()
-    for name in PANEL_INPUTS:
-        digest.update(name.encode())
-        for path in sorted(read_table(spark, base, name).inputFiles()):
-            digest.update(b"\0" + path.encode())
-    key = (spark.sparkContext.applicationId, years, digest.hexdigest())
-    panel = _SHARED_PANELS.get(key)
-    if panel is None:
-        panel = materialize(Study(spark, base, years).panel)
-        _SHARED_PANELS[key] = panel
-    return panel
+    return materialize(Study(spark, base, years).panel)

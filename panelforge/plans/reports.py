@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from panelforge.operators import models, profile, spatial, spending
 from panelforge.plans import jobs
-from panelforge.plans.panel import Study, shared_panel
+from panelforge.plans.panel import Study, stored_panel
 from panelforge.session import materialize, scratch_path
 from panelforge.sources import sinks
 from panelforge.sources.tables import Tables
@@ -62,7 +62,7 @@ def profile_panel(panel: DataFrame) -> DataFrame:
 
 def panel_profile_report(spark: SparkSession, base: str) -> DataFrame:
     """Profile the panel once: balance, missing values, spread, summaries and bins."""
-    return profile_panel(shared_panel(spark, base))
+    return profile_panel(stored_panel(spark, base))
 
 
 def _coef_long(spark: SparkSession, section: str, fit: models.Fit) -> DataFrame:
@@ -135,7 +135,7 @@ def estimate_panel(spark: SparkSession, panel: DataFrame, edges: DataFrame, boun
 
 def panel_estimates_report(spark: SparkSession, base: str) -> DataFrame:
     """Run the whole estimation pass in one job and return it as one long table."""
-    panel = shared_panel(spark, base)
+    panel = stored_panel(spark, base)
     t = Tables(spark, base)
     edges = materialize(spatial.queen_neighbours(spatial.boundary_vertices(t.boundaries)))
     ids = t.boundaries.select(F.col("msoa21cd").alias("msoa_code")).distinct()

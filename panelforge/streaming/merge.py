@@ -125,6 +125,18 @@ class VersionedTotals:
             return None
         return log.agg(F.max("last_loaded_at")).first()[0]
 
+    def unseen(self, lines: DataFrame, below: int) -> DataFrame:
+        """The lines whose ids no version before ``below`` has merged."""
+        p = self.period
+        periods = None if p is None else [r[0] for r in lines.select(p).distinct().collect()]
+        seen = self.seen_ids(below=below, periods=periods)
+        if seen is None:
+            return lines
+        if p is None:
+            return lines.join(seen, "line_id", "left_anti")
+        s = seen.select(F.col("line_id").alias("_sid"), F.col(p).alias("_sp"))
+        return lines.join(s, (F.col("line_id") == F.col("_sid")) & F.col(p).eqNullSafe(F.col("_sp")), "left_anti")
+
     def merge(self, lines: DataFrame, version: int) -> bool:
         """Merge keyed lines (already projected to keys + measures) as ``version``.
 
@@ -132,16 +144,9 @@ class VersionedTotals:
         """
         if version in self.committed():
             return False
-        batch = lines.distinct()
         p = self.period
-        periods = None if p is None else [r[0] for r in lines.select(p).distinct().collect()]
-        seen = self.seen_ids(below=version, periods=periods)
-        if seen is not None and p is not None:
-            s = seen.select(F.col("line_id").alias("_sid"), F.col(p).alias("_sp"))
-            match = (F.col("line_id") == F.col("_sid")) & F.col(p).eqNullSafe(F.col("_sp"))
-            batch = batch.join(s, match, "left_anti")
-        elif seen is not None:
-            batch = batch.join(seen, "line_id", "left_anti")
+        once = [c for c in lines.columns if c != "loaded_at"]
+        batch = self.unseen(lines.groupBy(*once).agg(F.max("loaded_at").alias("loaded_at")), below=version)
         batch = materialize(batch)
         delta = batch.groupBy(*self.keys).agg(
             F.count(F.lit(1)).alias("lines"),
@@ -239,35 +244,20 @@ def merge_in_load_batches(
 ) -> VersionedTotals:
     """Merge lines into the totals at ``root`` one load period at a time, in load order.
 
-    Periods (``'year'`` or ``'month'`` of ``loaded_at``) newer than the last
-    merged one become new versions, numbered ``yyyyMM * 100``; earlier
-    periods were merged already, and their line ids are ignored anyway, so
-    re-running is harmless.  Lines without a load time are merged after the
-    dated ones as a sub-version (``+ 1 .. + 99``) of the newest version, and
-    only when some of their line ids are new, so a re-run adds no version.
+    What is merged depends on the line ids alone: every line not seen before
+    is added, whenever it was loaded, so a later delivery may hold new lines
+    of a period that was merged already.  The new lines of each load period
+    (``'year'`` or ``'month'`` of ``loaded_at``, those without a load time
+    last) become the next version.  Merging the same lines again adds none.
     """
     table = VersionedTotals(spark, root, keys)
     keyed = (monthly_keyed if tuple(keys) == MONTH_KEYS else yearly_keyed)(lines)
     trunc = F.date_trunc(period, F.col("loaded_at").cast("timestamp"))
     keyed = keyed.withColumn("_period", F.date_format(trunc, "yyyyMM").cast("int"))
-    found = [r[0] for r in keyed.select("_period").distinct().collect()]
-    periods = sorted(p for p in found if p is not None)
-    done = set(table.committed())
-    for p in periods:
-        if p * 100 in done:
-            continue
-        table.merge(keyed.where(F.col("_period") == p).drop("_period"), p * 100)
-    if None in found:
-        undated = keyed.where(F.col("_period").isNull()).drop("_period")
-        latest = table.latest()
-        seen = table.seen_ids(below=latest + 1) if latest is not None else None
-        fresh = undated if seen is None else undated.join(seen.select("line_id"), "line_id", "left_anti")
-        if not fresh.isEmpty():
-            base = (latest // 100 * 100) if latest is not None else 0
-            free = [v for v in range(base + 1, base + 100) if v not in set(table.committed())]
-            if not free:
-                raise RuntimeError("no free sub-version left for lines without a load time")
-            table.merge(undated, free[0])
+    version = (table.latest() or 0) + 1
+    found = [r[0] for r in table.unseen(keyed, below=version).select("_period").distinct().collect()]
+    for i, p in enumerate(sorted(found, key=lambda p: (p is None, p))):
+        table.merge(keyed.where(F.col("_period").eqNullSafe(F.lit(p))).drop("_period"), version + i)
     return table
 
 

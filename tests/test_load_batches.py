@@ -59,7 +59,7 @@ def test_undated_and_redelivered_lines_count_once(spark):
     )
 
 
-def test_late_undated_lines_get_a_new_sub_version(spark):
+def test_late_undated_lines_get_a_new_version(spark):
     t1 = dt.datetime(2022, 6, 20)
     root = scratch_path(spark, "test_upsert_late")
     first = spark.createDataFrame([_line(1, "A1", 1.0, t1)], SCHEMAS["spend_lines"])
@@ -68,7 +68,7 @@ def test_late_undated_lines_get_a_new_sub_version(spark):
     merge_in_load_batches(spark, more, root, MONTH_KEYS, period="year")
     merge_in_load_batches(spark, more, root, MONTH_KEYS, period="year")
     assert _rows(spark, root) == [("A1", M, "0301011R0AAAAAA", 2, 3.0)]
-    assert sorted(r[0] for r in spark.read.parquet(f"{root}/_log").select("version").collect()) == [20220100, 20220101]
+    assert sorted(r[0] for r in spark.read.parquet(f"{root}/_log").select("version").collect()) == [1, 2]
 
 
 def test_seen_ids_are_read_by_period(spark):
@@ -87,3 +87,20 @@ def test_seen_ids_are_read_by_period(spark):
     assert ids([june, None]) == [2, 3]
     assert ids([]) == []
     assert ids(None) == [1, 2, 3]
+
+
+def test_later_deliveries_lose_nothing(spark):
+    old, early, late = dt.datetime(2021, 3, 1), dt.datetime(2022, 6, 20), dt.datetime(2022, 11, 2)
+    root = scratch_path(spark, "test_later_deliveries")
+
+    def deliver(*rows):
+        merge_in_load_batches(spark, spark.createDataFrame(list(rows), SCHEMAS["spend_lines"]), root, MONTH_KEYS)
+        return [r[3:] for r in _rows(spark, root)]
+
+    assert deliver(_line(1, "A1", 10.0, early)) == [(1, 10.0)]
+    assert deliver(_line(1, "A1", 10.0, early), _line(2, "A1", 5.0, late)) == [(2, 15.0)]  # the same load year
+    assert deliver(_line(3, "A1", 1.0, old)) == [(3, 16.0)]  # an earlier load year
+    assert deliver(_line(4, "A1", 2.0, early), _line(4, "A1", 2.0, late)) == [(4, 18.0)]  # copies with two load times
+    versions = spark.read.parquet(f"{root}/_log").count()
+    assert deliver(_line(4, "A1", 2.0, late), _line(2, "A1", 5.0, late)) == [(4, 18.0)]
+    assert spark.read.parquet(f"{root}/_log").count() == versions

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import numpy as np
 import pytest
@@ -307,13 +308,32 @@ def test_other_than_drops_the_unit_and_null_keys(spark):
     assert [r["v"] for r in df.where(C.other_than("msoa_code", "E02000001")).collect()] == [2]
 
 
-def test_panel_is_shared_per_input_files(spark, sf001, odd):
-    from panelforge.plans.panel import Study, shared_panel
+def test_panel_follows_rewritten_inputs(spark, sf001, tmp_path):
+    from panelforge.plans import jobs
 
-    first = shared_panel(spark, sf001)
-    assert shared_panel(spark, sf001) is first
-    assert shared_panel(spark, odd) is not first
-    fresh = Study(spark, sf001).panel
-    assert first.count() == fresh.count()
-    assert first.exceptAll(fresh).count() == 0
-    assert fresh.exceptAll(first).count() == 0
+    for name in os.listdir(sf001):
+        if name != "price_index.parquet":
+            os.symlink(os.path.join(sf001, name), tmp_path / name)
+    prices = spark.read.parquet(os.path.join(sf001, "price_index.parquet")).toPandas()
+    total = []
+    for factor in (1, 2):
+        changed = prices.copy()
+        changed.loc[changed.index[:-1], "deflator"] *= factor
+        changed.to_parquet(tmp_path / "price_index.parquet")
+        spark.catalog.refreshByPath(str(tmp_path))
+        total.append(jobs._panel(spark, str(tmp_path)).agg(F.sum("msoa_cost_real")).first()[0])
+    assert total[0] and total[1] and total[0] != pytest.approx(total[1])
+
+
+@pytest.mark.parametrize("text,value", [("12d", None), ("3f", None), ("NaN", None), ("1,234.5", 1234.5), (" -2e3 ", -2000.0), (".5", 0.5), ("7.", 7.0), ("", None)])
+def test_only_numbers_are_read_as_numbers(spark, text, value):
+    assert spark.createDataFrame([(text,)], "t string").select(C.to_number("t")).first()[0] == value
+
+
+def test_long_chains_resolve(spark):
+    from panelforge.operators import geography, spatial
+
+    name = lambda i: f"E{(i * 2 if i < 200 else (i - 200) * 2 + 1):05d}"  # ids in two ascending runs
+    nodes = spark.createDataFrame([(name(i),) for i in range(400)], "msoa21cd string")
+    edges = spark.createDataFrame([(name(i), name(i + 1)) for i in range(399)], "src string, dst string")
+    assert {tuple(r) for r in spatial.connected_components(nodes, edges).select("component", "size").collect()} == {("E00000", 400)}
