@@ -8,6 +8,9 @@ once per statistic.  Results are returned as one long table
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -145,19 +148,29 @@ def panel_estimates_report(spark: SparkSession, base: str) -> DataFrame:
 # -- the whole study, restartable ----------------------------------------------------------
 
 
-def _done(spark: SparkSession, path: str) -> bool:
+def finished(spark: SparkSession, out: str, name: str, write: Callable[[str], None]) -> str:
+    """The folder that holds stage ``name``, written now unless an earlier run finished it.
+
+    Every attempt writes to a folder of its own, and its path is recorded only
+    afterwards: what a stopped run left half written is never read and never
+    in the way.
+    """
+    log = f"{out}/finished/{name}"
     try:
-        spark.read.parquet(path).limit(1).collect()
-        return True
+        row = spark.read.schema("path string").parquet(log).first()
     except AnalysisException:
-        return False
+        row = None
+    if row:
+        return row["path"]
+    path = f"{out}/{name}-{uuid.uuid4().hex[:12]}"
+    write(path)
+    spark.createDataFrame([(path,)], "path string").write.mode("append").parquet(log)
+    return path
 
 
 def _stage(spark: SparkSession, out: str, name: str, build, partition_by=(), manifest=None) -> DataFrame:
-    """Write stage ``name`` unless a committed copy exists; return the stored table."""
-    path = f"{out}/{name}"
-    if not _done(spark, path):
-        sinks.write_table(build(), path, partition_by)
+    """Write stage ``name`` unless a finished copy exists; return the stored table."""
+    path = finished(spark, out, name, lambda path: sinks.write_table(build(), path, partition_by))
     df = spark.read.parquet(path)
     if manifest is not None:
         manifest.append((name, path))
@@ -168,9 +181,8 @@ def study_end_to_end(spark: SparkSession, base: str, out: str | None = None) ->
     """Run the study from raw tables to panel, estimates and map tables.
 
     Every stage writes its table under ``out`` and the next stage reads that
-    table, so lineage never spans more than one stage.  Stages whose table
-    is already committed (Spark writes the folder atomically on success)
-    are skipped, so a run stopped part way restarts where it stopped.
+    table, so lineage never spans more than one stage.  Stages that an
+    earlier run with the same ``out`` finished are skipped, so a run stopped part way restarts where it stopped.
     Returns a manifest of (stage, path, rows).
     """
     out = (out or scratch_path(spark, "study")).rstrip("/")
@@ -190,9 +202,7 @@ def study_end_to_end(spark: SparkSession, base: str, out: str | None = None) ->
     st.msoa_smoking = _stage(spark, out, "msoa_smoking", lambda: st.msoa_smoking, (), manifest)
     st.covariates = _stage(spark, out, "area_covariates", lambda: st.covariates, (), manifest)
     panel = _stage(spark, out, "msoa_panel", lambda: st.panel, (), manifest)
-    csv_path = f"{out}/msoa_panel_csv"
-    if not _done_csv(spark, csv_path):
-        sinks.csv_sink(panel, csv_path, order_by=["msoa_code", "year"])
+    csv_path = finished(spark, out, "msoa_panel_csv", lambda path: sinks.csv_sink(panel, path, order_by=["msoa_code", "year"]))
     manifest.append(("msoa_panel_csv", csv_path))
     edges = _stage(
         spark, out, "queen_neighbours",
@@ -219,11 +229,3 @@ def study_end_to_end(spark: SparkSession, base: str, out: str | None = None) ->
     rows = [(name, path, spark.read.parquet(path).count() if not name.endswith("_csv") else None)
             for name, path in manifest]
     return spark.createDataFrame(rows, "stage string, path string, rows bigint")
-
-
-def _done_csv(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.option("header", True).csv(path).limit(1).collect()
-        return True
-    except AnalysisException:
-        return False
