@@ -3,8 +3,12 @@
 The score of a word after another is the share of that pair among all pairs
 with the same first word.  A pair that occurs only once in all documents is
 left out of the table; its word then scores 0.4 times its own share of all
-words.  Counts cover all documents; pairs and words are 64-bit hashes, so the
-tables are partitioned by hash.
+words.  Counts cover all documents; words are 64-bit hashes, so the tables are
+partitioned by hash.
+
+The pairs of all texts are shuffled once.  Each task first gathers the
+documents of a pair for some megabytes of text, so a pair that nearly every
+document holds becomes one row for each such slice, not one for each document.
 """
 
 from __future__ import annotations
@@ -13,34 +17,53 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelforge.llm.words import ALPHANUMERIC, mix, scan_words, slices
+from panelforge.llm.words import ALPHANUMERIC, Words, scan_words, slices
+from panelforge.session import scratch_path
 
 BACKOFF = 0.4
 MIN_PAIRS = 2
+SLICE_BYTES = 16 << 20
+"""Text whose pairs are gathered at once."""
+SENT_WORDS = 1 << 20
+"""Largest table of words, in rows of three numbers, that is sent to all tasks."""
 
 _FIRST = np.uint64(0)
 """Stands before the first word of a text."""
 
 
+def _before(words: Words) -> np.ndarray:
+    """The word before each word."""
+    out = np.append(_FIRST, words.hashes[:-1])[: len(words.hashes)]
+    out[words.first[:-1][np.diff(words.first) > 0]] = _FIRST
+    return out
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each word occurs, and how often as the first of a pair."""
+    for batch in slices(batches, limit=SLICE_BYTES):
+        words = scan_words(batch.column("text"), ALPHANUMERIC)
+        known, at = np.unique(np.concatenate([words.hashes, _before(words)]), return_inverse=True)
+        n = len(words.hashes)
+        counts = [np.bincount(part, minlength=len(known)) for part in (at[:n], at[n:])]
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (known.view(np.int64), *counts)], names=["word", "n_word", "n_start"])
+
+
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct word pairs of each text and how often they occur in it."""
-    for batch in slices(batches):
+    """The distinct word pairs of a slice of texts, in order, with the document of each occurrence."""
+    for batch in slices(batches, limit=SLICE_BYTES):
         words = scan_words(batch.column("text"), ALPHANUMERIC)
-        ids, doc, before, word, n = batch.column("doc_id"), [], [], [], []
-        for i, (a, b) in enumerate(zip(words.first, words.first[1:])):
-            own = words.hashes[a:b]
-            previous = np.append(_FIRST, own[:-1])[: len(own)]
-            _, at, count = np.unique(mix(previous) + own, return_index=True, return_counts=True)
-            doc.append(np.full(len(at), i))
-            before.append(previous[at])
-            word.append(own[at])
-            n.append(count)
-        yield pa.RecordBatch.from_arrays(
-            [ids.take(pa.array(np.concatenate(doc))), *(pa.array(np.concatenate(x).view(np.int64)) for x in (before, word, n))],
-            names=["doc_id", "before", "word", "n"])
+        known, at = np.unique(np.concatenate([_before(words), words.hashes]), return_inverse=True)
+        pair = at[: len(words.hashes)] * len(known) + at[len(words.hashes):]
+        order = np.argsort(pair, kind="stable")
+        pair = pair[order]
+        first = np.flatnonzero(np.diff(pair, prepend=-1))
+        doc = np.repeat(np.arange(batch.num_rows), np.diff(words.first))[order]
+        docs = pa.ListArray.from_arrays(pa.array(np.append(first, len(pair)), pa.int32()), batch.column("doc_id").take(pa.array(doc)))
+        sides = np.divmod(pair[first], max(len(known), 1))
+        yield pa.RecordBatch.from_arrays([*(pa.array(known[x].view(np.int64)) for x in sides), docs], names=["before", "word", "docs"])
 
 
 def score(docs: DataFrame) -> DataFrame:
@@ -49,19 +72,32 @@ def score(docs: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``n_words`` and ``log_score``; a text without words
     has 0 words and a NULL score.  Rows that repeat a ``doc_id`` are scored as
     one document; so are all rows without one.
+
+    A pair in the table needs the count of its first word, any other pair that
+    of its second, so one join serves both.  Words that occur once are left
+    out of the joined table, since a missing count can only be 1.  The table is
+    sent to all tasks if it has at most ``SENT_WORDS`` rows, and shuffled
+    otherwise.
     """
+    spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    pairs = docs.mapInArrow(_pairs, "doc_id long, before long, word long, n long")
-    words = pairs.groupBy(F.col("word").alias("_word")).agg(F.sum("n").alias("n_word"))
-    total = F.lit(words.agg(F.sum("n_word")).first()[0] or 1)
-    starts = pairs.groupBy(F.col("before").alias("_start")).agg(F.sum("n").alias("n_start"))
-    known = (pairs.groupBy(F.col("before").alias("_before"), F.col("word").alias("_next")).agg(F.sum("n").alias("n_pair"))
-             .where(F.col("n_pair") >= MIN_PAIRS).join(starts, F.col("_before") == F.col("_start"))
-             .select("_before", "_next", F.log(F.col("n_pair") / F.col("n_start")).alias("pair_score")))
-    alone = words.select("_word", F.log(BACKOFF * F.col("n_word") / total).alias("word_score"))
-    scored = (pairs.join(known, (F.col("before") == F.col("_before")) & (F.col("word") == F.col("_next")), "left")
-              .join(alone, F.col("word") == F.col("_word")))
-    found = scored.groupBy(F.col("doc_id").alias("_id")).agg(
-        F.sum("n").alias("n_words"), F.sum(F.col("n") * F.coalesce("pair_score", "word_score")).alias("log_score"))
+    path = scratch_path(spark, "words")
+    (docs.mapInArrow(_count_words, "word long, n_word long, n_start long")
+     .groupBy("word").agg(F.sum("n_word").alias("n_word"), F.sum("n_start").alias("n_start")).write.parquet(path))
+    words = spark.read.parquet(path)
+    repeated = (F.col("n_word") > 1) | (F.col("n_start") > 1)
+    size = words.agg(F.sum("n_word").alias("total"), F.count_if(repeated).alias("repeated")).first()
+    counts = words.where(repeated).select(F.col("word").alias("_word"), "n_word", "n_start")
+    if size["repeated"] <= SENT_WORDS:
+        counts = F.broadcast(counts)
+
+    n_pair = F.sum(F.size("docs")).over(Window.partitionBy("before", "word"))
+    in_table = F.col("n_pair") >= MIN_PAIRS
+    pairs = docs.mapInArrow(_pairs, "before long, word long, docs array<long>").withColumn("n_pair", n_pair).select(
+        F.when(in_table, F.col("before")).otherwise(F.col("word")).alias("key"), "n_pair", "docs")
+    pair_score = F.when(in_table, F.log(F.col("n_pair") / F.col("n_start"))).otherwise(
+        F.log(BACKOFF * F.coalesce("n_word", F.lit(1)) / F.lit(size["total"] or 1)))
+    scored = pairs.join(counts, F.col("key") == F.col("_word"), "left").select(pair_score.alias("score"), F.explode("docs").alias("_id"))
+    found = scored.groupBy("_id").agg(F.count(F.lit(1)).alias("n_words"), F.avg("score").alias("log_score"))
     return docs.select("doc_id").distinct().join(found, F.col("doc_id").eqNullSafe(F.col("_id")), "left").select(
-        "doc_id", F.coalesce("n_words", F.lit(0)).alias("n_words"), (F.col("log_score") / F.col("n_words")).alias("log_score"))
+        "doc_id", F.coalesce("n_words", F.lit(0)).alias("n_words"), "log_score")
