@@ -56,6 +56,30 @@ def within_variation(df: DataFrame, value: str, unit: str = "msoa_code") -> Data
     )
 
 
+def within_variation_summary(
+    df: DataFrame, value: str, excluded: Sequence[str] = (), threshold: float = 0.01, unit: str = "msoa_code"
+) -> DataFrame:
+    """How the spread of ``value`` within units is distributed over the units.
+
+    One row for the units' standard deviations (``sd``) and one for their
+    ranges, without the ``excluded`` units.  ``share_below`` is the share of
+    standard deviations below ``threshold``.
+    """
+    kept = df.where(F.coalesce(~F.col(unit).isin(*excluded), F.lit(True))) if excluded else df
+    spread = within_variation(kept, value, unit)
+
+    def summary(measure: str):
+        v = F.col(measure)
+        quartile = lambda p: F.percentile(v, F.lit(p))
+        below = F.avg(F.when(v.isNotNull(), (v < threshold).cast("double"))) if measure == "sd" else F.lit(None).cast("double")
+        return F.struct(
+            F.lit(measure).alias("measure"), F.count(v).alias("areas"), F.count_if(v.isNull()).alias("nulls"),
+            F.min(v).alias("min"), quartile(0.25).alias("q1"), quartile(0.5).alias("median"), F.avg(v).alias("mean"),
+            quartile(0.75).alias("q3"), F.max(v).alias("max"), below.alias("share_below"))
+
+    return spread.agg(F.array(summary("sd"), summary("range")).alias("rows")).select(F.inline("rows"))
+
+
 def dispersion_ratio(df: DataFrame, value: str) -> DataFrame:
     """Mean, sample variance and their ratios; all NULL if any value is NULL."""
     v = F.col(value)

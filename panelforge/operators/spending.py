@@ -83,6 +83,27 @@ def practice_year_totals(
     )
 
 
+def fetched_practice_totals(extracts: DataFrame) -> DataFrame:
+    """Totals of fetched extracts per requested drug code and practice.
+
+    A line counts once, however often it was delivered; lines without a
+    ``line_id`` cannot be told apart and all count.  The totals are NULL if a
+    line of the group lacks the value, ``known_cost`` adds up the costs present.
+    """
+    key = F.coalesce("line_id", -1 - F.monotonically_increasing_id())
+    lines = extracts.select(
+        key.alias("line"), F.col("code").alias("bnf_code"), trim_code("practice_code").alias("practice_code"),
+        trim_code("practice_name").alias("practice_name"), "actual_cost", "items", "quantity",
+    ).distinct()
+    return lines.groupBy("bnf_code", "practice_code", "practice_name").agg(
+        F.count(F.lit(1)).alias("lines"),
+        strict_sum("actual_cost").alias("total_cost"),
+        strict_sum("items").alias("total_items"),
+        strict_sum("quantity").alias("total_quantity"),
+        F.sum("actual_cost").alias("known_cost"),
+    )
+
+
 def section_year_spend(lines: DataFrame, width: int = 4) -> DataFrame:
     """Lines and spending per drug section (leading characters of the code) and fiscal year."""
     once = once_per_line(lines, "bnf_code", "month", *MEASURES)

@@ -18,7 +18,7 @@ from panelforge.operators import apportion, geography, models, profile, quality,
 from panelforge.operators.smoking import practice_prevalence
 from panelforge.plans.panel import Study, stored_panel
 from panelforge.session import materialize, scratch_path
-from panelforge.sources import files, sinks
+from panelforge.sources import files, remote, sinks
 from panelforge.sources.tables import Tables
 
 # Variables of the study's models: outcome, exposure, instrument and controls.
@@ -47,6 +47,11 @@ def extract_practice_year_spend(spark: SparkSession, folder: str, pattern: str =
     return spending.practice_year_totals(files.read_spending_extracts(spark, folder, pattern))
 
 
+def fetched_practice_totals(spark: SparkSession, url_template: str, codes: list[str], months: list[str]) -> DataFrame:
+    """Fetch the extract of every drug code and month from a service and total them per code and practice."""
+    return spending.fetched_practice_totals(remote.fetch_extract_grid(spark, url_template, codes, months))
+
+
 def spend_line_quarantine(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Validate lines in one pass: write clean and quarantined lines, return the quarantine.
 
@@ -329,6 +334,16 @@ def within_variation(spark: SparkSession, base: str) -> DataFrame:
     return profile.within_variation(_panel(spark, base), EXPOSURE)
 
 
+def within_variation_summary(
+    spark: SparkSession, base: str, excluded: tuple[str, ...] = ("E02005646",), threshold: float = 0.01
+) -> DataFrame:
+    """How much the energy rating varies within areas over the years, leaving out named areas.
+
+    The fixed-effects models learn only from this variation.
+    """
+    return profile.within_variation_summary(_panel(spark, base), EXPOSURE, excluded, threshold)
+
+
 def dispersion_ratio(spark: SparkSession, base: str) -> DataFrame:
     """Variance over mean of real cost per 1,000 people, and its inverse."""
     return profile.dispersion_ratio(_panel(spark, base), OUTCOME)
