@@ -9,6 +9,10 @@ partitioned by hash.
 The pairs of all texts are shuffled once.  Each task first gathers the
 documents of a pair for some megabytes of text, so a pair that nearly every
 document holds becomes one row for each such slice, not one for each document.
+
+The commonest words, a table of fixed size, are known to all tasks.  Short
+numbers replace their hashes, and their counts need no shuffle; the counts of
+all other words are joined by hash.
 """
 
 from __future__ import annotations
@@ -27,8 +31,10 @@ BACKOFF = 0.4
 MIN_PAIRS = 2
 SLICE_BYTES = 16 << 20
 """Text whose pairs are gathered at once."""
-SENT_WORDS = 1 << 20
-"""Largest table of words, in rows of three numbers, that is sent to all tasks."""
+NUMBER_BITS = 18
+"""The 2**18 - 1 commonest words have numbers, from 1."""
+UNITS = 10**7
+"""Log scores are added as whole numbers of this fraction, so that sums don't depend on the order of rows."""
 
 _FIRST = np.uint64(0)
 """Stands before the first word of a text."""
@@ -51,22 +57,33 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in (known.view(np.int64), *counts)], names=["word", "n_word", "n_start"])
 
 
-def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct word pairs of a slice of texts, in order, with the document of each occurrence."""
+def _pairs(batches: Iterator[pa.RecordBatch], common: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The distinct word pairs of a slice of texts, in order, with the document of each occurrence.
+
+    ``common`` holds the hashes of the numbered words.  A pair of two such
+    words is one number in ``before``, and ``word`` is 0.
+    """
+    order_of_common = np.argsort(common)
+    ordered = common[order_of_common]
     for batch in slices(batches, limit=SLICE_BYTES):
         words = scan_words(batch.column("text"), ALPHANUMERIC)
         known, at = np.unique(np.concatenate([_before(words), words.hashes]), return_inverse=True)
+        _, there, place = np.intersect1d(known, ordered, assume_unique=True, return_indices=True)
+        names, numbered = known.view(np.int64).copy(), np.zeros(len(known), bool)
+        names[there], numbered[there] = order_of_common[place] + 1, True
         pair = at[: len(words.hashes)] * len(known) + at[len(words.hashes):]
         order = np.argsort(pair, kind="stable")
         pair = pair[order]
         first = np.flatnonzero(np.diff(pair, prepend=-1))
         doc = np.repeat(np.arange(batch.num_rows), np.diff(words.first))[order]
         docs = pa.ListArray.from_arrays(pa.array(np.append(first, len(pair)), pa.int32()), batch.column("doc_id").take(pa.array(doc)))
-        sides = np.divmod(pair[first], max(len(known), 1))
-        yield pa.RecordBatch.from_arrays([*(pa.array(known[x].view(np.int64)) for x in sides), docs], names=["before", "word", "docs"])
+        a, b = np.divmod(pair[first], max(len(known), 1))
+        both = numbered[a] & numbered[b]
+        before = np.where(both, (names[a] << NUMBER_BITS) | names[b], names[a])
+        yield pa.RecordBatch.from_arrays([pa.array(before), pa.array(np.where(both, 0, names[b])), docs], names=["before", "word", "docs"])
 
 
-def score(docs: DataFrame) -> DataFrame:
+def score(docs: DataFrame, number_bits: int = NUMBER_BITS) -> DataFrame:
     """Mean log score per word of each document.
 
     Returns ``doc_id``, ``n_words`` and ``log_score``; a text without words
@@ -74,10 +91,8 @@ def score(docs: DataFrame) -> DataFrame:
     one document; so are all rows without one.
 
     A pair in the table needs the count of its first word, any other pair that
-    of its second, so one join serves both.  Words that occur once are left
-    out of the joined table, since a missing count can only be 1.  The table is
-    sent to all tasks if it has at most ``SENT_WORDS`` rows, and shuffled
-    otherwise.
+    of its second.  Words that occur once are left out of the joined table,
+    since a missing count can only be 1.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -85,19 +100,29 @@ def score(docs: DataFrame) -> DataFrame:
     (docs.mapInArrow(_count_words, "word long, n_word long, n_start long")
      .groupBy("word").agg(F.sum("n_word").alias("n_word"), F.sum("n_start").alias("n_start")).write.parquet(path))
     words = spark.read.parquet(path)
-    repeated = (F.col("n_word") > 1) | (F.col("n_start") > 1)
-    size = words.agg(F.sum("n_word").alias("total"), F.count_if(repeated).alias("repeated")).first()
-    counts = words.where(repeated).select(F.col("word").alias("_word"), "n_word", "n_start")
-    if size["repeated"] <= SENT_WORDS:
-        counts = F.broadcast(counts)
-
-    n_pair = F.sum(F.size("docs")).over(Window.partitionBy("before", "word"))
-    in_table = F.col("n_pair") >= MIN_PAIRS
-    pairs = docs.mapInArrow(_pairs, "before long, word long, docs array<long>").withColumn("n_pair", n_pair).select(
-        F.when(in_table, F.col("before")).otherwise(F.col("word")).alias("key"), "n_pair", "docs")
-    pair_score = F.when(in_table, F.log(F.col("n_pair") / F.col("n_start"))).otherwise(
-        F.log(BACKOFF * F.coalesce("n_word", F.lit(1)) / F.lit(size["total"] or 1)))
-    scored = pairs.join(counts, F.col("key") == F.col("_word"), "left").select(pair_score.alias("score"), F.explode("docs").alias("_id"))
-    found = scored.groupBy("_id").agg(F.count(F.lit(1)).alias("n_words"), F.avg("score").alias("log_score"))
+    total = words.agg(F.sum("n_word")).first()[0] or 1
+    top = words.orderBy(F.greatest("n_word", "n_start").desc(), "word").limit((1 << number_bits) - 1).toArrow()
+    sent = spark.sparkContext.broadcast(top.column("word").to_numpy().view(np.uint64))
+    numbers = pa.table({"number": pa.array(np.arange(1, len(top) + 1)), "n_word": top.column("n_word"), "n_start": top.column("n_start")})
+
+    in_table, packed = F.col("n_pair") >= MIN_PAIRS, F.col("word") == 0
+    key = F.when(in_table, F.when(packed, F.shiftright("before", NUMBER_BITS)).otherwise(F.col("before"))).otherwise(
+        F.when(packed, F.col("before").bitwiseAND((1 << NUMBER_BITS) - 1)).otherwise(F.col("word")))
+    pairs = (docs.mapInArrow(lambda b: _pairs(b, sent.value), "before long, word long, docs array<long>")
+             .withColumn("n_pair", F.sum(F.size("docs")).over(Window.partitionBy("before", "word")))
+             .select(key.alias("key"), "n_pair", "docs"))
+
+    share = F.when(in_table, F.col("n_pair") / F.col("n_start")).otherwise(BACKOFF * F.coalesce("n_word", F.lit(1)) / F.lit(total))
+    units = F.round(F.log(share) * UNITS).cast("long")
+    rare = F.col("number").isNull()
+    # One row for each document's numbered words together, one for each other word.
+    scored = (pairs.join(F.broadcast(spark.createDataFrame(numbers)), F.col("key") == F.col("number"), "left")
+              .select(F.when(rare, F.col("key")).alias("rare"), F.when(rare, F.col("n_pair")).alias("n_pair"),
+                      F.when(~rare, units).alias("known"), F.explode("docs").alias("_id"))
+              .groupBy("_id", "rare", "n_pair").agg(F.sum("known").alias("known"), F.count(F.lit(1)).alias("times"))
+              .withColumn("key", F.coalesce("rare", F.xxhash64("_id"))))  # spreads the rows that need no count
+    repeated = words.where((F.col("n_word") > 1) | (F.col("n_start") > 1)).withColumnRenamed("word", "_word")
+    found = (scored.join(repeated, F.col("key") == F.col("_word"), "left")
+             .groupBy("_id").agg(F.sum("times").alias("n_words"), F.sum(F.coalesce("known", F.col("times") * units)).alias("units")))
     return docs.select("doc_id").distinct().join(found, F.col("doc_id").eqNullSafe(F.col("_id")), "left").select(
-        "doc_id", F.coalesce("n_words", F.lit(0)).alias("n_words"), "log_score")
+        "doc_id", F.coalesce("n_words", F.lit(0)).alias("n_words"), (F.col("units") / UNITS / F.col("n_words")).alias("log_score"))
