@@ -41,26 +41,6 @@ def strict_max(col: ColumnOrName) -> Column:
     return F.when(all_present(c), F.max(c))
 
 
-def strict_sum_product(a: ColumnOrName, b: ColumnOrName) -> Column:
-    """sum(a * b), NULL if any a or b of the group is NULL."""
-    p = _c(a) * _c(b)
-    return F.when(all_present(p), F.sum(p))
-
-
-def strict_weighted_mean(value: ColumnOrName, weight: ColumnOrName) -> Column:
-    """sum(v * w) / sum(w); NULL if any term is NULL or the weights sum to 0."""
-    v, w = _c(value), _c(weight)
-    p = v * w
-    ok = all_present(p)
-    den = F.sum(w)
-    return F.when(ok & (den != 0), F.sum(p) / den)
-
-
-def sum_or_null(col: ColumnOrName) -> Column:
-    """Plain sum skipping NULLs (NULL only when every input is NULL)."""
-    return F.sum(_c(col))
-
-
 def modal_value(
     df: DataFrame,
     keys: Sequence[str],

@@ -6,8 +6,6 @@ code generation; none of them is a Python UDF.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -78,32 +76,6 @@ def contains_english(col: ColumnOrName, marker: str = "E") -> Column:
     return F.instr(_c(col), marker) > 0
 
 
-def fill_missing(df, cols: Iterable[str], value: float = 0.0):
-    """Replace NULL and NaN in the listed columns with ``value``."""
-    return df.fillna(value, subset=list(cols))
-
-
-def recode_values(col: ColumnOrName, mapping: Mapping[str, str]) -> Column:
-    """Map listed codes to new ones; others pass through unchanged."""
-    if not mapping:
-        return _c(col)
-    pairs = []
-    for k, v in mapping.items():
-        pairs += [F.lit(k), F.lit(v)]
-    m = F.create_map(*pairs)
-    return F.coalesce(F.try_element_at(m, _c(col)), _c(col))
-
-
-def interact_by_level(z: ColumnOrName, by: ColumnOrName, level) -> Column:
-    """z where ``by`` equals ``level``, else 0."""
-    return _c(z) * (_c(by) == F.lit(level)).cast("double")
-
-
-def dummy(by: ColumnOrName, level) -> Column:
-    """1.0 where ``by`` equals ``level``, else 0.0."""
-    return (_c(by) == F.lit(level)).cast("double")
-
-
 def round_half_even(col: ColumnOrName, places: int = 3) -> Column:
     return F.bround(_c(col), places)
 

@@ -448,10 +448,6 @@ def vif(ab: Absorbed, xs: Sequence[str]) -> list[tuple]:
 # -- serial correlation -------------------------------------------------------
 
 
-def _gram_rows(df: DataFrame, exprs: Sequence[Column]) -> np.ndarray:
-    return gram(df, exprs)
-
-
 def global_row_index(df: DataFrame, order: Sequence[str], name: str = "_row") -> DataFrame:
     """Attach a 0-based row number in ``order`` without a single-partition window.
 
