@@ -14,6 +14,9 @@ from panelforge.llm import decontaminate, line_dedup, near_dedup, packing, quali
 from panelforge.session import scratch_path
 from panelforge.sources.tables import table_path
 
+ALIKE_PERCENT = 80
+"""Documents whose word runs are this much alike are copies for training."""
+
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
@@ -29,7 +32,7 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return near_dedup.keep_one(docs)
+    return near_dedup.keep_one(docs, ALIKE_PERCENT)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -10,8 +10,8 @@
    reached, so neither buckets nor groups are expanded into pairs.
 4. Components of the confirmed links are the groups of near-duplicates.
 
-At a similarity of 0.85, the bands miss a pair with a probability below one in
-a million, and less above it.
+Bands are as long as the wanted similarity allows: a pair that just reaches it is
+missed with a probability below one in 100,000, and a more similar pair less often.
 """
 
 from __future__ import annotations
@@ -31,8 +31,8 @@ SHINGLE = 5
 PERCENT = 85
 SLOTS = 256
 """Length of a signature, a power of two."""
-ROWS = 7
-BANDS = SLOTS // ROWS
+MISSED = 1e-5
+"""Highest probability that no band of two documents agrees which are just similar enough."""
 BLOCK_SHINGLES = 500_000
 BLOCK_DOCUMENTS = 1_000
 
@@ -81,7 +81,13 @@ def superminhash(sets: list[np.ndarray], slots: int = SLOTS) -> np.ndarray:
     return out
 
 
-def band_keys(signatures: np.ndarray, rows: int = ROWS) -> np.ndarray:
+def band_rows(percent: int) -> int:
+    """The most slots in a band with which pairs at ``percent`` still meet."""
+    alike = percent / 100
+    return max([r for r in range(1, SLOTS + 1) if (1 - alike**r) ** (SLOTS // r) <= MISSED], default=1)
+
+
+def band_keys(signatures: np.ndarray, rows: int) -> np.ndarray:
     """A hash of every ``rows`` consecutive slots and of their place."""
     bands = signatures.shape[1] // rows
     parts = signatures[:, : bands * rows].reshape(len(signatures), bands, rows)
@@ -94,10 +100,10 @@ def band_keys(signatures: np.ndarray, rows: int = ROWS) -> np.ndarray:
 _SIGNED = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()), ("bands", pa.list_(pa.int64()))])
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sign(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         sets = shingle_sets(batch.column("text"))
-        keys = band_keys(superminhash(sets)).view(np.int64)
+        keys = band_keys(superminhash(sets), rows).view(np.int64)
         digest = lambda salt: pa.array(np.array([mix(s ^ np.uint64(salt)).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64))
         offsets = pa.array(np.arange(len(sets) + 1, dtype=np.int32) * keys.shape[1])
         yield pa.RecordBatch.from_arrays(
@@ -129,10 +135,10 @@ def linked(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
     return group
 
 
-def _verify(table: pa.Table) -> pa.Table:
+def _verify(table: pa.Table, percent: int) -> pa.Table:
     table = table.combine_chunks().sort_by("node")
     ids = table.column("node").to_numpy()
-    group = linked(shingle_sets(pa.concat_arrays(table.column("text").chunks)))
+    group = linked(shingle_sets(pa.concat_arrays(table.column("text").chunks)), percent)
     return pa.table({"src": ids, "dst": ids[group]})
 
 
@@ -144,8 +150,8 @@ def _in_blocks(clusters: DataFrame) -> DataFrame:
     return clusters.join(size, F.col("component") == F.col("_c")).select("node", "component", "blocks", own.alias("own"))
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Group documents whose sets of word runs are at least 85 % alike.
+def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """Group documents whose sets of word runs are at least ``percent`` % alike.
 
     Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest
     ``doc_id`` that can be reached over such links, one row per input row.
@@ -159,8 +165,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         df.write.parquet(path)
         return spark.read.parquet(path)
 
+    rows = band_rows(percent)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    signed = stored(docs.mapInArrow(_sign, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"), "signatures")
+    signed = stored(docs.mapInArrow(lambda b: _sign(b, rows), "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"), "signatures")
     classes = (signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_a", "set_b", "n_shingles")
                .agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands")))
     classes = stored(classes, "classes")
@@ -177,7 +184,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: i != F.col("own")))
     tasks = placed.join(texts, "node").withColumn("other", F.explode(others)).select(
         "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "text")
-    links = tasks.groupBy("component", "i", "j").applyInArrow(_verify, "src long, dst long")
+    links = tasks.groupBy("component", "i", "j").applyInArrow(lambda t: _verify(t, percent), "src long, dst long")
     groups = connected_components(links).select(F.col("node").alias("_node"), "component")
 
     classes = classes.select(F.col("set_a").alias("_a"), F.col("set_b").alias("_b"), F.col("n_shingles").alias("_n"), "node")
@@ -187,7 +194,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
 
 
-def keep_one(docs: DataFrame) -> DataFrame:
+def keep_one(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """One document of each group of near-duplicates, unchanged, and all others; rows without an id stay."""
-    spare = near_duplicates(docs).where("component_id < doc_id").select(F.col("doc_id").alias("_spare")).distinct()
+    spare = near_duplicates(docs, percent).where("component_id < doc_id").select(F.col("doc_id").alias("_spare")).distinct()
     return docs.join(spare, docs["doc_id"] == spare["_spare"], "left_anti")

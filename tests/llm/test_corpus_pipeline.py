@@ -36,3 +36,10 @@ def test_stages_take_effect(spark, folder):
     assert {r["doc_id"]: r["n_chars"] for r in docs.collect()}[7] == len("A line of its own that no other text has")
     if "TOKENIZER_DIR" in os.environ:
         assert {r["doc_id"] for r in corpus_pipeline.run(spark, folder).collect()} == {0, 1, 7, 8}
+
+
+def test_copies_with_few_changes_go(spark, folder):
+    text = " ".join(f"w{i}" for i in range(104))
+    copy = text.replace("w40 ", "x ").replace("w60 ", "y ")
+    docs = spark.createDataFrame([(1, text), (2, copy)], "doc_id long, text string")
+    assert [r["doc_id"] for r in corpus_pipeline.without_near_duplicates(spark, docs, folder).collect()] == [1]

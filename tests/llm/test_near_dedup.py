@@ -51,6 +51,16 @@ def test_groups_equal_a_comparison_of_all_pairs(documents, monkeypatch):
         assert [rows[i] for i in range(len(texts))] == expected(texts)
 
 
+def test_lower_thresholds_group_more(documents):
+    text = " ".join(f"w{i}" for i in range(104))
+    texts = [text, text.replace("w40 ", "x ").replace("w60 ", "y ")]  # 90 of 110 runs are shared
+    groups = lambda *percent: [r["component_id"] for r in near_dedup.near_duplicates(documents(texts), *percent).orderBy("doc_id").collect()]
+    assert groups() == [0, 1] and groups(80) == [0, 0]
+    for percent in (80, 85):
+        rows = near_dedup.band_rows(percent)
+        assert (1 - (percent / 100) ** rows) ** (near_dedup.SLOTS // rows) <= 1e-5
+
+
 def test_repeated_rows_missing_ids_and_no_rows(documents):
     text = invented_text(1)
     docs = documents([text, text, text, text, None], [3, 3, 5, None, None])
