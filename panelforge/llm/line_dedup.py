@@ -1,20 +1,20 @@
 """Removing lines that nearly repeat, across and within documents.
 
-Lines are normalised (case, digits and punctuation don't count) and each gets
-a 64-bit SimHash of its words of four letters or more (short words are the
-same in most lines and would make strangers look alike).  Two lines are linked if their codes differ in
-at most three bits and their edit similarity is 0.8 or more.  Of each group of
-linked lines the earliest occurrence stays.
-
-The codes are cut into five blocks.  Three different bits leave two blocks
-alone, so linked lines meet in one of the ten buckets that two blocks name.
-Only chains through a bucket leave it, never all its pairs.
+Lines are normalised (case, digits and punctuation don't count).  Two lines are
+linked if their edit similarity is 0.8 or more.  Of each group of linked lines
+the earliest occurrence stays.
+
+Pairs of neighbouring words find the lines to compare.  From a line's pairs each
+of ten random orders picks the first, and lines for which one of them picks
+the same pair meet in a bucket: changed words leave most pairs alone.  Lines that
+meet go on if their lengths and 128-bit SimHashes are not those of strangers; only chains
+through a bucket leave it, never all its pairs.  Among the lines that such
+chains connect, edit similarity alone decides.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -28,14 +28,15 @@ from panelforge.session import scratch_path
 
 MIN_WORDS = 5
 """Shorter lines carry structure and stay."""
-BITS = 3
+BITS = 38
+"""Most bits of 128 in which lines that meet may differ; strangers differ in 64 or so."""
+PICKS = 10
 SIMILARITY = 0.8
 BLOCK_LINES = 2_000
 
 _FOLDED = byte_table(bytes(np.flatnonzero(ALPHANUMERIC == 0).tolist()), digits_alike=True)
-_CUTS = (0, 13, 26, 39, 52, 64)
-_BLOCKS = [((1 << b) - 1) ^ ((1 << a) - 1) for a, b in zip(_CUTS, _CUTS[1:])]
-MASKS = np.array([a | b for a, b in combinations(_BLOCKS, 2)], dtype=np.uint64)
+_ORDERS = mix(np.arange(1, PICKS + 1, dtype=np.uint64)) | np.uint64(1)
+_SECOND = np.uint64(0x9E3779B97F4A7C15)
 _SPREAD = np.array([sum(1 << 8 * k for k in range(8) if byte >> k & 1) for byte in range(256)], dtype="<u8")
 
 
@@ -61,11 +62,34 @@ _LINES = pa.schema([("doc_id", pa.int64()), ("line", pa.int32()), ("form", pa.in
 
 
 def line_codes(words: Words, bounds: np.ndarray) -> np.ndarray:
-    """SimHash of each line's longer words, or of all its words if none is longer."""
+    """Two SimHashes of each line's longer words, or of all its words if fewer than four are longer.
+
+    Short words are the same in most lines and would make strangers look alike.
+    A repeated word counts once, so that it doesn't outweigh the others.
+    """
     telling = words.ends - words.starts > 3
     line = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    telling |= np.bincount(line[telling], minlength=len(bounds))[line] == 0
-    return simhash(words.hashes[telling], np.concatenate([[0], np.cumsum(telling)])[bounds])
+    telling |= np.bincount(line[telling], minlength=len(bounds))[line] < 4
+    half = np.uint64(32)
+    different = np.unique(line[telling].astype(np.uint64) << half | words.hashes[telling] >> half)
+    first = np.searchsorted(different, np.arange(len(bounds), dtype=np.uint64) << half)
+    hashes = mix((different << half) + _SECOND)
+    return np.stack([simhash(hashes, first), simhash(mix(hashes + _SECOND), first)], axis=1)
+
+
+def picked_pairs(words: Words, bounds: np.ndarray) -> np.ndarray:
+    """For each line of two words or more, the pair of neighbouring words that each order puts first.
+
+    Pairs of short words ("of the") come last in every order.
+    """
+    pairs = mix(words.hashes[:-1] * _SECOND + words.hashes[1:])
+    long = words.ends - words.starts > 3
+    last = np.where(long[:-1] | long[1:], np.uint64(0), np.uint64(1 << 63))
+    inside = np.ones(len(pairs), bool)
+    inside[bounds[1:-1] - 1] = False
+    pairs, last = pairs[inside], last[inside]
+    starts = bounds[:-1] - np.arange(len(bounds) - 1)
+    return np.stack([np.minimum.reduceat(((pairs * order) >> np.uint64(1)) | last, starts) for order in _ORDERS], axis=1)
 
 
 def _places(data: np.ndarray, text_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -75,30 +99,64 @@ def _places(data: np.ndarray, text_starts: np.ndarray) -> tuple[np.ndarray, np.n
     return starts, text, np.arange(len(starts)) - np.searchsorted(starts, text_starts)[text]
 
 
+def _long_lines(batch: pa.RecordBatch, min_words: int) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
+    """Words of the lines with at least ``min_words``, where each line's begin, its text and its number."""
+    words = scan_words(batch.column("text"), _FOLDED)
+    starts, text, number = _places(words.data, words.text_starts)
+    first = np.searchsorted(words.starts, np.append(starts, len(words.data)))
+    n = np.diff(first)
+    long = n >= max(min_words, 1)
+    stay = np.repeat(long, n)
+    words = words._replace(hashes=words.hashes[stay], starts=words.starts[stay], ends=words.ends[stay])
+    return words, np.concatenate([[0], np.cumsum(n[long])]), text[long], number[long]
+
+
 def _scan(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        words = scan_words(batch.column("text"), _FOLDED)
-        starts, text, number = _places(words.data, words.text_starts)
-        first = np.searchsorted(words.starts, np.append(starts, len(words.data)))
-        filled = np.diff(first) > 0
-        bounds = np.append(first[:-1][filled], first[-1])
-        long = np.diff(bounds) >= min_words
-        form, code = sequence_hashes(words.hashes, bounds)[long], line_codes(words, bounds)[long]
+        words, bounds, text, number = _long_lines(batch, min_words)
+        form, code = sequence_hashes(words.hashes, bounds), line_codes(words, bounds)[:, 0].copy()
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").take(pa.array(text[filled][long])), pa.array(number[filled][long], pa.int32()),
+            [batch.column("doc_id").take(pa.array(text)), pa.array(number, pa.int32()),
              pa.array(form.view(np.int64)), pa.array(code.view(np.int64))], schema=_LINES)
 
 
+def _lengths(words: Words, bounds: np.ndarray) -> np.ndarray:
+    """Characters of each line's words with single spaces between them."""
+    before = np.concatenate([[0], np.cumsum(words.data & 0xC0 != 0x80)])
+    ends = np.concatenate([[0], np.cumsum(before[words.ends] - before[words.starts] + 1)])[bounds]
+    return (np.diff(ends) - 1).astype(np.uint64)
+
+
+def _pick_buckets(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    """The buckets of each different line of a slice, with its codes."""
+    for batch in slices(batches):
+        words, bounds, _, _ = _long_lines(batch, max(min_words, 2))
+        if len(bounds) == 1:
+            continue
+        _, one = np.unique(sequence_hashes(words.hashes, bounds), return_index=True)
+        keys = picked_pairs(words, bounds)[one] + np.arange(PICKS, dtype=np.uint64)
+        codes = np.column_stack([line_codes(words, bounds), _lengths(words, bounds)])[one]
+        columns = [keys.reshape(-1), *np.repeat(codes, PICKS, axis=0).T.copy()]
+        yield pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], names=["key", "code", "more", "length"])
+
+
+def _near(codes: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """Whether lines with these two SimHashes and this length may be similar."""
+    a, b = codes[:, 2].astype(np.float64), x[..., 2].astype(np.float64)
+    alike = np.minimum(a, b) + 1e-9 >= SIMILARITY * np.maximum(a, b)
+    return alike & (np.bitwise_count(codes[:, :2] ^ x[..., :2]).sum(axis=1, dtype=np.int64) <= BITS)
+
+
 def near_codes(codes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     """Pairs that connect all codes which chains of small differences connect."""
-    pairs, left = [], np.unique(codes)
+    pairs, left = [], codes
     while len(left) > 1:
         queue, left = [left[0]], left[1:]
         while queue and len(left):
             x = queue.pop()
-            near = np.bitwise_count(left ^ x) <= BITS
+            near = _near(left, x)
             if near.any():
-                pairs.append((np.full(near.sum(), x), left[near]))
+                pairs.append((np.full(near.sum(), x[0]), left[near, 0]))
                 queue.extend(left[near])
                 left = left[~near]
     return pairs
@@ -106,22 +164,22 @@ def near_codes(codes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
 
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Ties between the codes of each bucket of this partition."""
-    parts = [(b.column("pair").to_numpy(), b.column("code").to_numpy()) for b in batches]
+    parts = [[b.column(c).to_numpy() for c in ("key", "code", "more", "length")] for b in batches]
     if not parts:
         return
-    pair, code = np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts]).view(np.uint64)
-    key = code & MASKS[pair]
-    order = np.lexsort((key, pair))
-    pair, code, key = pair[order], code[order], key[order]
-    new = np.r_[True, (key[1:] != key[:-1]) | (pair[1:] != pair[:-1])]
-    starts = np.flatnonzero(new)
-    sizes = np.diff(np.append(starts, len(code)))
+    key, *codes = (np.concatenate([p[i] for p in parts]).view(np.uint64) for i in range(4))
+    order = np.lexsort((*codes, key))
+    key, codes = key[order], np.stack(codes, axis=1)[order]
+    other = np.r_[True, (key[1:] != key[:-1]) | (codes[1:] != codes[:-1]).any(axis=1)]
+    key, codes = key[other], codes[other]
+    starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+    sizes = np.diff(np.append(starts, len(key)))
     two = starts[sizes == 2]
-    two = two[np.bitwise_count(code[two] ^ code[two + 1]) <= BITS]
-    ties = [(code[two], code[two + 1])]
+    two = two[_near(codes[two], codes[two + 1])]
+    ties = [(codes[two, 0], codes[two + 1, 0])]
     for a, n in zip(starts[sizes > 2], sizes[sizes > 2]):
-        ties += near_codes(code[a:a + n])
-    src, dst = (np.concatenate([t[i] for t in ties]).view(np.int64) for i in (0, 1))
+        ties += near_codes(codes[a:a + n])
+    src, dst = np.unique(np.stack([np.concatenate([t[i] for t in ties]) for i in (0, 1)]), axis=1).view(np.int64)
     yield pa.RecordBatch.from_arrays([pa.array(src), pa.array(dst)], names=["src", "dst"])
 
 
@@ -163,16 +221,34 @@ def similar(a: str, b: str) -> bool:
     return abs(len(a) - len(b)) <= allowed and edit_distance(a, b) <= allowed
 
 
+def _run_counts(texts: list[str]) -> np.ndarray:
+    """How many runs of three characters of each text fall into each of 256 classes."""
+    out = np.zeros((len(texts), 256), np.int32)
+    for i, text in enumerate(texts):
+        c = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64)
+        if len(c) > 2:
+            out[i] = np.bincount((mix((c[:-2] << np.uint64(42)) + (c[1:-1] << np.uint64(21)) + c[2:]) >> np.uint64(56)).astype(np.int64), minlength=256)
+    return out
+
+
 def _verify(table: pa.Table) -> pa.Table:
+    """Link similar lines.
+
+    An edit changes three runs of three characters at most, so lines with too
+    few runs in common can't be similar and need no closer look.
+    """
     table = table.sort_by("node")
-    ids, codes = table.column("node").to_numpy(), table.column("code").to_numpy().view(np.uint64)
+    ids = table.column("node").to_numpy()
     texts = [normal(x) for x in table.column("text").to_pylist()]
+    runs, size = _run_counts(texts), np.array([len(t) for t in texts])
     root, left = np.arange(len(ids)), np.arange(len(ids))
     while len(left) > 1:
         seed, queue, left = left[0], [left[0]], left[1:]
         while queue and len(left):
             x = queue.pop()
-            close = np.flatnonzero(np.bitwise_count(codes[left] ^ codes[x]) <= BITS)
+            longest = np.maximum(size[left], size[x])
+            common = np.minimum(runs[left], runs[x]).sum(axis=1)
+            close = np.flatnonzero(common >= longest - 2 - 3 * ((1 - SIMILARITY) * longest + 1e-9))
             near = np.array([i for i in close if similar(texts[x], texts[left[i]])], dtype=np.int64)
             root[left[near]] = seed
             queue.extend(left[near])
@@ -241,22 +317,20 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     forms = lines.groupBy("form", "code").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     forms = stored(forms.withColumn("node", F.monotonically_increasing_id()), "forms")
 
-    masks = F.array(*[F.lit(int(m.view(np.int64))) for m in MASKS])
-    met = (forms.select("code").distinct().withColumn("pair", F.explode(F.sequence(F.lit(0), F.lit(len(MASKS) - 1))))
-           .repartition("pair", F.col("code").bitwiseAND(F.get(masks, F.col("pair")))))
+    met = docs.mapInArrow(lambda b: _pick_buckets(b, min_words), "key long, code long, more long, length long").repartition("key")
     ties = met.mapInArrow(_meet, "src long, dst long")
     near = connected_components(ties).select(F.col("node").alias("_code"), "component")
     placed = forms.join(near, F.col("code") == F.col("_code"), "left").select(
-        "node", "code", "first", F.coalesce("component", "code").alias("cluster"))
+        "node", "first", F.coalesce("component", "code").alias("cluster"))
     sizes = (placed.groupBy(F.col("cluster").alias("_cluster")).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
              .select("_cluster", F.ceil(F.col("n") / BLOCK_LINES).cast("int").alias("blocks")))
-    wanted = stored(placed.join(sizes, F.col("cluster") == F.col("_cluster")).select("first.*", "cluster", "node", "code", "blocks"), "candidates")
+    wanted = stored(placed.join(sizes, F.col("cluster") == F.col("_cluster")).select("first.*", "cluster", "node", "blocks"), "candidates")
     texts = _line_texts(docs, wanted)
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
         F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: i != F.col("own")))
     tasks = texts.withColumn("own", own).withColumn("other", F.explode(others)).select(
-        "cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "code", "text")
+        "cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "text")
     groups = connected_components(tasks.groupBy("cluster", "i", "j").applyInArrow(_verify, "src long, dst long"))
 
     joined = forms.join(groups.withColumnRenamed("node", "_node"), F.col("node") == F.col("_node"), "left")

@@ -5,10 +5,8 @@ from __future__ import annotations
 import random
 
 import numpy as np
-import pyarrow as pa
 
 from panelforge.llm import line_dedup as d
-from panelforge.llm.words import scan_words
 from tests.llm.conftest import invented_text
 
 
@@ -44,12 +42,11 @@ def expected(texts):
         for n, line in enumerate((text or "").split("\n")):
             plain = d.normal(line)
             if len(plain.split()) >= d.MIN_WORDS:
-                words = scan_words(pa.array([plain]))
-                lines.append((i, n, plain, int(d.line_codes(words, np.array([0, len(words.hashes)]))[0])))
+                lines.append((i, n, plain))
     group = list(range(len(lines)))
-    for i, (_, _, a, x) in enumerate(lines):
-        for j, (_, _, b, y) in enumerate(lines[:i]):
-            if group[i] != group[j] and (x ^ y).bit_count() <= 3 and 1 - distance(a, b) / max(len(a), len(b)) >= 0.8:
+    for i, (_, _, a) in enumerate(lines):
+        for j, (_, _, b) in enumerate(lines[:i]):
+            if group[i] != group[j] and abs(len(a) - len(b)) <= 0.2 * max(len(a), len(b)) and 1 - distance(a, b) / max(len(a), len(b)) >= 0.8:
                 low, high = sorted((group[i], group[j]))
                 group = [low if g == high else g for g in group]
     return {lines[i][:2] for i in range(len(lines)) if group[i] != i}
@@ -70,6 +67,18 @@ def test_removed_lines_equal_a_comparison_of_all_pairs(documents, monkeypatch):
     assert len(want) > 20
 
 
+def test_changed_words_in_short_and_long_lines(documents):
+    r, texts = random.Random(3), []
+    for i in range(60):
+        words = ["".join(r.choice("abcdefghiklmnoprstu") for _ in range(r.randrange(2, 9))) for _ in range(10 + i % 25)]
+        other = list(words)
+        for _ in range(len(words) // 10):
+            other[r.randrange(len(words))] = "changed"
+        texts += [" ".join(words), " ".join(other)]
+    want = expected(texts)
+    assert len(want) > 50 and {tuple(r) for r in d.repeated_lines(documents(texts)).collect()} == want
+
+
 def test_documents_keep_their_columns(documents):
     text = invented_text(3, 2)
     docs = documents([text, text, text + "\nYes.", None, text], [1, 1, 2, 3, None])
