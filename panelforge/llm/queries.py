@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelforge.llm import backoff_lm, chat, decontaminate, html_extract, line_dedup, nb_svm, near_dedup, packing, quality_rules, unit_dedup
+from panelforge.llm import (
+    backoff_lm, chat, decontaminate, html_extract, id_archive, line_dedup, nb_svm, near_dedup, packing, quality_rules, source_audit, unit_dedup)
+from panelforge.session import scratch_path
 from panelforge.sources.tables import table_path
 
 
@@ -75,3 +77,15 @@ def predicted_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = _read(spark, folder, "documents").select("doc_id", "text")
     out = nb_svm.score(docs, nb_svm.fit(docs, _read(spark, folder, "labels").where(~held_out)))
     return out.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def archived_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of all documents, written to a compressed archive and read back."""
+    path = scratch_path(spark, "token-ids")
+    id_archive.write_archive(_read(spark, folder, "documents"), path)
+    return id_archive.read_archive(spark, path, with_ids=False).drop("ids")
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language diverge, and the words that set each apart."""
+    return source_audit.audit(_read(spark, folder, "documents"))
