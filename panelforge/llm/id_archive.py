@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -28,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge.llm.words import slices
+from panelforge.session import scratch_path
 
 END_OF_DOCUMENT = 2
 VOCABULARY = "word_bpe_49k.json"
@@ -54,70 +56,91 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
+def _byte_letters() -> list[str]:
+    """The letter by which byte-level vocabularies write each byte: itself if printable, else the next free one from U+0100."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    free = iter(range(0x100, 0x200))
+    return [chr(b) if b in printable else chr(next(free)) for b in range(256)]
+
+
 @lru_cache(maxsize=1)
 def word_encoder(file: str):
-    """A function from a word to its ids, as little-endian 32-bit numbers, that remembers common words."""
+    """A function from a word to its ids, as little-endian 32-bit numbers, that remembers common words.
+
+    Normalising and cutting a word takes most of the tokenizer's time, and
+    leaves a word of Latin letters whole.  So such words go straight to the
+    tokenizer's model, in lower case; a comma or full stop at their end is
+    always a token of its own.
+    """
     from tokenizers import Tokenizer
 
-    encode = Tokenizer.from_file(file).encode
-    return lru_cache(maxsize=KNOWN_WORDS)(lambda word: np.array(encode(word, add_special_tokens=False).ids, "<u4").tobytes())
+    tokenizer, letters = Tokenizer.from_file(file), _byte_letters()
+    encode, merge = tokenizer.encode, tokenizer.model.tokenize
+
+    @lru_cache(maxsize=KNOWN_WORDS)
+    def ids(word: str) -> bytes:
+        if word.isascii() and word.isalpha():
+            found = [token.id for token in merge(word.lower())]
+        elif word[-1:] in (",", ".") and word[:-1].isalpha() and max(word) <= "\xff":
+            return ids(word[:-1]) + ids(word[-1])
+        elif word.isalpha() and max(word) <= "\xff":
+            found = [token.id for token in merge("".join([letters[b] for b in word.lower().encode()]))]
+        else:
+            found = encode(word, add_special_tokens=False).ids
+        return array("I", found).tobytes()
+
+    return ids
 
 
-def _words(texts: pa.Array, file: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Words of all texts as numbers, the first word of each text, and the ids of each number's word with their offsets.
+def _encode(batches: Iterator[pa.RecordBatch], file: str, end: int) -> Iterator[pa.RecordBatch]:
+    """The ids of each document, the end included, as little-endian 32-bit numbers.
 
     This vocabulary ignores white space and joins nothing across it, so a
-    text's ids are those of its words.
+    text's ids are those of its words.  Each word of a slice is looked up once.
     """
-    lists = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
-    coded = lists.flatten().dictionary_encode()
-    encode = word_encoder(file)
-    parts = [encode(word) for word in coded.dictionary.to_pylist()]
-    offsets = np.append(0, np.cumsum([len(x) // 4 for x in parts], dtype=np.int64))
-    return coded.indices.to_numpy(), lists.offsets.to_numpy() - lists.offsets[0].as_py(), np.frombuffer(b"".join(parts), "<u4"), offsets
-
-
-def _count(batches: Iterator[pa.RecordBatch], file: str, end: int) -> Iterator[pa.RecordBatch]:
+    find = word_encoder(file)
     for batch in slices(batches, limit=SLICE_BYTES):
-        words, _, ids, offsets = _words(batch.column("text"), file)
-        times = np.repeat(np.bincount(words, minlength=len(offsets) - 1), np.diff(offsets))
-        counts = np.bincount(ids, times, end + 1).astype(np.int64)
-        counts[end] += batch.num_rows
+        lists = pc.ascii_split_whitespace(batch.column("text").cast(pa.large_string()).fill_null(""))
+        words = lists.flatten().dictionary_encode()
+        parts = [find(word) for word in words.dictionary.to_pylist()]
+        known = pa.LargeListArray.from_arrays(
+            pa.array(np.append(0, np.cumsum([len(x) for x in parts], dtype=np.int64) // 4)), pa.array(np.frombuffer(b"".join(parts), np.int32)))
+        every = known.take(words.indices)
+        at = every.offsets.to_numpy()[lists.offsets.to_numpy()]
+        ids = np.insert(every.values.to_numpy(), at[1:], end)
+        bounds = 4 * (at + np.arange(len(at)))
+        coded = pa.Array.from_buffers(pa.large_binary(), batch.num_rows, [None, pa.py_buffer(bounds), pa.py_buffer(ids)])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), coded.cast(pa.binary())], names=["doc_id", "ids"])
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "ids", SLICE_BYTES):
+        counts = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), np.int32))
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["id", "n"])
 
 
-def _documents(batch: pa.RecordBatch, file: str, end: int) -> Iterator[tuple[int | None, np.ndarray]]:
-    """Each document's id and its token ids, the end included."""
-    words, first, ids, offsets = _words(batch.column("text"), file)
-    size = np.diff(offsets)[words]
-    at = np.append(0, np.cumsum(size))
-    every = ids[np.repeat(offsets[words] - at[:-1], size) + np.arange(at[-1])]
-    for doc_id, a, b in zip(batch.column("doc_id").to_pylist(), at[first[:-1]], at[first[1:]]):
-        yield doc_id, np.append(every[a:b], np.uint32(end))
-
-
 # -- range coding -------------------------------------------------------------
 
 
 class Frequencies(NamedTuple):
-    """The table that coder and decoder share; ids are known by their rank in ``ids``."""
+    """The table that coder and decoder share: each id owns ``size`` numbers from ``start`` on."""
 
-    ids: np.ndarray
     size: np.ndarray
     start: np.ndarray
 
 
 def frequencies(counts: dict[int, int]) -> Frequencies:
     """Scale counts to whole numbers of at least 1 that add up to 2**SCALE_BITS."""
-    ids = sorted(counts)
-    total, spare = sum(counts.values()), (1 << SCALE_BITS) - len(ids)
+    total, spare = sum(counts.values()), (1 << SCALE_BITS) - len(counts)
     if spare < 0:
         raise ValueError(f"more than 2**{SCALE_BITS} different ids")
-    size = [1 + counts[i] * spare // total for i in ids]
-    if ids:
-        size[max(range(len(ids)), key=size.__getitem__)] += (1 << SCALE_BITS) - sum(size)
-    return Frequencies(np.array(ids, np.uint32), np.array(size, np.uint64), np.append(0, np.cumsum(size)[:-1]).astype(np.uint64) if ids else np.zeros(0, np.uint64))
+    size = np.zeros(max(counts, default=-1) + 1, np.uint64)
+    for i, n in counts.items():
+        size[i] = 1 + n * spare // total
+    if counts:
+        size[size.argmax()] += np.uint64(1 << SCALE_BITS) - size.sum()
+    return Frequencies(size, np.cumsum(size) - size)
 
 
 class Coded(NamedTuple):
@@ -136,39 +159,37 @@ class Coded(NamedTuple):
 def encode(ids: np.ndarray, table: Frequencies) -> Coded:
     """Code a run of ids; the coder works from the last step to the first."""
     n, lanes = len(ids), min(LANES, len(ids))
-    rank = np.searchsorted(table.ids, ids)
-    size, start = table.size[rank], table.start[rank]
+    size, start = table.size[ids], table.start[ids]
     x = np.full(lanes, _LOW)
     out, marks, states, written = [], [], [], 0
     for step in range(-(-n // lanes) - 1, -1, -1) if n else ():
         f, c = size[step * lanes:(step + 1) * lanes], start[step * lanes:(step + 1) * lanes]
         own = x[:len(f)]
-        full = own >= f << np.uint64(63 - SCALE_BITS)
-        if full.any():
-            out.append(own[full].astype("<u4"))
-            written += len(out[-1])
-            own[full] >>= np.uint64(32)
-        whole, rest = np.divmod(own, f)
-        x[:len(f)] = (whole << np.uint64(SCALE_BITS)) + rest + c
+        full = np.flatnonzero(own >= f << np.uint64(63 - SCALE_BITS))
+        over = own[full]
+        out.append(over.astype("<u4"))
+        written += len(full)
+        own[full] = over >> np.uint64(32)
+        own += own // f * (np.uint64(1 << SCALE_BITS) - f) + c
         if step % CHECKPOINT_STEPS == 0:
             marks.append(written)
             states.append(x.astype("<u8").tobytes())
     stretch = lanes * CHECKPOINT_STEPS
-    checks = [zlib.crc32(ids[a:a + stretch].astype("<u4").tobytes()) for a in range(0, n, stretch or 1)]
+    checks = [zlib.crc32(ids[a:a + stretch].astype("<i4")) for a in range(0, n, stretch or 1)]
     return Coded(n, b"".join(x.tobytes() for x in reversed(out)), [written - m for m in reversed(marks)], b"".join(reversed(states)), checks)
 
 
 @lru_cache(maxsize=1)
-def _slots(ids: bytes, size: bytes) -> np.ndarray:
-    """The rank of the id that owns each of the 2**SCALE_BITS numbers."""
-    sizes = np.frombuffer(size, np.uint64).astype(np.int64)
-    return np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+def _owners(sizes: bytes) -> np.ndarray:
+    """The id that owns each of the 2**SCALE_BITS numbers."""
+    size = np.frombuffer(sizes, np.uint64).astype(np.int64)
+    return np.repeat(np.arange(len(size), dtype=np.int32), size)
 
 
 def decode(coded: Coded, table: Frequencies, stretch: int) -> np.ndarray:
     """The ids from one checkpoint to the next; no other stretch is read."""
     lanes = min(LANES, coded.n)
-    owner = _slots(table.ids.tobytes(), table.size.tobytes())
+    owner = _owners(table.size.tobytes())
     x = np.frombuffer(coded.states, "<u8")[stretch * lanes:(stretch + 1) * lanes].astype(np.uint64)
     data, at = np.frombuffer(coded.data, "<u4"), coded.marks[stretch]
     begin = stretch * lanes * CHECKPOINT_STEPS
@@ -176,16 +197,15 @@ def decode(coded: Coded, table: Frequencies, stretch: int) -> np.ndarray:
     for a in range(0, len(out), lanes):
         own = x[:min(lanes, len(out) - a)]
         low = own & np.uint64((1 << SCALE_BITS) - 1)
-        rank = owner[low]
-        out[a:a + lanes] = rank
-        own[:] = table.size[rank] * (own >> np.uint64(SCALE_BITS)) + low - table.start[rank]
+        ids = owner[low]
+        out[a:a + lanes] = ids
+        own[:] = table.size[ids] * (own >> np.uint64(SCALE_BITS)) + low - table.start[ids]
         short = np.flatnonzero(own < _LOW)
         own[short] = (own[short] << np.uint64(32)) | data[at:at + len(short)]
         at += len(short)
-    ids = table.ids[out]
-    if zlib.crc32(ids.astype("<u4").tobytes()) != coded.checks[stretch]:
+    if zlib.crc32(out.astype("<i4", copy=False)) != coded.checks[stretch]:
         raise ValueError(f"the archive is damaged: checksum of stretch {stretch}")
-    return ids
+    return out
 
 
 # -- archives -----------------------------------------------------------------
@@ -193,7 +213,7 @@ def decode(coded: Coded, table: Frequencies, stretch: int) -> np.ndarray:
 _BLOCKS = "part int, before long, doc_ids array<long>, lengths array<long>, n_ids long, data binary, marks array<long>, states binary, checks array<long>"
 
 
-def _write_blocks(batches: Iterator[pa.RecordBatch], file: str, end: int, table: Frequencies) -> Iterator[pa.RecordBatch]:
+def _write_blocks(batches: Iterator[pa.RecordBatch], table: Frequencies) -> Iterator[pa.RecordBatch]:
     from pyspark import TaskContext
 
     part, before, held, doc_ids, total = TaskContext.get().partitionId(), 0, [], [], 0
@@ -204,8 +224,9 @@ def _write_blocks(batches: Iterator[pa.RecordBatch], file: str, end: int, table:
                "data": coded.data, "marks": coded.marks, "states": coded.states, "checks": coded.checks}
         return pa.RecordBatch.from_pylist([row], schema=_SCHEMA)
 
-    for batch in slices(batches, limit=SLICE_BYTES):
-        for doc_id, ids in _documents(batch, file, end):
+    for batch in batches:
+        for doc_id, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids")):
+            ids = np.frombuffer(ids.as_buffer(), np.int32)
             held.append(ids)
             doc_ids.append(doc_id)
             total += len(ids)
@@ -226,20 +247,24 @@ def write_archive(docs: DataFrame, path: str, vocabulary: str | None = None, end
 
     Documents lie in ascending order of ``doc_id``, those without one first.
     Each ends with the id ``end``, so a missing or empty text is that id alone.
-    Repeated rows are stored each.  The texts are read twice: once to count
-    the ids, once to code them.
+    Repeated rows are stored each.  The ids are first written to shared
+    storage, so that a text is encoded once although its ids are read twice: to
+    count them and to code them.
 
     ``vocabulary`` is a file that every executor can open.  It must be one that
     drops white space, like the default.
     """
-    file = vocabulary or default_vocabulary()
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    counts = docs.select("text").mapInArrow(lambda b: _count(b, file, end), "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    spark, file = docs.sparkSession, vocabulary or default_vocabulary()
+    encoded = scratch_path(spark, "encoded")
+    (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+     .mapInArrow(lambda b: _encode(b, file, end), "doc_id long, ids binary").write.option("compression", "zstd").parquet(encoded))
+    docs = spark.read.parquet(encoded)
+    counts = docs.select("ids").mapInArrow(_count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     counts.write.parquet(f"{path}/frequencies")
-    table = _read_table(docs.sparkSession, path)
-    # Documents that share an id, or have none, are spread by their texts.
-    order = ["doc_id", F.xxhash64("text")]
-    docs.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(lambda b: _write_blocks(b, file, end, table), _BLOCKS).write.parquet(f"{path}/blocks")
+    table = _read_table(spark, path)
+    # Documents that share an id, or have none, are spread by what they hold.
+    order = ["doc_id", F.xxhash64("ids")]
+    docs.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(lambda b: _write_blocks(b, table), _BLOCKS).write.parquet(f"{path}/blocks")
 
 
 def _read_table(spark: SparkSession, path: str) -> Frequencies:
@@ -261,7 +286,7 @@ def _read_blocks(batches: Iterator[pa.RecordBatch], table: Frequencies, with_ids
             own = np.split(ids, ends[:-1])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(row["doc_ids"], pa.int64()), pa.array(row["start"] + ends - row["lengths"]), pa.array(row["lengths"], pa.int64()),
-                 pa.array([zlib.crc32(x.astype("<u4").tobytes()) for x in own], pa.int64()),
+                 pa.array([zlib.crc32(x) for x in own], pa.int64()),
                  pa.array(own if with_ids else [None] * len(own), _LONGS)], schema=_DOCUMENTS_SCHEMA)
 
 

@@ -16,10 +16,10 @@ from tests.llm.conftest import invented_text
 
 @pytest.mark.parametrize("n", [1, 2, 1023, 1024, 1025, 3 * 1024 * 256 + 77])
 def test_any_stretch_decodes_alone(n):
-    ids = np.minimum(np.random.default_rng(n).geometric(0.01, n), 5000).astype(np.uint32)
+    ids = np.minimum(np.random.default_rng(n).geometric(0.01, n), 5000).astype(np.int32)
     values, counts = np.unique(ids, return_counts=True)
     table = id_archive.frequencies(dict(zip(values.tolist(), counts.tolist())))
-    assert table.size.sum() == 1 << id_archive.SCALE_BITS and table.size.min() >= 1
+    assert table.size.sum() == 1 << id_archive.SCALE_BITS and table.size[values].min() >= 1
     coded = id_archive.encode(ids, table)
     order = random.Random(n).sample(range(len(coded.marks)), len(coded.marks))
     parts = {s: id_archive.decode(coded, table, s) for s in order}
