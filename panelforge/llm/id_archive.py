@@ -64,58 +64,82 @@ def _byte_letters() -> list[str]:
 
 
 @lru_cache(maxsize=1)
-def word_encoder(file: str):
-    """A function from a word to its ids, as little-endian 32-bit numbers, that remembers common words.
+def _tokenizer(file: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(file)
+
+
+def _id_type(file: str) -> str:
+    """How ids are stored until they are coded: in 16 bits if these hold the whole vocabulary."""
+    return "<u2" if _tokenizer(file).get_vocab_size() <= 1 << 16 else "<u4"
+
+
+_MARKS = "!#$%&()*+,-./:;=?@"
+"""Some characters that no letter before them joins in a token."""
+
+
+class WordEncoder:
+    """Finds the ids of a word, as bytes, and remembers those of the first words it meets.
 
     Normalising and cutting a word takes most of the tokenizer's time, and
     leaves a word of Latin letters whole.  So such words go straight to the
-    tokenizer's model, in lower case; a comma or full stop at their end is
-    always a token of its own.
+    tokenizer's model, in lower case, also if marks follow them.
     """
-    from tokenizers import Tokenizer
 
-    tokenizer, letters = Tokenizer.from_file(file), _byte_letters()
-    encode, merge = tokenizer.encode, tokenizer.model.tokenize
+    def __init__(self, file: str):
+        self.tokenizer, self.letters, self.type = _tokenizer(file), _byte_letters(), _id_type(file)
+        self.merge, self.known = self.tokenizer.model.tokenize, {}
 
-    @lru_cache(maxsize=KNOWN_WORDS)
-    def ids(word: str) -> bytes:
+    def __call__(self, word: str) -> bytes:
+        found = self.known.get(word)
+        if found is None:
+            found = self._encode(word)
+            if len(self.known) < KNOWN_WORDS:
+                self.known[word] = found
+        return found
+
+    def _encode(self, word: str) -> bytes:
         if word.isascii() and word.isalpha():
-            found = [token.id for token in merge(word.lower())]
-        elif word[-1:] in (",", ".") and word[:-1].isalpha() and max(word) <= "\xff":
-            return ids(word[:-1]) + ids(word[-1])
+            ids = [token.id for token in self.merge(word.lower())]
         elif word.isalpha() and max(word) <= "\xff":
-            found = [token.id for token in merge("".join([letters[b] for b in word.lower().encode()]))]
+            ids = [token.id for token in self.merge("".join([self.letters[b] for b in word.lower().encode()]))]
         else:
-            found = encode(word, add_special_tokens=False).ids
-        return array("I", found).tobytes()
+            head = word.rstrip(_MARKS)
+            if head != word and head.isalpha() and max(head) <= "\xff":
+                return self(head) + self(word[len(head):])
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        return array("H" if self.type == "<u2" else "I", ids).tobytes()
+
 
-    return ids
+word_encoder = lru_cache(maxsize=1)(WordEncoder)
 
 
 def _encode(batches: Iterator[pa.RecordBatch], file: str, end: int) -> Iterator[pa.RecordBatch]:
-    """The ids of each document, the end included, as little-endian 32-bit numbers.
+    """The ids of each document, the end included, as little-endian numbers of ``_id_type``.
 
     This vocabulary ignores white space and joins nothing across it, so a
     text's ids are those of its words.  Each word of a slice is looked up once.
     """
     find = word_encoder(file)
+    width = np.dtype(find.type).itemsize
     for batch in slices(batches, limit=SLICE_BYTES):
         lists = pc.ascii_split_whitespace(batch.column("text").cast(pa.large_string()).fill_null(""))
         words = lists.flatten().dictionary_encode()
         parts = [find(word) for word in words.dictionary.to_pylist()]
         known = pa.LargeListArray.from_arrays(
-            pa.array(np.append(0, np.cumsum([len(x) for x in parts], dtype=np.int64) // 4)), pa.array(np.frombuffer(b"".join(parts), np.int32)))
+            pa.array(np.append(0, np.cumsum([len(x) for x in parts], dtype=np.int64) // width)), pa.array(np.frombuffer(b"".join(parts), find.type)))
         every = known.take(words.indices)
         at = every.offsets.to_numpy()[lists.offsets.to_numpy()]
         ids = np.insert(every.values.to_numpy(), at[1:], end)
-        bounds = 4 * (at + np.arange(len(at)))
+        bounds = width * (at + np.arange(len(at)))
         coded = pa.Array.from_buffers(pa.large_binary(), batch.num_rows, [None, pa.py_buffer(bounds), pa.py_buffer(ids)])
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), coded.cast(pa.binary())], names=["doc_id", "ids"])
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count(batches: Iterator[pa.RecordBatch], kind: str) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "ids", SLICE_BYTES):
-        counts = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), np.int32))
+        counts = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), kind))
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["id", "n"])
 
@@ -175,7 +199,7 @@ def encode(ids: np.ndarray, table: Frequencies) -> Coded:
             marks.append(written)
             states.append(x.astype("<u8").tobytes())
     stretch = lanes * CHECKPOINT_STEPS
-    checks = [zlib.crc32(ids[a:a + stretch].astype("<i4")) for a in range(0, n, stretch or 1)]
+    checks = [zlib.crc32(ids[a:a + stretch].astype("<u4")) for a in range(0, n, stretch or 1)]
     return Coded(n, b"".join(x.tobytes() for x in reversed(out)), [written - m for m in reversed(marks)], b"".join(reversed(states)), checks)
 
 
@@ -213,7 +237,7 @@ def decode(coded: Coded, table: Frequencies, stretch: int) -> np.ndarray:
 _BLOCKS = "part int, before long, doc_ids array<long>, lengths array<long>, n_ids long, data binary, marks array<long>, states binary, checks array<long>"
 
 
-def _write_blocks(batches: Iterator[pa.RecordBatch], table: Frequencies) -> Iterator[pa.RecordBatch]:
+def _write_blocks(batches: Iterator[pa.RecordBatch], kind: str, table: Frequencies) -> Iterator[pa.RecordBatch]:
     from pyspark import TaskContext
 
     part, before, held, doc_ids, total = TaskContext.get().partitionId(), 0, [], [], 0
@@ -226,7 +250,7 @@ def _write_blocks(batches: Iterator[pa.RecordBatch], table: Frequencies) -> Iter
 
     for batch in batches:
         for doc_id, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids")):
-            ids = np.frombuffer(ids.as_buffer(), np.int32)
+            ids = np.frombuffer(ids.as_buffer(), kind)
             held.append(ids)
             doc_ids.append(doc_id)
             total += len(ids)
@@ -255,16 +279,16 @@ def write_archive(docs: DataFrame, path: str, vocabulary: str | None = None, end
     drops white space, like the default.
     """
     spark, file = docs.sparkSession, vocabulary or default_vocabulary()
-    encoded = scratch_path(spark, "encoded")
+    kind, encoded = _id_type(file), scratch_path(spark, "encoded")
     (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
      .mapInArrow(lambda b: _encode(b, file, end), "doc_id long, ids binary").write.option("compression", "zstd").parquet(encoded))
     docs = spark.read.parquet(encoded)
-    counts = docs.select("ids").mapInArrow(_count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    counts = docs.select("ids").mapInArrow(lambda b: _count(b, kind), "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     counts.write.parquet(f"{path}/frequencies")
     table = _read_table(spark, path)
     # Documents that share an id, or have none, are spread by what they hold.
     order = ["doc_id", F.xxhash64("ids")]
-    docs.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(lambda b: _write_blocks(b, table), _BLOCKS).write.parquet(f"{path}/blocks")
+    docs.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(lambda b: _write_blocks(b, kind, table), _BLOCKS).write.parquet(f"{path}/blocks")
 
 
 def _read_table(spark: SparkSession, path: str) -> Frequencies:
