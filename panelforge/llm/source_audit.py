@@ -3,12 +3,10 @@
 Every document becomes an exact sparse vector of term counts.  The vectors are
 summed per source, and the sums are compared pair by pair.
 
-A vocabulary grows with its corpus, so it is never held whole: terms are dealt
-into shards by hash, each with about ``SHARD_TERMS`` different terms, and one
-``CountVectorizer`` is fitted for each shard, without a limit of its own on the
-vocabulary.  It serves all languages at once, because every term is stored with
-its language in front.  A shard's rows lie together, so that all shards
-together read each term once.
+A vocabulary grows with its corpus, so no task and no broadcast holds it whole.
+Each task numbers the terms of a slice of texts, counts them per document and
+adds up the vectors of each source.  Spark merges these sums by term and drops
+terms that too few documents of their language hold.
 
 All arithmetic is on whole numbers.  A group's share of a term is
 ``1 + floor(SCALE * (count + 1) / (N + V))``, with ``N`` counted terms in the
@@ -18,97 +16,62 @@ share ``q`` is ``floor((p - q)^2 / q)``.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelforge.llm.words import Words, byte_table, mix, scan_words, slices
+from panelforge.llm.words import byte_table, scan_words, slices
 from panelforge.session import scratch_path
 
 MIN_DOCUMENTS = 3
 SCALE = 10**9
 TOP_TERMS = 200
-SHARD_TERMS = 1 << 20
-"""Different terms for which one vocabulary is fitted, rare ones included."""
-_SAMPLED = 1 << 10
-"""One in so many hashes is looked at to estimate the number of different terms."""
+SLICE_BYTES = 16 << 20
+"""Text whose vectors are summed at once."""
 
 LETTERS = byte_table(bytes(b for b in range(128) if not chr(b).isalpha()))
 """Terms are runs of ASCII letters and non-ASCII characters; only A-Z is lower-cased."""
 
 
-def _hashed(batch: pa.RecordBatch) -> tuple[Words, np.ndarray, np.ndarray]:
-    """The terms of a slice, the row of each and a hash of each with its language."""
-    words = scan_words(batch.column("text"), LETTERS)
-    row = np.repeat(np.arange(batch.num_rows), np.diff(words.first))
-    lang = np.array([zlib.crc32(x.encode()) for x in batch.column("lang").to_pylist()], np.uint64)
-    return words, row, mix(words.hashes ^ lang[row])
-
-
-def _sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        hashes = np.unique(_hashed(batch)[2])
-        yield pa.RecordBatch.from_arrays([pa.array(hashes[hashes % np.uint64(_SAMPLED) == 0].view(np.int64))], names=["term"])
-
-
-def _deal(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
-    """One row for each document and shard that has terms of it."""
-    for batch in slices(batches):
-        words, row, hashes = _hashed(batch)
+def _sum_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Term counts of each source of a slice, and how many of its documents hold the term."""
+    for batch in slices(batches, limit=SLICE_BYTES):
+        words = scan_words(batch.column("text"), LETTERS)
         folded = LETTERS[words.data]
-        ends = np.append(0, np.cumsum(words.ends - words.starts)).astype(np.int64)
-        terms = pa.Array.from_buffers(pa.large_string(), len(row), [None, pa.py_buffer(ends), pa.py_buffer(folded[folded != 0])])
-        key = row * shards + (hashes >> np.uint64(32)).astype(np.int64) % shards
-        order = np.argsort(key, kind="stable")
-        key = key[order]
-        first = np.flatnonzero(np.diff(key, prepend=-1))
-        of, shard = np.divmod(key[first], shards)
-        langs = batch.column("lang").cast(pa.large_string())
-        named = pc.binary_join_element_wise(langs.take(pa.array(row[order])), terms.take(pa.array(order)), pa.scalar(" ", pa.large_string()))
+        ends = np.append(0, np.cumsum(words.ends - words.starts))
+        terms = pa.Array.from_buffers(pa.large_string(), len(words.starts), [None, pa.py_buffer(ends), pa.py_buffer(folded[folded != 0])]).dictionary_encode()
+        size = max(len(terms.dictionary), 1)
+        groups = pa.StructArray.from_arrays([batch.column("lang"), batch.column("source")], names=["lang", "source"]).to_pylist()
+        number = {g: i for i, g in enumerate(dict.fromkeys((g["lang"], g["source"]) for g in groups))}
+        group = np.array([number[g["lang"], g["source"]] for g in groups])
+
+        row = np.repeat(np.arange(batch.num_rows), np.diff(words.first))
+        entries, count = np.unique(row * size + terms.indices.to_numpy(), return_counts=True)  # the documents' vectors
+        row, term = np.divmod(entries, size)
+        sums, at = np.unique(group[row] * size + term, return_inverse=True)
+        of, term = np.divmod(sums, size)
+        langs, sources = (pa.array([g[i] for g in number], pa.string()).take(pa.array(of)) for i in (0, 1))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("source").take(pa.array(of)), pa.array(shard.astype(np.int32)),
-             pa.LargeListArray.from_arrays(pa.array(np.append(first, len(key)), pa.int64()), named).cast(pa.list_(pa.string()))],
-            names=["source", "shard", "terms"])
+            [langs, sources, terms.dictionary.cast(pa.string()).take(pa.array(term)),
+             pa.array(np.bincount(at, count, len(sums)).astype(np.int64)), pa.array(np.bincount(at, minlength=len(sums)))],
+            names=["lang", "source", "term", "count", "documents"])
 
 
-def term_counts(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, shard_terms: int = SHARD_TERMS) -> DataFrame:
-    """How often each source uses each kept term of its language.
+def term_counts(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+    """How often the sources use each kept term of their language.
 
-    Returns ``lang``, ``source``, ``term`` and ``count`` (above 0).  A term is
-    kept if at least ``min_documents`` rows of its language hold it.  A missing
-    text, language or source counts as an empty one; rows that repeat count
-    each time.
+    Returns ``lang``, ``term`` and ``uses``, an array of ``source`` and
+    ``count`` (above 0).  A term is kept if at least ``min_documents`` rows of
+    its language hold it.  A missing text, language or source counts as an
+    empty one; rows that repeat count each time.
     """
-    spark = docs.sparkSession
-    docs = _texts(docs)
-    different = docs.mapInArrow(_sample, "term long").distinct().count() * _SAMPLED
-    shards = different // shard_terms + 1
-    dealt, found = scratch_path(spark, "terms"), scratch_path(spark, "term-counts")
-    (docs.mapInArrow(lambda b: _deal(b, shards), "source string, shard int, terms array<string>")
-     .hint("rebalance", "shard", "source").write.partitionBy("shard").parquet(dealt))
-    # An empty vocabulary can't be fitted, so one empty term is always in it.
-    filler = spark.createDataFrame([("", [""])] * min_documents, "source string, terms array<string>")
-    vectorizer = CountVectorizer(inputCol="terms", outputCol="vector", minDF=min_documents, vocabSize=2**31 - 1)
-    schema = "source string, terms array<string>, shard int"
-    for shard in range(shards):
-        rows = spark.read.schema(schema).parquet(dealt).where(F.col("shard") == shard).select("source", "terms").union(filler)
-        model = vectorizer.fit(rows)
-        saved = scratch_path(spark, "vocabulary")
-        model.save(saved)
-        vocabulary = spark.read.parquet(f"{saved}/data").select(F.posexplode("vocabulary").alias("index", "named")).where("named != ''")
-        vector = F.unwrap_udt("vector")
-        sums = (model.transform(rows).select("source", F.explode(F.arrays_zip(vector["indices"].alias("index"), vector["values"].alias("n"))).alias("x"))
-                .groupBy("source", "x.index").agg(F.sum("x.n").cast("long").alias("count")))
-        (sums.join(vocabulary, "index")
-         .select(F.regexp_extract("named", r"(?s)^(.*) ", 1).alias("lang"), "source", F.substring_index("named", " ", -1).alias("term"), "count")
-         .write.mode("append").parquet(found))
-    return spark.read.parquet(found)
+    sums = _texts(docs).mapInArrow(_sum_vectors, "lang string, source string, term string, count long, documents long")
+    return (sums.repartition("lang", "term").groupBy("lang", "term", "source").agg(F.sum("count").alias("count"), F.sum("documents").alias("documents"))
+            .groupBy("lang", "term").agg(F.sum("documents").alias("documents"), F.collect_list(F.struct("source", "count")).alias("uses"))
+            .where(F.col("documents") >= min_documents).drop("documents"))
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -124,7 +87,7 @@ def _divergence(p: Column, q: Column) -> Column:
     return F.call_function("div", (p - q) * (p - q), q)
 
 
-def audit(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top_terms: int = TOP_TERMS, shard_terms: int = SHARD_TERMS) -> DataFrame:
+def audit(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top_terms: int = TOP_TERMS) -> DataFrame:
     """Compare the sources of each language.
 
     Returns ``lang``, ``source``, ``part``, ``item``, ``value`` and ``rank``:
@@ -141,32 +104,44 @@ def audit(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top_terms: int =
     divergence, and a term that only one uses adds an amount that depends on
     its count alone.  So only terms that both use are looked at one by one.
     """
-    used = term_counts(docs, min_documents, shard_terms)
-    per_lang = used.groupBy("lang", "term").agg(F.sum("count").alias("n")).groupBy("lang").agg(F.sum("n").alias("n_lang"), F.count(F.lit(1)).alias("v"))
-    per_source = used.groupBy("lang", "source").agg(F.sum("count").alias("n"))
+    spark, f, c = docs.sparkSession, _divergence, F.col
+    stored = scratch_path(spark, "term-counts")
+    term_counts(docs, min_documents).write.parquet(stored)
+    used = spark.read.parquet(stored)
+    uses = used.select("lang", "term", F.inline("uses"))
     zero = F.lit(0).cast("long")
-    sources = (_texts(docs).select("lang", "source").distinct().join(per_source, ["lang", "source"], "left").join(per_lang, "lang", "left")
-               .select("lang", "source", F.coalesce("v", zero).alias("v"),
-                       F.greatest(F.coalesce("n", zero) + F.coalesce("v", zero), F.lit(1)).alias("total"),
-                       (F.coalesce("n_lang", zero) + F.coalesce("v", zero)).alias("lang_total"))
-               .withColumn("unused", F.when(F.col("v") > 0, _share(zero, F.col("total"))).otherwise(1)))
-    shares = used.join(sources, ["lang", "source"]).withColumn("p", _share(F.col("count"), F.col("total")))
-    terms = shares.groupBy("lang", "term").agg(
-        F.sum("count").alias("n"), F.first("lang_total").alias("lang_total"), F.collect_list(F.struct("source", "p", "unused")).alias("uses"))
-
-    f, c = _divergence, F.col
+    per_lang = used.groupBy("lang").agg(F.sum(F.aggregate("uses", zero, lambda n, x: n + x["count"])).alias("n_lang"), F.count(F.lit(1)).alias("v"))
+    sources = (_texts(docs).select("lang", "source").distinct()
+               .join(uses.groupBy("lang", "source").agg(F.sum("count").alias("n")), ["lang", "source"], "left").join(per_lang, "lang", "left")
+               .select("lang", "source", F.coalesce("v", zero).alias("v"), (F.coalesce("n", zero) + F.coalesce("v", zero)).alias("total"),
+                       (c("n_lang") + c("v")).alias("lang_total"))
+               .withColumn("unused", F.when(c("v") > 0, _share(zero, c("total"))).otherwise(1)))
+    stored = scratch_path(spark, "sources")
+    sources.write.parquet(stored)
+    sources = spark.read.parquet(stored)
+
+    stored = scratch_path(spark, "term-shares")
+    (uses.join(sources, ["lang", "source"])
+     .groupBy("lang", "term").agg(F.sum("count").alias("n"), F.first("lang_total").alias("lang_total"),
+                                  F.collect_list(F.struct("source", _share(c("count"), c("total")).alias("p"), "unused")).alias("uses"))
+     .write.parquet(stored))
+    terms = spark.read.parquet(stored)
+
+    # ``there`` is the source's divergence from the item, ``back`` the item's from the source.
     other = sources.select("lang", c("source").alias("item"), c("unused").alias("q"))
-    apart = c("source") != c("item")
-    neither = sources.join(other, "lang").where(apart).select("lang", "source", "item", (c("v") * f(c("unused"), c("q"))).alias("value"))
-    alike = shares.groupBy("lang", "source", "unused", "p").agg(F.count(F.lit(1)).alias("n")).join(other, "lang").where(apart)
-    first_only = alike.select("lang", "source", "item", (c("n") * (f(c("p"), c("q")) - f(c("unused"), c("q")))).alias("value"))
-    second_only = alike.select("lang", c("item").alias("source"), c("source").alias("item"), (c("n") * (f(c("q"), c("p")) - f(c("q"), c("unused")))).alias("value"))
+    neither = sources.join(other, "lang").where(c("source") < c("item")).select(
+        "lang", "source", "item", (c("v") * f(c("unused"), c("q"))).alias("there"), (c("v") * f(c("q"), c("unused"))).alias("back"))
+    alike = terms.select("lang", F.inline("uses")).groupBy("lang", "source", "unused", "p").agg(F.count(F.lit(1)).alias("n"))
+    one = (alike.join(other, "lang").where(c("source") != c("item"))
+           .select("lang", "source", "item", (c("n") * (f(c("p"), c("q")) - f(c("unused"), c("q")))).alias("there"),
+                   (c("n") * (f(c("q"), c("p")) - f(c("q"), c("unused")))).alias("back")))
     a, b = c("a"), c("b")
-    both = (terms.select("lang", F.explode("uses").alias("a"), "uses").select("lang", "a", F.explode("uses").alias("b")).where(a["source"] != b["source"])
-            .select("lang", a["source"].alias("source"), b["source"].alias("item"),
-                    (f(a["p"], b["p"]) - f(a["p"], b["unused"]) - f(a["unused"], b["p"]) + f(a["unused"], b["unused"])).alias("value")))
-    parts = [x.groupBy("lang", "source", "item").agg(F.sum("value").alias("value")) for x in (first_only, second_only, both)]
-    pairs = neither.union(parts[0]).union(parts[1]).union(parts[2]).groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
+    beyond = lambda x, y: f(x["p"], y["p"]) - f(x["p"], y["unused"]) - f(x["unused"], y["p"]) + f(x["unused"], y["unused"])
+    both = (terms.select("lang", F.explode("uses").alias("a"), "uses").select("lang", "a", F.explode("uses").alias("b")).where(a["source"] < b["source"])
+            .select("lang", a["source"].alias("source"), b["source"].alias("item"), beyond(a, b).alias("there"), beyond(b, a).alias("back")))
+    sums = neither.union(both).union(one).groupBy("lang", "source", "item").agg(F.sum("there").alias("there"), F.sum("back").alias("back"))
+    pairs = (sums.select("lang", F.inline(F.array(F.struct("source", "item", c("there").alias("value")), F.struct(c("item").alias("source"), c("source").alias("item"), c("back").alias("value")))))
+             .groupBy("lang", "source", "item").agg(F.sum("value").alias("value")))
 
     q = _share(c("n"), c("lang_total"))
     telling = (terms.select("lang", c("term").alias("item"), q.alias("q"), F.explode("uses").alias("a")).where(a["p"] > c("q"))

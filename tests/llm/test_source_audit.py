@@ -64,9 +64,9 @@ def test_equals_plain_counting(spark):
     assert _run(spark, rows) == brute_force(rows)
 
 
-def test_many_shards_and_short_ranking(spark):
+def test_short_ranking(spark):
     rows = _rows(2, 40) + [(" ".join(f"w{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}" for i in range(j, 600 + j)), "en", f"s{j}") for j in range(4)]
-    assert _run(spark, rows, shard_terms=400, top_terms=5) == brute_force(rows, top=5)
+    assert _run(spark, rows, top_terms=5) == brute_force(rows, top=5)
 
 
 def test_without_kept_terms(spark):
