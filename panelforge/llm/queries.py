@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge.llm import (
-    backoff_lm, chat, decontaminate, html_extract, id_archive, line_dedup, nb_svm, near_dedup, packing, quality_rules, source_audit, unit_dedup)
+    backoff_lm, chat, decontaminate, html_extract, id_archive, line_dedup, nb_svm, near_dedup, packing, quality_rules, source_audit, token_alignment, unit_dedup)
 from panelforge.session import scratch_path
 from panelforge.sources.tables import table_path
 
@@ -89,3 +89,8 @@ def archived_ids(spark: SparkSession, folder: str) -> DataFrame:
 def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
     """How far the sources of each language diverge, and the words that set each apart."""
     return source_audit.audit(_read(spark, folder, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    return token_alignment.align(_read(spark, folder, "documents"))
