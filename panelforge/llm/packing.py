@@ -36,14 +36,19 @@ def default_vocabulary() -> str:
 
 
 @lru_cache(maxsize=1)
-def encoder(file: str):
-    """A function from text to token ids; control strings in a text are read as plain text."""
+def encoding(file: str):
+    """The tokenizer of a file of ranks; it has no control strings."""
     import tiktoken
 
     with open(file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    encoding = tiktoken.Encoding(VOCABULARY, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: encoding.encode_to_numpy(text, disallowed_special=())
+    return tiktoken.Encoding(VOCABULARY, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+def encoder(file: str):
+    """A function from text to token ids; control strings in a text are read as plain text."""
+    tokenizer = encoding(file)
+    return lambda text: tokenizer.encode_to_numpy(text, disallowed_special=())
 
 
 def binary_lengths(n: int, longest: int = SEQUENCE) -> list[int]:

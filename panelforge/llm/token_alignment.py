@@ -17,7 +17,6 @@ joined.
 
 from __future__ import annotations
 
-import base64
 import hashlib
 import os
 from collections.abc import Iterator
@@ -34,7 +33,7 @@ from panelforge.llm import packing
 from panelforge.llm.words import joined, slices
 from panelforge.session import scratch_path
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 COMMON_PAIRS = 1 << 18
 """Pairs whose counts all tasks know."""
 _SECOND = 1 << 20
@@ -49,10 +48,9 @@ def default_pieces() -> str:
 @lru_cache(maxsize=1)
 def byte_tokenizer(file: str):
     """A function from phrases to lists of ids, and the bytes of each id."""
-    encode = packing.encoder(file)
-    with open(file, "rb") as lines:
-        entries = sorted((int(rank), base64.b64decode(token)) for token, rank in map(bytes.split, lines))
-    return lambda phrases: [encode(phrase) for phrase in phrases], pa.array([token for _, token in entries], pa.large_binary())
+    tokenizer = packing.encoding(file)
+    entries = [tokenizer.decode_single_token_bytes(i) for i in range(tokenizer.n_vocab)]
+    return lambda phrases: list(map(tokenizer.encode_ordinary, phrases)), pa.array(entries, pa.large_binary())
 
 
 @lru_cache(maxsize=1)
@@ -80,9 +78,10 @@ def phrases(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     data[starts[:-1]] = 0x20
     space = np.flatnonzero(data[2:-1] == 0x20) + 2
     white = _WHITE_BEFORE_LAST[data[space - 2]] & (data[space - 1] >= 0x80)
-    cuts = np.union1d(space[_VISIBLE[data[space - 1]] & ~white & _STARTS_VISIBLE[data[space + 1]]], starts[:-1])
-    offsets = np.append(cuts, len(data))
-    return pa.Array.from_buffers(pa.large_string(), len(cuts), [None, pa.py_buffer(offsets), pa.py_buffer(data)]), np.searchsorted(offsets, starts)
+    single = space[_VISIBLE[data[space - 1]] & ~white & _STARTS_VISIBLE[data[space + 1]]]
+    offsets = np.sort(np.concatenate([single, starts]), kind="stable")
+    offsets = offsets[np.diff(offsets, prepend=-1) > 0]
+    return pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)]), np.searchsorted(offsets, starts)
 
 
 def _lists(offsets: np.ndarray, values: pa.Array) -> pa.Array:
