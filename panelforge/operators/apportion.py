@@ -110,6 +110,21 @@ def _to_msoa(df: DataFrame, hierarchy: DataFrame, code: str = "new_code") -> Dat
     return df.join(h, df[code].eqNullSafe(h["_lsoa"]), "left").drop("_lsoa")
 
 
+def amounts_on_new_codes(lsoa_amounts: DataFrame, code_changes: DataFrame, conserve: bool = False, amounts=AMOUNTS) -> DataFrame:
+    """Apportioned amounts per 2021 small area and year (see :func:`rollup_amounts`)."""
+    cols = list(amounts)
+    links = level_links(code_changes, "LSOA")
+    if conserve:
+        links = links.distinct()
+        fan = links.groupBy("old_code").agg(F.count(F.lit(1)).alias("_fan"))
+        links = links.join(fan, "old_code")
+    j = lsoa_amounts.join(links, lsoa_amounts["lsoa_code"] == links["old_code"], "inner")
+    if conserve:
+        return j.groupBy("new_code", "year").agg(*[strict_sum(F.col(c) / F.col("_fan")).alias(c) for c in cols])
+    n = F.count(F.lit(1))
+    return j.groupBy("new_code", "year").agg(*[(strict_sum(c) * n).alias(c) for c in cols])
+
+
 def rollup_amounts(
     lsoa_amounts: DataFrame,
     code_changes: DataFrame,
@@ -129,20 +144,7 @@ def rollup_amounts(
     English middle areas within ``years`` are kept.
     """
     cols = list(amounts)
-    links = level_links(code_changes, "LSOA")
-    if conserve:
-        links = links.distinct()
-        fan = links.groupBy("old_code").agg(F.count(F.lit(1)).alias("_fan"))
-        links = links.join(fan, "old_code")
-    j = lsoa_amounts.join(links, lsoa_amounts["lsoa_code"] == links["old_code"], "inner")
-    if conserve:
-        per_new = j.groupBy("new_code", "year").agg(
-            *[strict_sum(F.col(c) / F.col("_fan")).alias(c) for c in cols]
-        )
-    else:
-        n = F.count(F.lit(1))
-        per_new = j.groupBy("new_code", "year").agg(*[(strict_sum(c) * n).alias(c) for c in cols])
-    m = _to_msoa(per_new, hierarchy)
+    m = _to_msoa(amounts_on_new_codes(lsoa_amounts, code_changes, conserve, cols), hierarchy)
     out = (
         m.where(contains_english("msoa_code") & F.col("year").between(*years))
         .groupBy("msoa_code", "year")

@@ -82,10 +82,12 @@ class Absorbed:
     G: int
     levels: list
     raw_ss: dict
+    period_rank: int
+    """Period indicators that the unit effects leave independent: T - 1 in a connected panel."""
 
     @property
     def D(self) -> int:
-        return self.U + self.T - 1
+        return self.U + self.period_rank
 
     def tilde(self, c: str) -> Column:
         return F.col(_t(c))
@@ -133,12 +135,13 @@ def absorb_effects(
             aggs.append(F.sum(F.col(f"{a}__u") * F.col(f"{c}__u")).alias(f"c|{a}|{c}"))
     st = demeaned.agg(*aggs).first()
     k = len(dummies)
-    tilde = {c: F.col(f"{c}__u") for c in cols}
+    tilde, rank = {c: F.col(f"{c}__u") for c in cols}, 0
     if k:
         M = np.zeros((k, k))
         for i, a in enumerate(dummies):
             for j in range(i, k):
                 M[i, j] = M[j, i] = st[f"m|{a}|{dummies[j]}"] or 0.0
+        rank = int(np.linalg.matrix_rank(M, tol=1e-9 * max(M.max(), 1.0)))
         for c in cols:
             rhs = np.array([st[f"c|{a}|{c}"] or 0.0 for a in dummies])
             gamma = np.linalg.lstsq(M, rhs, rcond=None)[0]
@@ -149,7 +152,7 @@ def absorb_effects(
     out = demeaned.select(unit, time, cluster, *cols, *[tilde[c].alias(_t(c)) for c in cols])
     out = materialize(out)
     raw_ss = {c: (st[f"v|{c}"] or 0.0) * st["_N"] for c in cols}
-    return Absorbed(out, cols, unit, time, cluster, st["_N"], st["_U"], len(levels), st["_G"], levels, raw_ss)
+    return Absorbed(out, cols, unit, time, cluster, st["_N"], st["_U"], len(levels), st["_G"], levels, raw_ss, rank)
 
 
 def gram(df: DataFrame, exprs: Sequence[Column]) -> np.ndarray:

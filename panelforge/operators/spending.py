@@ -244,3 +244,41 @@ def validated_lines(lines: DataFrame) -> DataFrame:
     return tagged.withColumn(
         "status", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     )
+
+
+def drug_prices(lines: DataFrame, prices: DataFrame, years: tuple[int, int] = (2022, 2025)) -> DataFrame:
+    """A chained price index of the drugs themselves, one row per year.
+
+    Each year is compared with the one before over the drug codes bought in
+    both, at the quantities of the earlier year (``laspeyres``) and of the later
+    one (``paasche``); ``fisher`` is their geometric mean.  ``drug_level`` chains
+    these back from 1 in the last year and is NULL before a broken link.
+    ``general_level`` is the general index, also 1 in the last year.  Lines
+    without a cost or month don't count.
+    """
+    bought = (
+        once_per_line(lines, "bnf_code", "month", "actual_cost", "quantity")
+        .where(F.col("actual_cost").isNotNull())
+        .groupBy("bnf_code", fiscal_year("month", *years).alias("year"))
+        .agg(F.sum("actual_cost").alias("c1"), F.sum("quantity").alias("q1"))
+        .where((F.col("c1") > 0) & (F.col("q1") > 0) & F.col("year").isNotNull())
+    )
+    earlier = bought.select("bnf_code", (F.col("year") + 1).alias("year"), F.col("c1").alias("c0"), F.col("q1").alias("q0"))
+    ratio = lambda a, b: F.sum(a) / F.sum(b)
+    p1, p0 = F.col("c1") / F.col("q1"), F.col("c0") / F.col("q0")
+    links = bought.join(earlier, ["bnf_code", "year"]).groupBy("year").agg(
+        F.count(F.lit(1)).alias("codes"),
+        ratio(p1 * F.col("q0"), "c0").alias("laspeyres"),
+        ratio("c1", p0 * F.col("q1")).alias("paasche"),
+    ).withColumn("fisher", F.sqrt(F.col("laspeyres") * F.col("paasche")))
+    first, last = years
+    span = lines.sparkSession.range(first, last + 1).select(F.col("id").cast("int").alias("year"))
+    # The level of a year is the product of all later links, turned round.
+    later = links.select(F.col("year").alias("_later"), "fisher")
+    levels = span.join(later, F.col("_later") > F.col("year"), "left").groupBy("year").agg(
+        F.when(F.count("fisher") == last - F.col("year"), F.coalesce(F.product(1 / F.col("fisher")), F.lit(1.0))).alias("drug_level"))
+    base = prices.where(F.col("year") == last).select(F.col("deflator").alias("_base"))
+    general = prices.crossJoin(F.broadcast(base)).select("year", (F.col("deflator") / F.col("_base")).alias("general_level"))  # one row of base prices
+    codes = F.when(F.col("year") > first, F.coalesce("codes", F.lit(0))).alias("codes")
+    return (span.join(links, "year", "left").join(levels, "year", "left").join(general, "year", "left")
+            .select("year", codes, "laspeyres", "paasche", "fisher", "drug_level", "general_level"))

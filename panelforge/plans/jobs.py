@@ -478,20 +478,21 @@ def wu_hausman(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def _log_sample(panel: DataFrame) -> models.Absorbed:
+def log_sample(panel: DataFrame) -> models.Absorbed:
+    """Model rows with spending, its logarithm as outcome, with both effects absorbed."""
     return _absorbed(panel, [OUTCOME, *TERMS], log_outcome=True)
 
 
 def dummy_ols(spark: SparkSession, base: str) -> DataFrame:
     """Log cost on the regressors with area and year indicators and classical errors."""
-    ab = _log_sample(_panel(spark, base))
+    ab = log_sample(_panel(spark, base))
     fit, _ = models.fe_ols(ab, OUTCOME, list(TERMS), se="classical")
     return models.coef_frame(spark, fit)
 
 
 def vif(spark: SparkSession, base: str) -> DataFrame:
     """Variance inflation factor of each regressor in the indicator model."""
-    ab = _log_sample(_panel(spark, base))
+    ab = log_sample(_panel(spark, base))
     return spark.createDataFrame(models.vif(ab, list(TERMS)), "term string, vif double")
 
 

@@ -76,10 +76,10 @@ def build_panel(
 class Study:
     """All derived tables of the study for one input folder, built lazily."""
 
-    def __init__(self, spark: SparkSession, base: str, years: tuple[int, int] = (2022, 2025)):
+    def __init__(self, spark: SparkSession, base: str, years: tuple[int, int] = (2022, 2025), tables: Tables | None = None):
         self.spark = spark
         self.base = base
-        self.tables = Tables(spark, base)
+        self.tables = tables or Tables(spark, base)
         self.years = years
 
     # -- inputs -----------------------------------------------------------

@@ -112,7 +112,7 @@ def estimate_panel(spark: SparkSession, panel: DataFrame, edges: DataFrame, boun
                 "fe_ols_fit", [], ["nobs", "units", "years", "clusters", "k", "rss", "rmse", "r2", "adj_r2", "within_r2"])
     )
 
-    log_ab = jobs._log_sample(panel)
+    log_ab = jobs.log_sample(panel)
     dols, _ = models.fe_ols(log_ab, y, list(jobs.TERMS), se="classical")
     frames.append(_coef_long(spark, "dummy_ols", dols))
     frames.append(to_long(spark.createDataFrame(models.vif(log_ab, list(jobs.TERMS)), "term string, vif double"),

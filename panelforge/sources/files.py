@@ -143,7 +143,11 @@ def read_spending_extracts(spark: SparkSession, folder: str, pattern: str = "*.c
     ``date`` becomes ``month``; ``source_file`` names the extract of each
     line.
     """
-    raw = read_numbered_extracts(spark, folder, pattern, SPENDING_EXTRACT_TYPES)
+    return spending_lines(read_numbered_extracts(spark, folder, pattern, SPENDING_EXTRACT_TYPES))
+
+
+def spending_lines(raw: DataFrame) -> DataFrame:
+    """The columns of the monthly extracts under the spending table's names."""
     return raw.select(
         "line_id",
         F.col("row_id").alias("practice_code"),
@@ -178,6 +182,53 @@ def read_by_year(
     return df.withColumn(year_column, F.regexp_extract(name, year_regex, 1).try_cast("int"))
 
 
+def read_file_sets(
+    spark: SparkSession,
+    pattern: str,
+    types: Mapping[str, str],
+    positions: Mapping[str, int] | None = None,
+    year_column: str | None = None,
+) -> DataFrame:
+    """Read sets of CSV files whose columns may differ in order, or be missing, from set to set.
+
+    ``pattern`` is a glob of files; the files of one folder are a set.  Sets
+    with the same header are one scan.  The scans are stacked by column name
+    and hold the columns of ``types``, NULL where a set lacks one.
+    ``positions`` names columns by their 0-based place, whatever their header.
+    ``year_column`` takes the last four digits that stand alone in the names of
+    the file's folder and, failing that, of the file.  ``source_file`` is the
+    file and ``source_block`` where in it the scan of a row began.
+
+    Text is trimmed, and an empty field or ``NA`` is missing, quoted or not.
+    """
+    files = spark.read.format("binaryFile").load(pattern).select("path").collect()  # lists the files; none is opened
+    layouts: dict[tuple, list[str]] = {}
+    for folder in sorted({r["path"].rsplit("/", 1)[0] for r in files}):
+        glob = f"{folder}/{pattern.rsplit('/', 1)[1]}"
+        layouts.setdefault(tuple(header_columns(spark, glob)), []).append(glob)
+    scans = []
+    for names, paths in layouts.items():
+        lower = [n.lower() for n in names]
+        for name, position in (positions or {}).items():
+            lower[position] = name
+        raw = read_csv_typed(spark, paths, {}, lower_case=False)
+        meta = [F.url_decode("_metadata.file_path").alias("source_file"), F.col("_metadata.file_block_start").alias("source_block")]
+        text = [F.btrim(column_at(raw, i, n)).alias(n) for i, n in enumerate(lower) if n in types]
+        scan = raw.select(*text, *meta)
+        present = [F.when(~F.col(n).isin("", "NA"), F.col(n)).alias(n) for n in scan.columns if n in types]
+        scan = scan.select(*present, "source_file", "source_block")
+        scans.append(scan.select(*[_typed(n, types[n]) for n in scan.columns if n in types], "source_file", "source_block"))
+    if not scans:
+        raise ValueError(f"no files match {pattern}")
+    out = union_by_name(scans, fill_missing=True)
+    if year_column:
+        year = [F.regexp_extract(part, r"(?:.*\D)?(\d{4})(?:\D.*)?$", 1) for part in
+                (F.element_at(F.split("source_file", "/"), -2), F.element_at(F.split("source_file", "/"), -1))]
+        out = out.withColumn(year_column, F.coalesce(*[y.try_cast("int") for y in year]))
+    missing = [n for n in types if n not in out.columns]
+    return out.withColumns({n: F.lit(None).cast(types[n]) for n in missing})
+
+
 def union_by_name(frames: Sequence[DataFrame], fill_missing: bool = False) -> DataFrame:
     """Stack tables matching columns by name; ``fill_missing`` adds absent columns as NULL."""
     if not frames:

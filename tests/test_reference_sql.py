@@ -4,19 +4,19 @@ from __future__ import annotations
 
 import pytest
 
-from panelforge.plans import jobs
+from panelforge.plans import jobs, money
 from panelforge.plans.reference import reference_sql
 
 from .compare import assert_same, duckdb_result
 
 SQL = reference_sql()
-NAMES = sorted(n for n in SQL if hasattr(jobs, n))
+JOBS = {n: getattr(m, n) for m in (money, jobs) for n in SQL if hasattr(m, n)}
 
 
-@pytest.mark.parametrize("name", NAMES)
+@pytest.mark.parametrize("name", sorted(JOBS))
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_job_matches_reference_sql(spark, request, folder, name):
     base = request.getfixturevalue(folder)
     expected = duckdb_result(base, SQL[name])
-    got = getattr(jobs, name)(spark, base)
+    got = JOBS[name](spark, base)
     assert_same(got, expected)
