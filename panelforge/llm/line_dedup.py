@@ -4,12 +4,11 @@ Lines are normalised (case, digits and punctuation don't count).  Two lines are
 linked if their edit similarity is 0.8 or more.  Of each group of linked lines
 the earliest occurrence stays.
 
-Pairs of neighbouring words find the lines to compare.  From a line's pairs each
-of ten random orders picks the first, and lines for which one of them picks
-the same pair meet in a bucket: changed words leave most pairs alone.  Lines that
-meet go on if their lengths and 128-bit SimHashes are not those of strangers; only chains
-through a bucket leave it, never all its pairs.  Among the lines that such
-chains connect, edit similarity alone decides.
+The SimHash of a line has four blocks of 64 bits, one for each quarter of its
+words.  By the pigeonhole principle, changes in up to three places leave a block
+as it was.  So lines meet that have a block in common, and among lines that meet
+edit similarity alone decides.  Blocks of the first half are counted from the
+line's start, the others from its end, so a word more or less moves few of them.
 """
 
 from __future__ import annotations
@@ -28,15 +27,14 @@ from panelforge.session import scratch_path
 
 MIN_WORDS = 5
 """Shorter lines carry structure and stay."""
-BITS = 38
-"""Most bits of 128 in which lines that meet may differ; strangers differ in 64 or so."""
-PICKS = 10
+BLOCKS = 4
 SIMILARITY = 0.8
-BLOCK_LINES = 2_000
+BATCH_LINES = 2_000
+"""Lines with a common block are compared in batches of this size, each with each."""
 
 _FOLDED = byte_table(bytes(np.flatnonzero(ALPHANUMERIC == 0).tolist()), digits_alike=True)
-_ORDERS = mix(np.arange(1, PICKS + 1, dtype=np.uint64)) | np.uint64(1)
-_SECOND = np.uint64(0x9E3779B97F4A7C15)
+_LENGTHS = np.array([3, 4, 5, *(m << k for k in range(40) for m in (6, 8, 10))])
+"""Words of a block: few different numbers, so that lines of nearly equal length mostly have the same."""
 _SPREAD = np.array([sum(1 << 8 * k for k in range(8) if byte >> k & 1) for byte in range(256)], dtype="<u8")
 
 
@@ -58,38 +56,16 @@ def simhash(words: np.ndarray, first: np.ndarray) -> np.ndarray:
     return code
 
 
-_LINES = pa.schema([("doc_id", pa.int64()), ("line", pa.int32()), ("form", pa.int64()), ("code", pa.int64())])
-
-
-def line_codes(words: Words, bounds: np.ndarray) -> np.ndarray:
-    """Two SimHashes of each line's longer words, or of all its words if fewer than four are longer.
-
-    Short words are the same in most lines and would make strangers look alike.
-    A repeated word counts once, so that it doesn't outweigh the others.
-    """
-    telling = words.ends - words.starts > 3
-    line = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    telling |= np.bincount(line[telling], minlength=len(bounds))[line] < 4
-    half = np.uint64(32)
-    different = np.unique(line[telling].astype(np.uint64) << half | words.hashes[telling] >> half)
-    first = np.searchsorted(different, np.arange(len(bounds), dtype=np.uint64) << half)
-    hashes = mix((different << half) + _SECOND)
-    return np.stack([simhash(hashes, first), simhash(mix(hashes + _SECOND), first)], axis=1)
-
-
-def picked_pairs(words: Words, bounds: np.ndarray) -> np.ndarray:
-    """For each line of two words or more, the pair of neighbouring words that each order puts first.
-
-    Pairs of short words ("of the") come last in every order.
-    """
-    pairs = mix(words.hashes[:-1] * _SECOND + words.hashes[1:])
-    long = words.ends - words.starts > 3
-    last = np.where(long[:-1] | long[1:], np.uint64(0), np.uint64(1 << 63))
-    inside = np.ones(len(pairs), bool)
-    inside[bounds[1:-1] - 1] = False
-    pairs, last = pairs[inside], last[inside]
-    starts = bounds[:-1] - np.arange(len(bounds) - 1)
-    return np.stack([np.minimum.reduceat(((pairs * order) >> np.uint64(1)) | last, starts) for order in _ORDERS], axis=1)
+def block_codes(words: Words, bounds: np.ndarray) -> np.ndarray:
+    """The SimHashes of each line's four blocks; blocks of short lines overlap."""
+    quarter = np.maximum(np.diff(bounds) // BLOCKS, _LENGTHS[0])
+    size = np.minimum(_LENGTHS[np.searchsorted(_LENGTHS, quarter, side="right") - 1], np.diff(bounds))
+    start, end = bounds[:-1], bounds[1:]
+    first = np.append(0, np.cumsum(size))
+    codes = []
+    for at in (start, np.minimum(start + size, end - size), np.maximum(end - 2 * size, start), end - size):
+        codes.append(simhash(words.hashes[np.repeat(at - first[:-1], size) + np.arange(first[-1])], first))
+    return np.stack(codes, axis=1)
 
 
 def _places(data: np.ndarray, text_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -114,73 +90,13 @@ def _long_lines(batch: pa.RecordBatch, min_words: int) -> tuple[Words, np.ndarra
 def _scan(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         words, bounds, text, number = _long_lines(batch, min_words)
-        form, code = sequence_hashes(words.hashes, bounds), line_codes(words, bounds)[:, 0].copy()
+        form, codes = sequence_hashes(words.hashes, bounds), block_codes(words, bounds)
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id").take(pa.array(text)), pa.array(number, pa.int32()),
-             pa.array(form.view(np.int64)), pa.array(code.view(np.int64))], schema=_LINES)
-
-
-def _lengths(words: Words, bounds: np.ndarray) -> np.ndarray:
-    """Characters of each line's words with single spaces between them."""
-    before = np.concatenate([[0], np.cumsum(words.data & 0xC0 != 0x80)])
-    ends = np.concatenate([[0], np.cumsum(before[words.ends] - before[words.starts] + 1)])[bounds]
-    return (np.diff(ends) - 1).astype(np.uint64)
+             *(pa.array(np.ascontiguousarray(c).view(np.int64)) for c in (form, *codes.T))], names=["doc_id", "line", "form", *_CODES])
 
 
-def _pick_buckets(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
-    """The buckets of each different line of a slice, with its codes."""
-    for batch in slices(batches):
-        words, bounds, _, _ = _long_lines(batch, max(min_words, 2))
-        if len(bounds) == 1:
-            continue
-        _, one = np.unique(sequence_hashes(words.hashes, bounds), return_index=True)
-        keys = picked_pairs(words, bounds)[one] + np.arange(PICKS, dtype=np.uint64)
-        codes = np.column_stack([line_codes(words, bounds), _lengths(words, bounds)])[one]
-        columns = [keys.reshape(-1), *np.repeat(codes, PICKS, axis=0).T.copy()]
-        yield pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], names=["key", "code", "more", "length"])
-
-
-def _near(codes: np.ndarray, x: np.ndarray) -> np.ndarray:
-    """Whether lines with these two SimHashes and this length may be similar."""
-    a, b = codes[:, 2].astype(np.float64), x[..., 2].astype(np.float64)
-    alike = np.minimum(a, b) + 1e-9 >= SIMILARITY * np.maximum(a, b)
-    return alike & (np.bitwise_count(codes[:, :2] ^ x[..., :2]).sum(axis=1, dtype=np.int64) <= BITS)
-
-
-def near_codes(codes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Pairs that connect all codes which chains of small differences connect."""
-    pairs, left = [], codes
-    while len(left) > 1:
-        queue, left = [left[0]], left[1:]
-        while queue and len(left):
-            x = queue.pop()
-            near = _near(left, x)
-            if near.any():
-                pairs.append((np.full(near.sum(), x[0]), left[near, 0]))
-                queue.extend(left[near])
-                left = left[~near]
-    return pairs
-
-
-def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Ties between the codes of each bucket of this partition."""
-    parts = [[b.column(c).to_numpy() for c in ("key", "code", "more", "length")] for b in batches]
-    if not parts:
-        return
-    key, *codes = (np.concatenate([p[i] for p in parts]).view(np.uint64) for i in range(4))
-    order = np.lexsort((*codes, key))
-    key, codes = key[order], np.stack(codes, axis=1)[order]
-    other = np.r_[True, (key[1:] != key[:-1]) | (codes[1:] != codes[:-1]).any(axis=1)]
-    key, codes = key[other], codes[other]
-    starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
-    sizes = np.diff(np.append(starts, len(key)))
-    two = starts[sizes == 2]
-    two = two[_near(codes[two], codes[two + 1])]
-    ties = [(codes[two, 0], codes[two + 1, 0])]
-    for a, n in zip(starts[sizes > 2], sizes[sizes > 2]):
-        ties += near_codes(codes[a:a + n])
-    src, dst = np.unique(np.stack([np.concatenate([t[i] for t in ties]) for i in (0, 1)]), axis=1).view(np.int64)
-    yield pa.RecordBatch.from_arrays([pa.array(src), pa.array(dst)], names=["src", "dst"])
+_CODES = [f"code{i}" for i in range(BLOCKS)]
 
 
 def normal(line: str) -> str:
@@ -231,17 +147,13 @@ def _run_counts(texts: list[str]) -> np.ndarray:
     return out
 
 
-def _verify(table: pa.Table) -> pa.Table:
-    """Link similar lines.
+def _link(ids: np.ndarray, texts: list[str], runs: np.ndarray, size: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Links that connect all lines which chains of similar lines connect.
 
     An edit changes three runs of three characters at most, so lines with too
     few runs in common can't be similar and need no closer look.
     """
-    table = table.sort_by("node")
-    ids = table.column("node").to_numpy()
-    texts = [normal(x) for x in table.column("text").to_pylist()]
-    runs, size = _run_counts(texts), np.array([len(t) for t in texts])
-    root, left = np.arange(len(ids)), np.arange(len(ids))
+    left = np.arange(len(ids))
     while len(left) > 1:
         seed, queue, left = left[0], [left[0]], left[1:]
         while queue and len(left):
@@ -250,10 +162,40 @@ def _verify(table: pa.Table) -> pa.Table:
             common = np.minimum(runs[left], runs[x]).sum(axis=1)
             close = np.flatnonzero(common >= longest - 2 - 3 * ((1 - SIMILARITY) * longest + 1e-9))
             near = np.array([i for i in close if similar(texts[x], texts[left[i]])], dtype=np.int64)
-            root[left[near]] = seed
+            yield from ((ids[i], ids[seed]) for i in left[near])
             queue.extend(left[near])
             left = np.delete(left, near)
-    return pa.table({"src": ids, "dst": ids[root]})
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link the lines of each group; rows of a group follow one another."""
+    held: list[pa.RecordBatch] = []
+
+    def links(rows: pa.Table) -> pa.RecordBatch:
+        group = np.stack([rows.column(c).to_numpy() for c in ("key", "i", "j")])
+        starts = np.flatnonzero(np.r_[True, (group[:, 1:] != group[:, :-1]).any(axis=0)]) if rows.num_rows else np.zeros(0, int)
+        ids, texts = rows.column("node").to_numpy(), [normal(x) for x in rows.column("text").to_pylist()]
+        runs, size = _run_counts(texts), np.array([len(t) for t in texts])
+        found = {pair for a, b in zip(starts, [*starts[1:], len(ids)]) for pair in _link(ids[a:b], texts[a:b], runs[a:b], size[a:b])}
+        return pa.RecordBatch.from_arrays([pa.array([pair[k] for pair in found], pa.int64()) for k in (0, 1)], names=["src", "dst"])
+
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        last = [batch.column(c)[-1] for c in ("key", "i", "j")]
+        cut = batch.num_rows
+        while cut and [batch.column(c)[cut - 1] for c in ("key", "i", "j")] == last:
+            cut -= 1
+        if cut:
+            yield links(pa.Table.from_batches([*held, batch.slice(0, cut)]))
+            held = [batch.slice(cut)]
+        elif held and [held[-1].column(c)[-1] for c in ("key", "i", "j")] != last:
+            yield links(pa.Table.from_batches(held))
+            held = [batch]
+        else:
+            held.append(batch)
+    if held:
+        yield links(pa.Table.from_batches(held))
 
 
 _FILTER_BITS = 26
@@ -312,34 +254,30 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         return spark.read.parquet(path)
 
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    lines = stored(docs.mapInArrow(lambda b: _scan(b, min_words), "doc_id long, line int, form long, code long"), "lines")
+    codes = ", ".join(f"{c} long" for c in _CODES)
+    lines = stored(docs.mapInArrow(lambda b: _scan(b, min_words), f"doc_id long, line int, form long, {codes}"), "lines")
     place = F.struct("doc_id", "line")
-    forms = lines.groupBy("form", "code").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    forms = lines.groupBy("form", *_CODES).agg(F.min(place).alias("first"), F.max(place).alias("last"))
     forms = stored(forms.withColumn("node", F.monotonically_increasing_id()), "forms")
 
-    met = docs.mapInArrow(lambda b: _pick_buckets(b, min_words), "key long, code long, more long, length long").repartition("key")
-    ties = met.mapInArrow(_meet, "src long, dst long")
-    near = connected_components(ties).select(F.col("node").alias("_code"), "component")
-    placed = forms.join(near, F.col("code") == F.col("_code"), "left").select(
-        "node", "first", F.coalesce("component", "code").alias("cluster"))
-    sizes = (placed.groupBy(F.col("cluster").alias("_cluster")).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-             .select("_cluster", F.ceil(F.col("n") / BLOCK_LINES).cast("int").alias("blocks")))
-    wanted = stored(placed.join(sizes, F.col("cluster") == F.col("_cluster")).select("first.*", "cluster", "node", "blocks"), "candidates")
-    texts = _line_texts(docs, wanted)
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
-        F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: i != F.col("own")))
-    tasks = texts.withColumn("own", own).withColumn("other", F.explode(others)).select(
-        "cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "text")
-    groups = connected_components(tasks.groupBy("cluster", "i", "j").applyInArrow(_verify, "src long, dst long"))
+    keys = forms.select("node", F.explode(F.array_distinct(F.array(*[F.xxhash64(F.lit(i), c) for i, c in enumerate(_CODES)]))).alias("key"))
+    shared = keys.groupBy(F.col("key").alias("_key")).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    met = stored(keys.join(shared, F.col("key") == F.col("_key")).select("node", "key", F.ceil(F.col("n") / BATCH_LINES).cast("int").alias("parts")), "met")
+    texts = _line_texts(docs, forms.join(met.select("node").distinct(), "node").select("node", "first.*")).select("node", "text")
+    own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
+    others = F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(
+        F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda i: i != F.col("own")))
+    tasks = met.join(texts, "node").withColumn("own", own).withColumn("other", F.explode(others)).select(
+        "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "text")
+    tasks = tasks.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "key", "i", "j").sortWithinPartitions("key", "i", "j", "node")
+    groups = connected_components(tasks.mapInArrow(_compare, "src long, dst long"))
 
     joined = forms.join(groups.withColumnRenamed("node", "_node"), F.col("node") == F.col("_node"), "left")
     keep = joined.where("component IS NOT NULL").groupBy(F.col("component").alias("_component")).agg(F.min("first").alias("keep"))
     again = (joined.join(keep, F.col("component") == F.col("_component"), "left")
-             .select(F.col("form").alias("_form"), F.col("code").alias("_code"), F.coalesce("keep", "first").alias("keep"), "last")
+             .select(F.col("form").alias("_form"), F.coalesce("keep", "first").alias("keep"), "last")
              .where("keep < last"))
-    return (lines.join(again, (F.col("form") == F.col("_form")) & (F.col("code") == F.col("_code")))
-            .where(F.col("keep") < place).select("doc_id", "line"))
+    return lines.join(again, F.col("form") == F.col("_form")).where(F.col("keep") < place).select("doc_id", "line")
 
 
 def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:

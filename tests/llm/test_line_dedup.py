@@ -62,7 +62,7 @@ def test_removed_lines_equal_a_comparison_of_all_pairs(documents, monkeypatch):
         texts.append("short one\n" + " ".join(words) + "\n" + invented_text(i + 50, 1))
     want = expected(texts)
     for block in (2_000, 5):
-        monkeypatch.setattr(d, "BLOCK_LINES", block)
+        monkeypatch.setattr(d, "BATCH_LINES", block)
         assert {tuple(r) for r in d.repeated_lines(documents(texts)).collect()} == want
     assert len(want) > 20
 
