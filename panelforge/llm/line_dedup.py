@@ -14,6 +14,8 @@ line's start, the others from its end, so a word more or less moves few of them.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -147,9 +149,12 @@ def _run_counts(texts: list[str]) -> np.ndarray:
     return out
 
 
-def _link(ids: np.ndarray, texts: list[str], runs: np.ndarray, size: np.ndarray) -> Iterator[tuple[int, int]]:
+def _link(ids: np.ndarray, texts: list[str], runs: np.ndarray, size: np.ndarray, earlier: np.ndarray) -> Iterator[tuple[int, int]]:
     """Links that connect all lines which chains of similar lines connect.
 
+    ``earlier`` holds the lines' blocks before the one that they have in
+    common.  Two lines that share one of these too are compared there, not here.
+
     An edit changes three runs of three characters at most, so lines with too
     few runs in common can't be similar and need no closer look.
     """
@@ -159,8 +164,12 @@ def _link(ids: np.ndarray, texts: list[str], runs: np.ndarray, size: np.ndarray)
         while queue and len(left):
             x = queue.pop()
             longest = np.maximum(size[left], size[x])
-            common = np.minimum(runs[left], runs[x]).sum(axis=1)
-            close = np.flatnonzero(common >= longest - 2 - 3 * ((1 - SIMILARITY) * longest + 1e-9))
+            allowed = (1 - SIMILARITY) * longest + 1e-9
+            here = np.flatnonzero((np.abs(size[left] - size[x]) <= allowed) & ~(earlier[:, left] == earlier[:, x, None]).any(axis=0))
+            if not len(here):
+                continue
+            common = np.minimum(runs[left[here]], runs[x]).sum(axis=1)
+            close = here[common >= longest[here] - 2 - 3 * allowed[here]]
             near = np.array([i for i in close if similar(texts[x], texts[left[i]])], dtype=np.int64)
             yield from ((ids[i], ids[seed]) for i in left[near])
             queue.extend(left[near])
@@ -176,7 +185,9 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = np.flatnonzero(np.r_[True, (group[:, 1:] != group[:, :-1]).any(axis=0)]) if rows.num_rows else np.zeros(0, int)
         ids, texts = rows.column("node").to_numpy(), [normal(x) for x in rows.column("text").to_pylist()]
         runs, size = _run_counts(texts), np.array([len(t) for t in texts])
-        found = {pair for a, b in zip(starts, [*starts[1:], len(ids)]) for pair in _link(ids[a:b], texts[a:b], runs[a:b], size[a:b])}
+        block, codes = rows.column("block").to_numpy(), np.stack([rows.column(c).to_numpy() for c in _CODES])
+        found = {pair for a, b in zip(starts, [*starts[1:], len(ids)])
+                 for pair in _link(ids[a:b], texts[a:b], runs[a:b], size[a:b], codes[:block[a], a:b])}
         return pa.RecordBatch.from_arrays([pa.array([pair[k] for pair in found], pa.int64()) for k in (0, 1)], names=["src", "dst"])
 
     for batch in batches:
@@ -260,15 +271,19 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     forms = lines.groupBy("form", *_CODES).agg(F.min(place).alias("first"), F.max(place).alias("last"))
     forms = stored(forms.withColumn("node", F.monotonically_increasing_id()), "forms")
 
-    keys = forms.select("node", F.explode(F.array_distinct(F.array(*[F.xxhash64(F.lit(i), c) for i, c in enumerate(_CODES)]))).alias("key"))
-    shared = keys.groupBy(F.col("key").alias("_key")).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    met = stored(keys.join(shared, F.col("key") == F.col("_key")).select("node", "key", F.ceil(F.col("n") / BATCH_LINES).cast("int").alias("parts")), "met")
+    keys = forms.select("node", *_CODES, F.posexplode(F.array(*_CODES)).alias("block", "code")).withColumn("key", F.xxhash64("block", "code"))
+    # Lines that all share an earlier block too have met there.
+    again = [(F.col("block") > i) & (F.min(c) == F.max(c)) for i, c in enumerate(_CODES[:-1])]
+    shared = (keys.groupBy("block", F.col("key").alias("_key")).agg(F.count(F.lit(1)).alias("n"), reduce(or_, again).alias("again"))
+              .where("n > 1 AND NOT again").select("_key", "n"))
+    met = stored(keys.join(shared, F.col("key") == F.col("_key"))
+                 .select("node", "key", "block", *_CODES, F.ceil(F.col("n") / BATCH_LINES).cast("int").alias("parts")), "met")
     texts = _line_texts(docs, forms.join(met.select("node").distinct(), "node").select("node", "first.*")).select("node", "text")
     own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
     others = F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(
         F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda i: i != F.col("own")))
     tasks = met.join(texts, "node").withColumn("own", own).withColumn("other", F.explode(others)).select(
-        "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "text")
+        "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "block", *_CODES, "node", "text")
     tasks = tasks.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "key", "i", "j").sortWithinPartitions("key", "i", "j", "node")
     groups = connected_components(tasks.mapInArrow(_compare, "src long, dst long"))
 
