@@ -30,6 +30,8 @@ from panelforge.session import scratch_path
 MIN_WORDS = 5
 """Shorter lines carry structure and stay."""
 BLOCKS = 4
+BITS = 72
+"""Most bits of 256 in which lines with a common block may differ; strangers differ in some 90."""
 SIMILARITY = 0.8
 BATCH_LINES = 2_000
 """Lines with a common block are compared in batches of this size, each with each."""
@@ -139,38 +141,22 @@ def similar(a: str, b: str) -> bool:
     return abs(len(a) - len(b)) <= allowed and edit_distance(a, b) <= allowed
 
 
-def _run_counts(texts: list[str]) -> np.ndarray:
-    """How many runs of three characters of each text fall into each of 256 classes."""
-    out = np.zeros((len(texts), 256), np.int32)
-    for i, text in enumerate(texts):
-        c = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64)
-        if len(c) > 2:
-            out[i] = np.bincount((mix((c[:-2] << np.uint64(42)) + (c[1:-1] << np.uint64(21)) + c[2:]) >> np.uint64(56)).astype(np.int64), minlength=256)
-    return out
-
-
-def _link(ids: np.ndarray, texts: list[str], runs: np.ndarray, size: np.ndarray, earlier: np.ndarray) -> Iterator[tuple[int, int]]:
+def _link(ids: np.ndarray, texts: list[str], codes: np.ndarray, block: int) -> Iterator[tuple[int, int]]:
     """Links that connect all lines which chains of similar lines connect.
 
-    ``earlier`` holds the lines' blocks before the one that they have in
-    common.  Two lines that share one of these too are compared there, not here.
-
-    An edit changes three runs of three characters at most, so lines with too
-    few runs in common can't be similar and need no closer look.
+    The lines share the given block.  Two that share an earlier one too are
+    compared there, not here.  Lines whose SimHashes differ in as many bits as
+    those of strangers need no closer look.
     """
-    left = np.arange(len(ids))
+    size, left = np.array([len(t) for t in texts]), np.arange(len(ids))
     while len(left) > 1:
         seed, queue, left = left[0], [left[0]], left[1:]
         while queue and len(left):
             x = queue.pop()
-            longest = np.maximum(size[left], size[x])
-            allowed = (1 - SIMILARITY) * longest + 1e-9
-            here = np.flatnonzero((np.abs(size[left] - size[x]) <= allowed) & ~(earlier[:, left] == earlier[:, x, None]).any(axis=0))
-            if not len(here):
-                continue
-            common = np.minimum(runs[left[here]], runs[x]).sum(axis=1)
-            close = here[common >= longest[here] - 2 - 3 * allowed[here]]
-            near = np.array([i for i in close if similar(texts[x], texts[left[i]])], dtype=np.int64)
+            other = codes[:, left] ^ codes[:, x, None]
+            far = np.abs(size[left] - size[x]) > (1 - SIMILARITY) * np.maximum(size[left], size[x]) + 1e-9
+            here = np.flatnonzero(~far & (other[:block] != 0).all(axis=0) & (np.bitwise_count(other).sum(axis=0, dtype=np.int64) <= BITS))
+            near = np.array([i for i in here if similar(texts[x], texts[left[i]])], dtype=np.int64)
             yield from ((ids[i], ids[seed]) for i in left[near])
             queue.extend(left[near])
             left = np.delete(left, near)
@@ -184,10 +170,9 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group = np.stack([rows.column(c).to_numpy() for c in ("key", "i", "j")])
         starts = np.flatnonzero(np.r_[True, (group[:, 1:] != group[:, :-1]).any(axis=0)]) if rows.num_rows else np.zeros(0, int)
         ids, texts = rows.column("node").to_numpy(), [normal(x) for x in rows.column("text").to_pylist()]
-        runs, size = _run_counts(texts), np.array([len(t) for t in texts])
-        block, codes = rows.column("block").to_numpy(), np.stack([rows.column(c).to_numpy() for c in _CODES])
+        block, codes = rows.column("block").to_numpy(), np.stack([rows.column(c).to_numpy() for c in _CODES]).view(np.uint64)
         found = {pair for a, b in zip(starts, [*starts[1:], len(ids)])
-                 for pair in _link(ids[a:b], texts[a:b], runs[a:b], size[a:b], codes[:block[a], a:b])}
+                 for pair in _link(ids[a:b], texts[a:b], codes[:, a:b], block[a])}
         return pa.RecordBatch.from_arrays([pa.array([pair[k] for pair in found], pa.int64()) for k in (0, 1)], names=["src", "dst"])
 
     for batch in batches:
@@ -288,9 +273,10 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     groups = connected_components(tasks.mapInArrow(_compare, "src long, dst long"))
 
     joined = forms.join(groups.withColumnRenamed("node", "_node"), F.col("node") == F.col("_node"), "left")
-    keep = joined.where("component IS NOT NULL").groupBy(F.col("component").alias("_component")).agg(F.min("first").alias("keep"))
-    again = (joined.join(keep, F.col("component") == F.col("_component"), "left")
-             .select(F.col("form").alias("_form"), F.coalesce("keep", "first").alias("keep"), "last")
+    grouped = joined.where("component IS NOT NULL")
+    keep = grouped.groupBy(F.col("component").alias("_component")).agg(F.min("first").alias("keep"))
+    again = (joined.where("component IS NULL").select(F.col("form").alias("_form"), F.col("first").alias("keep"), "last")
+             .union(grouped.join(keep, F.col("component") == F.col("_component")).select("form", "keep", "last"))
              .where("keep < last"))
     return lines.join(again, F.col("form") == F.col("_form")).where(F.col("keep") < place).select("doc_id", "line")
 
