@@ -202,7 +202,8 @@ def morans_i_permutation(
     Each permutation is a random ranking within (period, permutation); the
     permuted values meet the weighted edges through two equi-joins, and one
     aggregate per (period, permutation) gives each permuted statistic.
-    Nothing is collected per area or per permutation.
+    Nothing is collected per area or per permutation.  A period without
+    neighbours, or whose values are all equal, has no statistic and no p-value.
     """
     v, w = _year_graph(values, edges, area, by)
     stats = v.groupBy(by).agg(F.sum(F.col("z") ** 2).alias("m2"))
@@ -239,9 +240,10 @@ def morans_i_permutation(
     ge = sims.join(observed, by).groupBy(by).agg(
         F.count_if(F.col("I") >= F.col("moran_i") - 1e-12).alias("_ge")
     )
-    return observed.join(ge, by, "left").select(
+    p_value = (F.coalesce("_ge", F.lit(0)) + 1) / F.lit(permutations + 1.0)
+    return values.select(by).distinct().join(observed, by, "left").join(ge, by, "left").select(
         by,
         "moran_i",
         F.lit(permutations).cast("int").alias("permutations"),
-        ((F.coalesce("_ge", F.lit(0)) + 1) / F.lit(permutations + 1.0)).alias("p_value"),
+        F.when(F.col("moran_i").isNotNull(), p_value).alias("p_value"),
     )

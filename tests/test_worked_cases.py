@@ -337,3 +337,14 @@ def test_long_chains_resolve(spark):
     nodes = spark.createDataFrame([(name(i),) for i in range(400)], "msoa21cd string")
     edges = spark.createDataFrame([(name(i), name(i + 1)) for i in range(399)], "src string, dst string")
     assert {tuple(r) for r in spatial.connected_components(nodes, edges).select("component", "size").collect()} == {("E00000", 400)}
+
+
+def test_permutation_test_of_periods_without_a_statistic(spark):
+    values = spark.createDataFrame(
+        [("a", 2022, 1.0), ("b", 2022, 2.0), ("c", 2022, 4.0), ("a", 2023, 5.0), ("c", 2023, 1.0), ("a", 2024, 3.0), ("b", 2024, 3.0)],
+        "msoa_code string, year int, value double")
+    edges = spark.createDataFrame([("a", "b"), ("b", "a")], "src string, dst string")
+    found = {r["year"]: r for r in spatial.morans_i_permutation(values, edges, permutations=9).collect()}
+    assert set(found) == {2022, 2023, 2024} and found[2022]["p_value"] > 0
+    for year in (2023, 2024):  # no neighbours, and equal values
+        assert found[year]["moran_i"] is None and found[year]["p_value"] is None
