@@ -13,9 +13,11 @@ line's start, the others from its end, so a word more or less moves few of them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,12 @@ BLOCKS = 4
 BITS = 72
 """Most bits of 256 in which lines with a common block may differ; strangers differ in some 90."""
 SIMILARITY = 0.8
+MANY_WORDS = 32
+CHANGED_WORDS = 0.35
+"""Lines of many words are compared letter by letter only if at most this share of the words changed.
+
+Lines with an edit similarity of 0.8 have some 0.3 at most, since few letters stay when a word is replaced.
+"""
 BATCH_LINES = 2_000
 """Lines with a common block are compared in batches of this size, each with each."""
 
@@ -108,8 +116,8 @@ def normal(line: str) -> str:
     return b" ".join(line.encode().translate(_FOLDED.tobytes()).replace(b"\0", b" ").split()).decode()
 
 
-def edit_distance(a: str, b: str) -> int:
-    """Fewest insertions, deletions and replacements of characters that turn ``a`` into ``b``.
+def edit_distance(a: Sequence[str], b: Sequence[str]) -> int:
+    """Fewest insertions, deletions and replacements of characters, or words, that turn ``a`` into ``b``.
 
     A column of the usual table is two numbers, whose bits say where it rises
     and falls, so a column takes a few operations on whole numbers.
@@ -135,20 +143,45 @@ def edit_distance(a: str, b: str) -> int:
     return distance
 
 
-def similar(a: str, b: str) -> bool:
-    longest = max(len(a), len(b))
+class Line(NamedTuple):
+    text: str
+    words: list[str]
+    numbered: frozenset[tuple[str, int]]
+    """Each word with the number of equal ones before it, so that common elements are common words."""
+
+
+def as_compared(line: str) -> Line:
+    text, met = normal(line), Counter()
+    words = text.split()
+    numbered = []
+    for word in words:
+        numbered.append((word, met[word]))
+        met[word] += 1
+    return Line(text, words, frozenset(numbered))
+
+
+def similar(a: Line, b: Line) -> bool:
+    """Whether the edit similarity is high enough; quick tests come first."""
+    longest = max(len(a.text), len(b.text))
     allowed = (1 - SIMILARITY) * longest + 1e-9
-    return abs(len(a) - len(b)) <= allowed and edit_distance(a, b) <= allowed
+    if abs(len(a.text) - len(b.text)) > allowed:
+        return False
+    most, fewest = max(len(a.words), len(b.words)), min(len(a.words), len(b.words))
+    if fewest > MANY_WORDS:
+        changed = CHANGED_WORDS * most
+        if most - len(a.numbered & b.numbered) > changed or edit_distance(a.words, b.words) > changed:
+            return False
+    return edit_distance(a.text, b.text) <= allowed
 
 
-def _link(ids: np.ndarray, texts: list[str], codes: np.ndarray, block: int) -> Iterator[tuple[int, int]]:
+def _link(ids: np.ndarray, lines: list[Line], codes: np.ndarray, block: int) -> Iterator[tuple[int, int]]:
     """Links that connect all lines which chains of similar lines connect.
 
     The lines share the given block.  Two that share an earlier one too are
     compared there, not here.  Lines whose SimHashes differ in as many bits as
     those of strangers need no closer look.
     """
-    size, left = np.array([len(t) for t in texts]), np.arange(len(ids))
+    size, left = np.array([len(x.text) for x in lines]), np.arange(len(ids))
     while len(left) > 1:
         seed, queue, left = left[0], [left[0]], left[1:]
         while queue and len(left):
@@ -156,7 +189,7 @@ def _link(ids: np.ndarray, texts: list[str], codes: np.ndarray, block: int) -> I
             other = codes[:, left] ^ codes[:, x, None]
             far = np.abs(size[left] - size[x]) > (1 - SIMILARITY) * np.maximum(size[left], size[x]) + 1e-9
             here = np.flatnonzero(~far & (other[:block] != 0).all(axis=0) & (np.bitwise_count(other).sum(axis=0, dtype=np.int64) <= BITS))
-            near = np.array([i for i in here if similar(texts[x], texts[left[i]])], dtype=np.int64)
+            near = np.array([i for i in here if similar(lines[x], lines[left[i]])], dtype=np.int64)
             yield from ((ids[i], ids[seed]) for i in left[near])
             queue.extend(left[near])
             left = np.delete(left, near)
@@ -169,10 +202,10 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def links(rows: pa.Table) -> pa.RecordBatch:
         group = np.stack([rows.column(c).to_numpy() for c in ("key", "i", "j")])
         starts = np.flatnonzero(np.r_[True, (group[:, 1:] != group[:, :-1]).any(axis=0)]) if rows.num_rows else np.zeros(0, int)
-        ids, texts = rows.column("node").to_numpy(), [normal(x) for x in rows.column("text").to_pylist()]
+        ids, lines = rows.column("node").to_numpy(), [as_compared(x) for x in rows.column("text").to_pylist()]
         block, codes = rows.column("block").to_numpy(), np.stack([rows.column(c).to_numpy() for c in _CODES]).view(np.uint64)
         found = {pair for a, b in zip(starts, [*starts[1:], len(ids)])
-                 for pair in _link(ids[a:b], texts[a:b], codes[:, a:b], block[a])}
+                 for pair in _link(ids[a:b], lines[a:b], codes[:, a:b], block[a])}
         return pa.RecordBatch.from_arrays([pa.array([pair[k] for pair in found], pa.int64()) for k in (0, 1)], names=["src", "dst"])
 
     for batch in batches:
