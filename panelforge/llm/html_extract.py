@@ -40,15 +40,38 @@ SURROUNDINGS = re.compile(
     r"signup|login|search|footer|contentinfo|complementary|dialog)(?:$|[\s_-])", re.I)
 
 
+#: Names that only say how a part is laid out around an article, such as ``has-sidebar`` or ``comments-open``.
+LAYOUT = re.compile(r"^(?:has|no|with|without)[_-]|[_-](?:open|closed|enabled|disabled|on|off)$", re.I)
+
+
 class Container(NamedTuple):
-    path: str
-    parents: tuple[int, ...]
-    """Indices of the containers around it, outermost first."""
+    name: str
+    """Tag and classes, numbers left out."""
+    parent: int
+    """Index of the container around it; the first one is its own."""
+    in_article: bool
+
+
+def _around(containers: list[Container], at: int) -> list[int]:
+    """The containers around one, outermost first, and itself; the page as a whole is left out."""
+    out = []
+    while at:
+        out.append(at)
+        at = containers[at].parent
+    return out[::-1]
+
+
+def path_of(containers: list[Container], at: int) -> str:
+    return "".join(f">{containers[c].name}" for c in _around(containers, at))
+
+
+def _surrounds(names: dict[str, str]) -> bool:
+    return any(SURROUNDINGS.search(x) and not LAYOUT.search(x) for value in names.values() for x in value.split())
 
 
 def parse(page: str) -> tuple[list[Container], list[tuple[int, str, int]]]:
     """Containers of a page, and its blocks: container, text and characters in links."""
-    containers, blocks = [Container("", ())], []
+    containers, blocks = [Container("", 0, False)], []
     stack: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, container, dropped
     parts: list[str] = []
     links = in_link = at = 0
@@ -86,7 +109,7 @@ def parse(page: str) -> tuple[list[Container], list[tuple[int, str, int]]]:
             continue
         flush()
         if closing:
-            if any(s[0] == tag for s in stack):
+            if any(s[0] == tag for s in reversed(stack)):
                 while stack.pop()[0] != tag:
                     pass
             continue
@@ -101,12 +124,10 @@ def parse(page: str) -> tuple[list[Container], list[tuple[int, str, int]]]:
         _, around, dropped = stack[-1]
         names = {k.lower(): a or b or c for k, a, b, c in _ATTRIBUTE.findall(rest)} if rest.strip() else {}
         if not dropped and tag not in ("html", "body", "article", "main"):
-            inside = "article" in containers[around].path or "main" in containers[around].path
-            dropped = tag in DROPPED or (tag == "header" and not inside) or any(SURROUNDINGS.search(x) for x in names.values())
+            dropped = tag in DROPPED or (tag == "header" and not containers[around].in_article) or _surrounds(names)
         if tag in CONTAINERS and not dropped:
-            name = tag + "".join("." + re.sub(r"\d+", "0", c) for c in sorted(names.get("class", "").split()))
-            parent = containers[around]
-            containers.append(Container(f"{parent.path}>{name}", (*parent.parents, around)))
+            name = tag + "".join("." + re.sub(r"\d+", "0", c.replace(">", "")) for c in sorted(names.get("class", "").split()))
+            containers.append(Container(name, around, containers[around].in_article or "article" in name or "main" in name))
             around = len(containers) - 1
         stack.append((tag, around, dropped))
     flush()
@@ -121,24 +142,40 @@ def best_container(containers: list[Container], blocks: list[tuple[int, str, int
     """
     scores = [0.0] * len(containers)
     for own, text, links in blocks:
-        weight = float(max(0, len(text) - 2 * links))
-        for c in (own, *reversed(containers[own].parents)):
-            scores[c] += weight
-            weight /= 2
+        scores[own] += max(0, len(text) - 2 * links)
+    for c in range(len(containers) - 1, 0, -1):  # a container comes after the one around it
+        scores[containers[c].parent] += scores[c] / 2
     best = max(range(len(scores)), key=scores.__getitem__)
+    around = _around(containers, best)
     for kind in ("article", "main"):
-        for c in (*containers[best].parents, best):
-            if re.search(rf">{kind}(?:\.[^>]*)?$", containers[c].path):
+        for c in around:
+            if containers[c].name.split(".", 1)[0] == kind:
                 return c, scores[best]
     return best, scores[best]
 
 
+def _at_path(containers: list[Container], path: str) -> set[int]:
+    """The containers at a path, found step by step from the outermost."""
+    names = path.split(">")[1:]
+    depth = {0: 0}  # containers that lie on the path so far
+    for c, (name, parent, _) in enumerate(containers[1:], 1):
+        step = depth.get(parent)
+        if step is not None and step < len(names) and names[step] == name:
+            depth[c] = step + 1
+    return {c for c, n in depth.items() if c and n == len(names)}
+
+
 def main_text(page: str | None, path: str | None = None) -> str:
     """Blocks of the containers at ``path``, or else of the best one, a line each."""
     containers, blocks = parse(page or "")
-    chosen = {i for i, c in enumerate(containers) if path and c.path == path}
-    inside = lambda chosen: [t for own, t, _ in blocks if own in chosen or chosen & {*containers[own].parents}]
-    return "\n".join(inside(chosen) or inside({best_container(containers, blocks)[0]}))
+
+    def inside(chosen: set[int]) -> list[str]:
+        within = [0 in chosen]
+        for c, container in enumerate(containers[1:], 1):
+            within.append(c in chosen or within[container.parent])
+        return [text for own, text, _ in blocks if within[own]]
+
+    return "\n".join(inside(_at_path(containers, path) if path else set()) or inside({best_container(containers, blocks)[0]}))
 
 
 def _each(change: Callable[[list], list[pa.Array]], names: list[str]) -> Callable:
@@ -155,7 +192,7 @@ def _vote(batch: pa.RecordBatch) -> list[pa.Array]:
     for page in batch.column("html").to_pylist():
         containers, blocks = parse(page or "")
         best, score = best_container(containers, blocks)
-        votes.append((containers[best].path, score))
+        votes.append((path_of(containers, best), score))
     return [batch.column("host"), pa.array([v[0] for v in votes], pa.string()), pa.array([v[1] for v in votes], pa.float64())]
 
 
@@ -170,17 +207,17 @@ def extract_text(pages: DataFrame) -> DataFrame:
     Returns the other columns as a struct ``row``, and ``text``: its blocks,
     one per line, with character references decoded and white space made
     single.  A missing or empty page has an empty text.  Pages without a host
-    in their url use their own best container.  Every row is kept.
+    in their url use their own best container.  Of paths with equal votes the
+    last in order wins.  Every row is kept.
     """
     spark = pages.sparkSession
     host = F.lower(F.regexp_extract("url", r"^\w+://([^/?#]+)", 1))
-    pages = pages.withColumn("_host", F.when(host != "", host))
-    votes = pages.where("_host IS NOT NULL").select(F.col("_host").alias("host"), "html").mapInArrow(
+    row = F.struct(*[F.col(f"`{c}`") for c in pages.columns if c != "html"]).alias("row")
+    pages = pages.select(row, "html", F.when(host != "", host).alias("host"))
+    votes = pages.where("host IS NOT NULL").select("host", "html").mapInArrow(
         _each(_vote, ["host", "path", "score"]), "host string, path string, score double")
     path = scratch_path(spark, "host-paths")
     (votes.groupBy("host", "path").agg(F.sum(F.round("score", 3)).alias("score")).where("score > 0")
      .groupBy("host").agg(F.max(F.struct("score", "path")).getField("path").alias("path")).write.parquet(path))
-    winners = spark.read.parquet(path).select(F.col("host").alias("_voted"), F.col("path").alias("_path"))
-    row = F.struct(*[F.col(f"`{c}`") for c in pages.columns if c not in ("html", "_host")]).alias("row")
-    read = pages.join(winners, F.col("_host") == F.col("_voted"), "left").select(row, "html", F.col("_path").alias("path"))
+    read = pages.join(spark.read.parquet(path), "host", "left").select("row", "html", "path")
     return read.mapInArrow(_each(_extract, ["row", "text"]), f"row {read.schema['row'].dataType.simpleString()}, text string")

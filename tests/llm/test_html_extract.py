@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 from panelforge.llm.html_extract import extract_text, main_text
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var t="</p>";</script></head><body class="has-sidebar"><header>Site</header>
@@ -28,3 +30,21 @@ def test_the_host_decides(spark):
     words = ("word " * 40).strip()
     assert sorted(out, key=str) == sorted([(i, words) for i in range(4)] + [(5, "short"), (6, words), (7, ""), (7, ""), (None, TEXT)], key=str)
     assert extract_text(pages.limit(0)).count() == 0
+
+
+def test_names_of_the_layout_are_no_surroundings():
+    page = '<body><div class="content has-sidebar comments-open"><p>The article.</p><div class="sidebar">Side</div></div></body>'
+    assert main_text(page) == "The article."
+
+
+def test_deep_nesting_takes_little_memory():
+    tracemalloc.start()
+    assert main_text("<div>" * 50_000 + "deep" + "</div>" * 50_000) == "deep"
+    assert tracemalloc.get_traced_memory()[1] < 100 << 20
+    tracemalloc.stop()
+
+
+def test_columns_of_any_name_are_kept(spark):
+    pages = spark.createDataFrame([("http://a.example/x", "<p>text", 1, 2, 3, 4, 5)], "url string, html string, _host int, _path int, _voted int, host int, path int")
+    out = extract_text(pages).first()
+    assert out["text"] == "text" and out["row"][1:] == (1, 2, 3, 4, 5)
