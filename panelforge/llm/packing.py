@@ -25,6 +25,7 @@ from panelforge.llm.words import slices
 SEQUENCE = 1024
 END_OF_TEXT = 0
 VOCABULARY = "byte_bpe_50k"
+CONTROL = "<|endoftext|>"
 
 #: How the byte-level vocabulary cuts a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -37,18 +38,18 @@ def default_vocabulary() -> str:
 
 @lru_cache(maxsize=1)
 def encoding(file: str):
-    """The tokenizer of a file of ranks; it has no control strings."""
+    """The tokenizer of a file of ranks; its one control string has the first free id."""
     import tiktoken
 
     with open(file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(VOCABULARY, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(VOCABULARY, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={CONTROL: len(ranks)})
 
 
 def encoder(file: str):
-    """A function from text to token ids; control strings in a text are read as plain text."""
+    """A function from text to token ids; the control string in a text becomes its own id, as the vocabulary defines it."""
     tokenizer = encoding(file)
-    return lambda text: tokenizer.encode_to_numpy(text, disallowed_special=())
+    return lambda text: tokenizer.encode_to_numpy(text, allowed_special="all")
 
 
 def binary_lengths(n: int, longest: int = SEQUENCE) -> list[int]:
