@@ -86,3 +86,14 @@ def test_documents_keep_their_columns(documents):
     assert {(str(r["doc_id"]), r["text"]) for r in rows} == {("1", text), ("2", "Yes."), ("3", None), ("None", text)} and len(rows) == 5
     assert [text[s["start"]:s["start"] + s["length"]] for r in rows if r["doc_id"] == 2 for s in r["removed"]] == text.split("\n")
     assert d.remove_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_quick_tests_of_long_lines_lose_no_similar_pair():
+    r = random.Random(5)
+    word = lambda: "".join(r.choice("etaoinshr") for _ in range(r.randrange(2, 9)))
+    for changed in [*range(0, 60, 3)] * 3:
+        a = [word() for _ in range(60)]
+        b = a[:60 - changed] + [word() for _ in range(changed)]
+        x, y = " ".join(a), " ".join(b)
+        alike = d.edit_distance(x, y) <= 0.2 * max(len(x), len(y)) + 1e-9
+        assert d.similar(d.as_compared(x), d.as_compared(y)) == alike
