@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelforge.llm.words import ALPHANUMERIC, Words, scan_words, slices
+from panelforge.llm.words import ALPHANUMERIC, scan_words, slices
 from panelforge.session import scratch_path
 
 BACKOFF = 0.4
@@ -40,20 +40,22 @@ _FIRST = np.uint64(0)
 """Stands before the first word of a text."""
 
 
-def _before(words: Words) -> np.ndarray:
-    """The word before each word."""
-    out = np.append(_FIRST, words.hashes[:-1])[: len(words.hashes)]
-    out[words.first[:-1][np.diff(words.first) > 0]] = _FIRST
-    return out
+def _ranked(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The different words in order, the ranks in them of each word and of the one before it, and each text's number of words."""
+    words = scan_words(texts, ALPHANUMERIC)
+    hashes, first = np.append(words.hashes, _FIRST), words.first
+    del words  # as large as all that follows
+    known, rank = np.unique(hashes, return_inverse=True)
+    before, n_words = np.roll(rank, 1)[:-1], np.diff(first)
+    before[first[:-1][n_words > 0]] = rank[-1]
+    return known, rank[:-1], before, n_words
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each word occurs, and how often as the first of a pair."""
     for batch in slices(batches):
-        words = scan_words(batch.column("text"), ALPHANUMERIC)
-        known, at = np.unique(np.concatenate([words.hashes, _before(words)]), return_inverse=True)
-        n = len(words.hashes)
-        counts = [np.bincount(part, minlength=len(known)) for part in (at[:n], at[n:])]
+        known, word, before, _ = _ranked(batch.column("text"))
+        counts = [np.bincount(part, minlength=len(known)) for part in (word, before)]
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in (known.view(np.int64), *counts)], names=["word", "n_word", "n_start"])
 
 
@@ -66,18 +68,18 @@ def _pairs(batches: Iterator[pa.RecordBatch], common: np.ndarray) -> Iterator[pa
     order_of_common = np.argsort(common)
     ordered = common[order_of_common]
     for batch in slices(batches, limit=SLICE_BYTES):
-        words = scan_words(batch.column("text"), ALPHANUMERIC)
-        known, at = np.unique(np.concatenate([_before(words), words.hashes]), return_inverse=True)
+        known, word, before, n_words = _ranked(batch.column("text"))
         _, there, place = np.intersect1d(known, ordered, assume_unique=True, return_indices=True)
         names, numbered = known.view(np.int64).copy(), np.zeros(len(known), bool)
         names[there], numbered[there] = order_of_common[place] + 1, True
-        pair = at[: len(words.hashes)] * len(known) + at[len(words.hashes):]
+        pair = before * len(known) + word
+        del before, word
         order = np.argsort(pair, kind="stable")
         pair = pair[order]
         first = np.flatnonzero(np.diff(pair, prepend=-1))
-        doc = np.repeat(np.arange(batch.num_rows), np.diff(words.first))[order]
+        doc = np.repeat(np.arange(batch.num_rows), n_words)[order]
         docs = pa.ListArray.from_arrays(pa.array(np.append(first, len(pair)), pa.int32()), batch.column("doc_id").take(pa.array(doc)))
-        a, b = np.divmod(pair[first], max(len(known), 1))
+        a, b = np.divmod(pair[first], len(known))
         both = numbered[a] & numbered[b]
         before = np.where(both, (names[a] << NUMBER_BITS) | names[b], names[a])
         yield pa.RecordBatch.from_arrays([pa.array(before), pa.array(np.where(both, 0, names[b])), docs], names=["before", "word", "docs"])
