@@ -195,6 +195,7 @@ def morans_i_permutation(
     by: str = "year",
     permutations: int = 999,
     seed: int = 20240401,
+    rows_per_task: int = 500_000,
 ) -> DataFrame:
     """Permutation p-value of Moran's I per period.
 
@@ -202,7 +203,8 @@ def morans_i_permutation(
     Each permutation is a random ranking within (period, permutation); the
     permuted values meet the weighted edges through two equi-joins, and one
     aggregate per (period, permutation) gives each permuted statistic.
-    Nothing is collected per area or per permutation.  A period without
+    Nothing is collected per area or per permutation, and a task ranks about
+    ``rows_per_task`` permuted values.  A period without
     neighbours, or whose values are all equal, has no statistic and no p-value.
     """
     v, w = _year_graph(values, edges, area, by)
@@ -212,8 +214,11 @@ def morans_i_permutation(
     # area in position r of the (period, permutation) group by code receives
     # the value of the area in position r of a random order.  Both orders are
     # windows over (period, permutation), so the work spreads over
-    # periods x permutations tasks rather than one task per period.
-    perms = v.select(by, area, "z", F.explode(F.sequence(F.lit(1), F.lit(permutations))).alias("p"))
+    # periods x permutations rather than one task per period.  The number of
+    # tasks follows the number of rows: these compress so well that Spark,
+    # which goes by the shuffled bytes, would put them all into one task.
+    tasks = 1 + values.count() * permutations // rows_per_task
+    perms = v.select(by, area, "z", F.explode(F.sequence(F.lit(1), F.lit(permutations))).alias("p")).repartition(tasks, by, "p")
     group = Window.partitionBy(by, "p")
     ranked = perms.select(
         by, "p", area, "z",

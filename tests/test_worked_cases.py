@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 
 import numpy as np
 import pytest
@@ -348,3 +349,13 @@ def test_permutation_test_of_periods_without_a_statistic(spark):
     assert set(found) == {2022, 2023, 2024} and found[2022]["p_value"] > 0
     for year in (2023, 2024):  # no neighbours, and equal values
         assert found[year]["moran_i"] is None and found[year]["p_value"] is None
+
+
+def test_permuted_values_are_ranked_in_tasks_by_their_number(spark, monkeypatch):
+    values = spark.range(2000).select(F.col("id").cast("string").alias("msoa_code"), (F.col("id") % 2).alias("year"), F.rand(1).alias("value"))
+    edges = spark.range(1999).select(F.col("id").cast("string").alias("src"), (F.col("id") + 1).cast("string").alias("dst"))
+    placed = []
+    monkeypatch.setattr(spatial, "materialize", lambda df: placed.append(df) or df)
+    spatial.morans_i_permutation(values, edges)
+    plan = placed[0]._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"hashpartitioning\(year#\d+L?, p#\d+, (\d+)\), REPARTITION_BY_NUM", plan)) == {"4"}  # 1,998,000 values
