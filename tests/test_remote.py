@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from panelforge.plans import jobs
+from panelforge.sources import remote
 
 HEADER = "line_id,practice_code,practice_name,actual_cost,items,quantity\n"
 
@@ -24,3 +25,15 @@ def test_totals_count_a_line_once_and_a_missing_extract_fails(spark, tmp_path):
     assert rows == {("0301", "A1", 'North, "Old" Surgery', 2, None, 2.0, 2.0, 2.5), ("0301", "B2", "South", 2, 2.0, 2.0, 2.0, 2.0)}
     with pytest.raises(Exception, match="0303-2021-04-01"):
         jobs.fetched_practice_totals(spark, template, ["0303"], months).collect()
+
+
+def test_files_of_a_large_folder_are_dealt_over_several_tasks(tmp_path):
+    for month, files in (("2021-04-01", 5), ("2021-05-01", 1), ("2021-06-01", 0)):
+        (tmp_path / month).mkdir()
+        for i in range(files):  # made up for the test
+            (tmp_path / month / f"part-{i}.csv").write_text(HEADER + f"{month[6]}{i},A1,North,1,1,1\n")
+    reader = remote.ExtractGridReader({
+        "url_template": f"file://{tmp_path}/{{month}}", "codes": "0301", "months": "2021-04-01,2021-05-01,2021-06-01",
+        "partition_bytes": "200"})
+    batches = [[row[-1] for row in reader.read(b)] for b in reader.partitions()]
+    assert batches == [[40, 41], [42, 43], [44, 50]]
