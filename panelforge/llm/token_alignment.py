@@ -33,7 +33,10 @@ from panelforge.llm import packing
 from panelforge.llm.words import joined, slices
 from panelforge.session import scratch_path
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
+"""Text aligned at once; a task needs about 100 times as much memory."""
+SLICE_PAIRS = 1 << 17
+"""Pairs weighed at once; a document with more is a slice of its own."""
 COMMON_PAIRS = 1 << 18
 """Pairs whose counts all tasks know."""
 _SECOND = 1 << 20
@@ -169,10 +172,19 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from counts.rename_columns(["pair", "n"]).combine_chunks().to_batches()
 
 
+def _few_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each holds about SLICE_PAIRS pairs, or one document."""
+    for batch in batches:
+        group = np.cumsum(np.diff(batch.column("pairs").offsets.to_numpy()), dtype=np.int64) // SLICE_PAIRS
+        cuts = np.flatnonzero(np.diff(group, prepend=-1))
+        for a, b in zip(cuts, [*cuts[1:], batch.num_rows]):
+            yield batch.slice(a, b - a)
+
+
 def _weigh(batches: Iterator[pa.RecordBatch], common: tuple[np.ndarray, np.ndarray, np.ndarray]) -> Iterator[pa.RecordBatch]:
     """Add up the counts of the common pairs of each document and list its other pairs."""
     known, n, best = common
-    for batch in batches:
+    for batch in _few_pairs(batches):
         pairs, links = (batch.column(c).flatten().to_numpy() for c in ("pairs", "links"))
         bounds = batch.column("pairs").offsets.to_numpy()
         bounds = bounds - bounds[0]

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from panelforge.llm import packing, token_alignment
@@ -87,3 +90,33 @@ def test_repeated_rows_and_missing_ids(documents):
 
 def test_empty_table(documents):
     assert token_alignment.align(documents(["a"]).limit(0)).count() == 0
+
+
+def peak_memory(batches):
+    """The batches, and the most memory that Python and NumPy held while they were made."""
+    tracemalloc.start()
+    try:
+        return list(batches), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_memory_does_not_grow_with_the_documents_of_a_batch():
+    files = packing.default_vocabulary(), token_alignment.default_pieces()
+    text = [invented_text(i, 3000) for i in range(20)]  # made up for the test
+    batch = pa.record_batch({"doc_id": np.arange(len(text)), "text": text})
+    assert batch.nbytes > 3 << 20
+    list(token_alignment._align(iter([batch.slice(0, 1)]), files))  # loads both tokenizers
+    _, peak = peak_memory(token_alignment._align(iter([batch]), files))
+    assert peak < 40 << 20, peak
+
+    n, per_document = 2000, 1000
+    pairs = np.tile(np.arange(per_document), n)
+    lists = pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * per_document, pairs)
+    common = np.arange(0, per_document, 2), np.full(per_document // 2, 3), np.ones(per_document // 2, np.int64)
+    weighed, peak = peak_memory(token_alignment._weigh(iter([pa.record_batch({"row": np.arange(n), "pairs": lists, "links": lists})]), common))
+    assert peak < 40 << 20, peak
+    table = pa.Table.from_batches(weighed)
+    assert table["row"].to_pylist() == list(range(n))
+    assert set(table["count_sum"].to_pylist()) == {3 * sum(range(0, per_document, 2))}
+    assert {len(rest) for rest in table["rest"].to_pylist()} == {per_document // 2}
