@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import repeat
 from operator import or_
 from typing import NamedTuple
 
@@ -47,6 +48,8 @@ BATCH_LINES = 2_000
 _FOLDED = byte_table(bytes(np.flatnonzero(ALPHANUMERIC == 0).tolist()), digits_alike=True)
 _LENGTHS = np.array([3, 4, 5, *(m << k for k in range(40) for m in (6, 8, 10))])
 """Words of a block: few different numbers, so that lines of nearly equal length mostly have the same."""
+_STEPS = sorted(((p, q) for p in range(5) for q in range(5) if p or q), key=lambda s: (max(s), -min(s)))
+"""How many words of two lines may be passed over to reach equal ones, nearest first."""
 _SPREAD = np.array([sum(1 << 8 * k for k in range(8) if byte >> k & 1) for byte in range(256)], dtype="<u8")
 
 
@@ -131,33 +134,45 @@ def edit_distance(a: Sequence[str], b: Sequence[str]) -> int:
     at: dict[str, int] = {}
     for i, c in enumerate(a):
         at[c] = at.get(c, 0) | 1 << i
-    full, top = (1 << len(a)) - 1, 1 << len(a) - 1
-    rise, fall, distance = full, 0, len(a)
-    for c in b:
-        same = at.get(c, 0)
-        level = (((same & rise) + rise) ^ rise) | same | fall
-        up, down = fall | ~(level | rise) & full, rise & level
-        distance += bool(up & top) - bool(down & top)
-        up, down = (up << 1 | 1) & full, down << 1 & full
-        rise, fall = down | ~(level | up) & full, up & level
-    return distance
+    full = (1 << len(a)) - 1
+    rise, fall = full, 0
+    for same in map(at.get, b, repeat(0)):
+        level = ((((same & rise) + rise) ^ rise) | same | fall) & full
+        up = (fall | full ^ (level | rise)) << 1 | 1
+        rise = ((rise & level) << 1 | full ^ (level | up)) & full
+        fall = level & up
+    return len(b) + rise.bit_count() - fall.bit_count()
 
 
 class Line(NamedTuple):
     text: str
     words: list[str]
-    numbered: frozenset[tuple[str, int]]
-    """Each word with the number of equal ones before it, so that common elements are common words."""
 
 
 def as_compared(line: str) -> Line:
-    text, met = normal(line), Counter()
-    words = text.split()
-    numbered = []
-    for word in words:
-        numbered.append((word, met[word]))
-        met[word] += 1
-    return Line(text, words, frozenset(numbered))
+    text = normal(line)
+    return Line(text, text.split(" "))
+
+
+def aligned_changes(a: Sequence[str], b: Sequence[str], most: float) -> tuple[int, int]:
+    """Letters and words that change if words of ``a`` and ``b`` are matched from left to right.
+
+    The edit distances of the letters and of the words are at most this.  After
+    a change, matching goes on at the nearest equal words.  It ends early once
+    more than ``most`` letters changed.
+    """
+    i, j, letters, words = 0, 0, 0, 0
+    while letters <= most:
+        while i < len(a) and j < len(b) and a[i] == b[j]:
+            i, j = i + 1, j + 1
+        if i == len(a) and j == len(b):
+            break
+        p, q = next(((p, q) for p, q in _STEPS if i + p < len(a) and j + q < len(b) and a[i + p] == b[j + q]), (len(a) - i, len(b) - j))
+        old, new = (sum(map(len, part)) + len(part) for part in (a[i:i + p], b[j:j + q]))
+        letters += max(old, new) - (p > 0 and q > 0)
+        words += max(p, q)
+        i, j = i + p, j + q
+    return letters, words
 
 
 def similar(a: Line, b: Line) -> bool:
@@ -166,10 +181,14 @@ def similar(a: Line, b: Line) -> bool:
     allowed = (1 - SIMILARITY) * longest + 1e-9
     if abs(len(a.text) - len(b.text)) > allowed:
         return False
-    most, fewest = max(len(a.words), len(b.words)), min(len(a.words), len(b.words))
-    if fewest > MANY_WORDS:
+    letters, words = aligned_changes(a.words, b.words, allowed)
+    if letters <= allowed and words <= CHANGED_WORDS * max(len(a.words), len(b.words)):
+        return True
+    x, y = a.text.split(), b.text.split()
+    if min(len(x), len(y)) > MANY_WORDS:
+        most = max(len(x), len(y))
         changed = CHANGED_WORDS * most
-        if most - len(a.numbered & b.numbered) > changed or edit_distance(a.words, b.words) > changed:
+        if most - (Counter(x) & Counter(y)).total() > changed or edit_distance(x, y) > changed:
             return False
     return edit_distance(a.text, b.text) <= allowed
 
@@ -189,7 +208,9 @@ def _link(ids: np.ndarray, lines: list[Line], codes: np.ndarray, block: int) ->
             other = codes[:, left] ^ codes[:, x, None]
             far = np.abs(size[left] - size[x]) > (1 - SIMILARITY) * np.maximum(size[left], size[x]) + 1e-9
             here = np.flatnonzero(~far & (other[:block] != 0).all(axis=0) & (np.bitwise_count(other).sum(axis=0, dtype=np.int64) <= BITS))
-            near = np.array([i for i in here if similar(lines[x], lines[left[i]])], dtype=np.int64)
+            near = [i for i in here if similar(lines[x], lines[left[i]])]
+            if not near:
+                continue
             yield from ((ids[i], ids[seed]) for i in left[near])
             queue.extend(left[near])
             left = np.delete(left, near)
@@ -286,7 +307,7 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     codes = ", ".join(f"{c} long" for c in _CODES)
     lines = stored(docs.mapInArrow(lambda b: _scan(b, min_words), f"doc_id long, line int, form long, {codes}"), "lines")
     place = F.struct("doc_id", "line")
-    forms = lines.groupBy("form", *_CODES).agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    forms = lines.groupBy("form").agg(*(F.any_value(c).alias(c) for c in _CODES), F.min(place).alias("first"), F.max(place).alias("last"))
     forms = stored(forms.withColumn("node", F.monotonically_increasing_id()), "forms")
 
     keys = forms.select("node", *_CODES, F.posexplode(F.array(*_CODES)).alias("block", "code")).withColumn("key", F.xxhash64("block", "code"))

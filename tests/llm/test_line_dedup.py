@@ -97,3 +97,22 @@ def test_quick_tests_of_long_lines_lose_no_similar_pair():
         x, y = " ".join(a), " ".join(b)
         alike = d.edit_distance(x, y) <= 0.2 * max(len(x), len(y)) + 1e-9
         assert d.similar(d.as_compared(x), d.as_compared(y)) == alike
+
+
+def test_aligned_changes_are_at_least_the_edit_distances():
+    r = random.Random(11)
+    for _ in range(500):
+        a = [r.choice(["a", "the", "é", "house", "of ", "garden"]) for _ in range(r.randrange(1, 30))]
+        b = list(a)
+        for _ in range(r.randrange(6)):
+            at = r.randrange(len(b))
+            b[at:at + r.randrange(2)] = [r.choice(["new", "the", "a"]) for _ in range(r.randrange(1, 4))]
+        letters, words = d.aligned_changes(a, b, 1_000)
+        assert letters >= distance(" ".join(a), " ".join(b)) and words >= distance(a, b)
+
+
+def test_lines_with_few_changed_words_need_no_comparison_by_letters(monkeypatch):
+    words = invented_text(1, 1, 60).split(" ")
+    other = ["more", "words", *words[:20], "changed", *words[21:40], *words[41:]]
+    monkeypatch.setattr(d, "edit_distance", None)
+    assert d.similar(d.as_compared(" ".join(words)), d.as_compared(" ".join(other)))
